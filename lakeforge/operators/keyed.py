@@ -74,3 +74,37 @@ def running_max_in_key(df: DataFrame, keys: Sequence[str], order_col: str, colum
     summary = summary.select(*keys, seg, F.max("__seg_max").over(ws).alias("__before"))
     d = d.join(summary, keys + [seg], "left")
     return d.withColumn(out, F.greatest(F.col("__in_seg"), F.col("__before"))).drop(seg, "__in_seg", "__before")
+
+
+def running_count_in_key(df: DataFrame, keys: Sequence[str], order_col: str, out: str,
+                         segment_width: int = 1 << 16) -> DataFrame:
+    """Add ``out``: 1-based position of each row within its key in ``order_col`` order (a skew-safe
+    ``row_number``): the position inside the (key, segment) plus the row count of earlier segments."""
+    keys = list(keys)
+    seg = "__seg"
+    d = df.withColumn(seg, _segment(order_col, segment_width))
+    w = Window.partitionBy(*keys, seg).orderBy(order_col)
+    d = d.withColumn("__pos", F.row_number().over(w))
+    summary = d.groupBy(*keys, seg).agg(F.count(F.lit(1)).alias("__n"))
+    ws = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, seg, F.coalesce(F.sum("__n").over(ws), F.lit(0)).alias("__before"))
+    d = d.join(summary, keys + [seg], "left")
+    return d.withColumn(out, (F.col("__pos") + F.col("__before")).cast("int")).drop(seg, "__pos", "__before")
+
+
+def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int, out: str = "rank",
+                    spread_by: str | None = None, spread: int = 64) -> DataFrame:
+    """The first ``k`` rows per group by ``order``, numbered 1..k in column ``out``.
+
+    With ``spread_by`` the selection runs in two stages: first per (group, hash of ``spread_by`` mod
+    ``spread``), then over at most ``spread * k`` survivors per group, so a group with many rows is never
+    sorted in a single task.
+    """
+    groups = list(groups)
+    d = df
+    if spread_by is not None:
+        d = d.withColumn("__spread", F.pmod(F.xxhash64(spread_by), F.lit(spread)))
+        w1 = Window.partitionBy(*groups, "__spread").orderBy(*order)
+        d = d.withColumn("__r1", F.row_number().over(w1)).where(F.col("__r1") <= k).drop("__r1", "__spread")
+    w = Window.partitionBy(*groups).orderBy(*order)
+    return d.withColumn(out, F.row_number().over(w)).where(F.col(out) <= k)
