@@ -401,3 +401,151 @@ def discover_topic_schema(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     lake = Lake.for_run(spark, "discover_topic_schema")
     return discover_schema(spark, topic_of(folder), list(TOPICS), lake.path("schemas"), refresh=True)
+
+
+# -- what the jobs return, stated in SQL over the input tables (used by the tests) -----------------------
+
+# Messages decoded the way the jobs decode them: JSON objects only, case-sensitive names, an id only when a
+# JSON integer, DATA_REF only when epoch-millisecond text (truncated toward zero to whole seconds).
+_DECODED = """
+WITH raw AS (
+  SELECT topic, "partition", "offset", "timestamp" AS ts, key, value,
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS j
+  FROM cdc_topic),
+dec AS (
+  SELECT *, j->>'$.op' AS op,
+         coalesce(json_type(j, '$.after') = 'OBJECT', false) AS has_after,
+         coalesce(json_type(j, '$.before') = 'OBJECT', false) AS has_before,
+         CASE WHEN json_type(j, '$.after') = 'OBJECT' AND json_type(j, '$.after.ID') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(j->>'$.after.ID' AS BIGINT) END AS after_id,
+         CASE WHEN json_type(j, '$.before') = 'OBJECT' AND json_type(j, '$.before.ID') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(j->>'$.before.ID' AS BIGINT) END AS before_id,
+         CASE WHEN json_type(j, '$.after') = 'OBJECT' THEN j->>'$.after.COL1' END AS col1,
+         CASE WHEN json_type(j, '$.after') = 'OBJECT' THEN j->>'$.after.COL2' END AS col2,
+         CASE WHEN json_type(j, '$.before') = 'OBJECT' THEN j->>'$.before.COL1' END AS before_col1,
+         CASE WHEN json_type(j, '$.after') = 'OBJECT' AND regexp_full_match(j->>'$.after.DATA_REF', '-?[0-9]+')
+              THEN TRY_CAST(j->>'$.after.DATA_REF' AS BIGINT) END AS ms
+  FROM raw),
+ev AS (
+  SELECT *, CASE WHEN op = 'd' THEN before_id ELSE after_id END AS id,
+         to_timestamp(CAST((ms - ms % 1000) / 1000 AS BIGINT)) AS data_ref
+  FROM dec)
+"""
+
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       count(*) FILTER (WHERE value IS NULL) AS null_values, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM cdc_topic GROUP BY topic, "partition"
+"""
+
+CDC_OP_COUNTS_HOURLY_SQL = _DECODED + """
+SELECT topic, date_trunc('hour', ts AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, op, count(*) AS messages
+FROM ev GROUP BY ALL
+"""
+
+CDC_KEY_SKEW_TOPK_SQL = """
+WITH t AS (SELECT topic, count(*) AS total FROM cdc_topic GROUP BY topic),
+k AS (SELECT topic, key, count(*) AS messages FROM cdc_topic WHERE key IS NOT NULL GROUP BY topic, key),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key ASC) AS rank FROM k)
+SELECT r.topic, CAST(r.rank AS INTEGER) AS rank, decode(r.key) AS key, r.messages, r.messages / t.total AS share
+FROM r JOIN t USING (topic) WHERE r.rank <= 10
+"""
+
+CDC_REDELIVERED_MESSAGES_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS copies
+FROM cdc_topic WHERE value IS NOT NULL GROUP BY topic, "partition", key, value HAVING count(*) >= 2
+"""
+
+CDC_CHANGED_COLUMNS_SQL = _DECODED + """
+SELECT topic, "partition", "offset", after_id AS id,
+       list_sort(list_filter([
+         CASE WHEN (j->>'$.before.COL1') IS DISTINCT FROM (j->>'$.after.COL1') THEN 'COL1' END,
+         CASE WHEN (j->>'$.before.COL2') IS DISTINCT FROM (j->>'$.after.COL2') THEN 'COL2' END,
+         CASE WHEN (j->>'$.before.COL3') IS DISTINCT FROM (j->>'$.after.COL3') THEN 'COL3' END,
+         CASE WHEN (j->>'$.before.COL4') IS DISTINCT FROM (j->>'$.after.COL4') THEN 'COL4' END,
+         CASE WHEN (j->>'$.before.DATA_REF') IS DISTINCT FROM (j->>'$.after.DATA_REF') THEN 'DATA_REF' END],
+         lambda x: x IS NOT NULL)) AS changed
+FROM ev WHERE op = 'u' AND has_before AND has_after
+"""
+
+TOPIC_SCHEMA_DRIFT_SQL = _DECODED + """
+SELECT topic, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages,
+       list_sort(list_distinct(flatten(list(json_keys(j, '$.after'))))) AS after_fields
+FROM raw WHERE json_type(j, '$.after') = 'OBJECT' GROUP BY ALL
+"""
+
+CDC_DELETE_AUDIT_SQL = _DECODED + """
+, tomb AS (SELECT topic, "partition" AS p, key, max("offset") AS last_t FROM cdc_topic WHERE value IS NULL GROUP BY ALL)
+SELECT e.topic, e."partition", e."offset", e.before_id AS id, e.before_col1 AS last_col1, e.ts AS deleted_at,
+       coalesce(t.last_t > e."offset", false) AS tombstone_follows
+FROM ev e LEFT JOIN tomb t ON t.topic = e.topic AND t.p = e."partition" AND t.key IS NOT DISTINCT FROM e.key
+WHERE e.op = 'd'
+"""
+
+REBUILD_CDC_LOG_BATCH_SQL = _DECODED + """
+SELECT after_id AS id, col1, col2, data_ref, TIMESTAMPTZ '2024-03-31 21:00:00+00' AS integrated_at
+FROM ev WHERE topic = 'cdc.core.STREAMTABLE'
+"""
+
+_ELIGIBLE = """
+, el AS (
+  SELECT * FROM ev
+  WHERE topic = 'cdc.core.STREAMTABLE' AND {time_filter}
+    AND ((op IN ('r', 'c', 'u') AND has_after) OR op = 'd') AND id IS NOT NULL)
+"""
+
+_STATE = _DECODED + _ELIGIBLE + """
+, last AS (SELECT * FROM el QUALIFY row_number() OVER (PARTITION BY id ORDER BY "offset" DESC, "partition" DESC) = 1)
+SELECT id, col1, col2, data_ref, "offset" AS last_offset FROM last WHERE op <> 'd'
+"""
+
+CDC_CURRENT_STATE_SQL = _STATE.format(time_filter="true")
+CDC_STATE_AS_OF_SQL = _STATE.format(time_filter="ts <= TIMESTAMPTZ '2024-03-15 00:00:00+00'")
+
+CDC_ROW_HISTORY_SQL = _DECODED + _ELIGIBLE.format(time_filter="true") + """
+, p AS (SELECT *, lag(value) OVER (PARTITION BY id ORDER BY "offset") AS prev_value FROM el),
+b AS (SELECT *, op <> 'd' AND (prev_value IS NULL OR prev_value <> value) AS opens FROM p),
+bb AS (SELECT *, lead(ts) OVER (PARTITION BY id ORDER BY "offset") AS next_ts FROM b WHERE opens OR op = 'd'),
+v AS (SELECT * FROM bb WHERE opens)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY "offset") AS INTEGER) AS version_no, "offset", col1, col2,
+       data_ref, ts AS valid_from, next_ts AS valid_to
+FROM v
+"""
+
+CDC_LATE_MESSAGES_SQL = _DECODED + """
+SELECT topic, "partition", "offset", id, data_ref,
+       CAST(floor((epoch_us(ts) - epoch_us(data_ref)) / 1000000) AS BIGINT) AS delay_seconds
+FROM ev WHERE data_ref IS NOT NULL AND epoch_us(ts) - epoch_us(data_ref) > 3600000000
+"""
+
+CDC_OUT_OF_ORDER_UPDATES_SQL = _DECODED + """
+, x AS (SELECT topic, "partition", "offset", id, ms AS data_ref_ms FROM ev WHERE id IS NOT NULL AND ms IS NOT NULL),
+y AS (SELECT *, max(data_ref_ms) OVER (PARTITION BY topic, id ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_ms FROM x)
+SELECT topic, "partition", "offset", id, data_ref_ms, max_prior_ms FROM y WHERE data_ref_ms < max_prior_ms
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = """
+WITH r AS (
+  SELECT topic, "partition", "offset", value,
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value)) THEN decode(value) END AS j
+  FROM cdc_topic),
+c AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN value IS NULL THEN 'null_value'
+              WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed'
+              WHEN NOT list_contains(json_keys(j), 'op') THEN 'unexpected_shape'
+              WHEN json_type(j, '$.after') = 'OBJECT'
+                   AND (coalesce(json_type(j, '$.after.ID') NOT IN ('BIGINT', 'UBIGINT'), true)
+                        OR NOT coalesce(regexp_full_match(j->>'$.after.DATA_REF', '-?[0-9]+'), false))
+                THEN 'bad_field' END AS reason
+  FROM r)
+SELECT * FROM c WHERE reason IS NOT NULL
+"""
+
+TOPIC_LATEST_PER_KEY_SQL = """
+SELECT topic, key, "offset", decode(value) AS value FROM cdc_topic WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "partition" DESC) = 1
+"""

@@ -40,8 +40,7 @@ class TopicSource:
             if topics:
                 reader = reader.option("subscribe", ",".join(topics))
             return reader.load()
-        df = (spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", self.pattern)
-              .options(**self.options).parquet(self.folder))
+        df = spark.read.schema(TOPIC_SCHEMA).options(**self.options).parquet(f"{self.folder.rstrip('/')}/{self.pattern}")
         return df.where(F.col("topic").isin(list(topics))) if topics else df
 
     def read_stream(self, spark: SparkSession, topics: Sequence[str] | None = None,
