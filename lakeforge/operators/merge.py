@@ -112,11 +112,13 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update
 def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] | None = None,
                insert_cols: Sequence[str] | None = None, evolve: bool = False,
                committed_at: dt.datetime | None = None, transaction: tuple[str, int] | None = None,
-               broadcast_rows: int = BROADCAST_SOURCE_ROWS) -> int:
+               broadcast_rows: int = BROADCAST_SOURCE_ROWS, source_rows: int | None = None,
+               unique_source_keys: bool = False, metrics: dict | None = None) -> int:
     """Merge ``source`` into a bucketed lake table by its key, rewriting only the touched buckets.
 
-    Fails with :class:`AmbiguousMergeError` before writing anything if the merge is ambiguous. Returns
-    the new version number.
+    Fails with :class:`AmbiguousMergeError` before writing anything if the merge is ambiguous; callers
+    whose source has one row per key by construction pass ``unique_source_keys`` to skip that check.
+    Returns the new version number.
     """
     key = table.key
     if not key or not table.buckets:
@@ -128,7 +130,9 @@ def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] |
         for f in source.schema.fields:
             if f.name in target.columns and target.schema[f.name].dataType != f.dataType:
                 raise TypeError(f"column {f.name} changes type from {target.schema[f.name].dataType} to {f.dataType}")
-    check_unambiguous(target, source, [key])
-    rows = source.count()
+    if not unique_source_keys:
+        check_unambiguous(target, source, [key])
+    rows = source.count() if source_rows is None else source_rows
     result = merge_rows(target, source, [key], update_cols, insert_cols, evolve, broadcast_rows, rows)
-    return table.replace_buckets(result, touched, committed_at, {"source_rows": rows}, transaction)
+    return table.replace_buckets(result, touched, committed_at, {"source_rows": rows, **(metrics or {})},
+                                 transaction)
