@@ -19,6 +19,9 @@ class Storage:
     def exists(self, p: str) -> bool:
         return bool(self._fs.exists(self._path(p)))
 
+    def is_dir(self, p: str) -> bool:
+        return self.exists(p) and bool(self._fs.getFileStatus(self._path(p)).isDirectory())
+
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self._path(p))
 

@@ -54,9 +54,14 @@ class TopicSource:
             if max_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
             return reader.load()
-        reader = (spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", self.pattern)
-                  .options(**self.options))
+        from lakeforge.sources.storage import Storage
+
+        reader = spark.readStream.schema(TOPIC_SCHEMA).options(**self.options)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
-        df = reader.parquet(self.folder)
+        whole = f"{self.folder.rstrip('/')}/{self.pattern}"
+        if Storage(spark, whole).is_dir(whole):
+            df = reader.parquet(whole)
+        else:
+            df = reader.option("pathGlobFilter", self.pattern).parquet(self.folder)
         return df.where(F.col("topic").isin(list(topics))) if topics else df
