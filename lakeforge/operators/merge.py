@@ -109,30 +109,35 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update
     return joined.select(*[pick(f, matched, inserted) for f in fields])
 
 
+def source_stats(source: DataFrame, key: str, buckets: int) -> tuple[list[int], int, bool]:
+    """One aggregation over the merge source: touched buckets, row count, and whether a non-null key repeats."""
+    b = bucket_of(key, buckets)
+    row = source.agg(F.array_sort(F.collect_set(b)).alias("buckets"), F.count(F.lit(1)).alias("rows"),
+                     F.count(key).alias("keyed"), F.count_distinct(key).alias("distinct")).first()
+    return list(row["buckets"]), int(row["rows"]), row["keyed"] != row["distinct"]
+
+
 def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] | None = None,
                insert_cols: Sequence[str] | None = None, evolve: bool = False,
                committed_at: dt.datetime | None = None, transaction: tuple[str, int] | None = None,
-               broadcast_rows: int = BROADCAST_SOURCE_ROWS, source_rows: int | None = None,
-               unique_source_keys: bool = False, metrics: dict | None = None) -> int:
+               broadcast_rows: int = BROADCAST_SOURCE_ROWS, metrics: dict | None = None) -> int:
     """Merge ``source`` into a bucketed lake table by its key, rewriting only the touched buckets.
 
-    Fails with :class:`AmbiguousMergeError` before writing anything if the merge is ambiguous; callers
-    whose source has one row per key by construction pass ``unique_source_keys`` to skip that check.
-    Returns the new version number.
+    One aggregation over the (small) source yields the touched buckets, its row count and whether any key
+    repeats; only then is the target consulted for an ambiguous match, which fails with
+    :class:`AmbiguousMergeError` before anything is written. Returns the new version number.
     """
     key = table.key
     if not key or not table.buckets:
         raise ValueError("merge_into needs a table bucketed by its key")
-    source = source.select(*[c for c in source.columns])
-    touched = sorted(r[0] for r in source.select(bucket_of(key, table.buckets).alias("b")).distinct().collect())
+    touched, rows, repeats = source_stats(source, key, table.buckets)
     target = table.read(buckets=touched)
     if evolve:
         for f in source.schema.fields:
             if f.name in target.columns and target.schema[f.name].dataType != f.dataType:
                 raise TypeError(f"column {f.name} changes type from {target.schema[f.name].dataType} to {f.dataType}")
-    if not unique_source_keys:
+    if repeats:
         check_unambiguous(target, source, [key])
-    rows = source.count() if source_rows is None else source_rows
     result = merge_rows(target, source, [key], update_cols, insert_cols, evolve, broadcast_rows, rows)
     return table.replace_buckets(result, touched, committed_at, {"source_rows": rows, **(metrics or {})},
                                  transaction)

@@ -157,6 +157,8 @@ class LakeTable:
         touched = {str(b) for b in touched}
         dirs = {b: d for b, d in head["dirs"].items() if b not in touched}
         if touched:
+            # Rebalanced by bucket so each rewritten bucket gets about one file per advisory-size chunk;
+            # without it every small input partition adds a file to every bucket it holds.
             new = self._write(df)
             unexpected = set(new) - touched
             if unexpected:
@@ -176,13 +178,15 @@ class LakeTable:
         dirs = {str(i): f for i, f in enumerate(folders)}
         return self._commit(dirs, schema, committed_at, {"operation": "overwrite", **(metrics or {})}, None)
 
-    def _write(self, df: DataFrame) -> dict[str, str]:
+    def _write(self, df: DataFrame, rebalance: bool = True) -> dict[str, str]:
         rel = f"data/{uuid.uuid4().hex}"
         target = f"{self.path}/{rel}"
         if self.buckets:
-            (df.withColumn(BUCKET_COLUMN, bucket_of(self.key, self.buckets))
-               .hint("rebalance", BUCKET_COLUMN)
-               .write.partitionBy(BUCKET_COLUMN).parquet(target))
+            rows = df.withColumn(BUCKET_COLUMN, bucket_of(self.key, self.buckets))
+            if rebalance:
+                # Adaptive execution splits large buckets and merges small ones into ~advisory-size files.
+                rows = rows.hint("rebalance", BUCKET_COLUMN)
+            rows.write.partitionBy(BUCKET_COLUMN).parquet(target)
             out = {}
             for name in self.storage.list_names(target, dirs_only=True):
                 if name.startswith(BUCKET_COLUMN + "="):
