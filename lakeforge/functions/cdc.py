@@ -45,32 +45,38 @@ def row_image_schema(columns: Sequence[str] = WIDENED_COLUMNS) -> T.StructType:
     return T.StructType(fields)
 
 
-def envelope_schema(columns: Sequence[str] = WIDENED_COLUMNS) -> T.StructType:
-    """The full typed envelope. Millisecond counters are longs, so they are never misread as seconds."""
+ENVELOPE_PARTS = ("before", "after", "source", "op", "ts_ms", "transaction")
+# The parts most jobs read; the source block and counters are parsed only when asked for.
+CHANGE_PARTS = ("before", "after", "op")
+
+
+def envelope_schema(columns: Sequence[str] = WIDENED_COLUMNS, parts: Sequence[str] = ENVELOPE_PARTS) -> T.StructType:
+    """The typed envelope (or the listed top-level ``parts`` of it). Millisecond counters are longs, so
+    they are never misread as seconds."""
     image = row_image_schema(columns)
     source = T.StructType([
         T.StructField(f, T.LongType() if f in _SOURCE_LONGS else T.StringType()) for f in SOURCE_FIELDS
     ])
-    return T.StructType([
-        T.StructField("before", image),
-        T.StructField("after", image),
-        T.StructField("source", source),
-        T.StructField("op", T.StringType()),
-        T.StructField("ts_ms", T.LongType()),
-        T.StructField("transaction", T.StringType()),
-    ])
+    types = {"before": image, "after": image, "source": source, "op": T.StringType(), "ts_ms": T.LongType(),
+             "transaction": T.StringType()}
+    return T.StructType([T.StructField(p, types[p]) for p in ENVELOPE_PARTS if p in parts])
 
 
-def decode_envelope(value: Column | str = "value", columns: Sequence[str] = WIDENED_COLUMNS) -> Column:
+def decode_envelope(value: Column | str = "value", columns: Sequence[str] = WIDENED_COLUMNS,
+                    parts: Sequence[str] = ENVELOPE_PARTS) -> Column:
     """Message bytes to the typed envelope struct (null fields where the message does not decode)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(decode_text(v), envelope_schema(columns))
+    return F.from_json(decode_text(v), envelope_schema(columns, parts))
+
 
+def with_envelope(df: DataFrame, columns: Sequence[str] = WIDENED_COLUMNS, name: str = "msg",
+                  parts: Sequence[str] = CHANGE_PARTS) -> DataFrame:
+    """Add the decoded envelope (its ``parts``) as column ``name``, parsing each message exactly once.
 
-def with_envelope(df: DataFrame, columns: Sequence[str] = WIDENED_COLUMNS, name: str = "msg") -> DataFrame:
-    """Add the decoded envelope as column ``name``. Only the fields a query uses are parsed (Catalyst
-    prunes the JSON schema to the referenced fields)."""
-    return df.withColumn(name, decode_envelope("value", columns))
+    The struct is produced by a one-element ``explode``: a generator output cannot be inlined into the
+    filters that follow, so the optimizer never repeats the JSON parse inside them.
+    """
+    return df.select("*", F.explode(F.array(decode_envelope("value", columns, parts))).alias(name))
 
 
 def message_id(msg: str = "msg") -> Column:
@@ -88,7 +94,7 @@ def after_data_ref_millis(msg: str = "msg") -> Column:
 
 
 def after_image(msg: str = "msg", columns: Sequence[str] = BASE_COLUMNS) -> list[Column]:
-    """The typed after-image columns ``id, col1.., data_ref`` of one log row (T2 without the stamp)."""
+    """The typed after-image columns ``id, col1.., data_ref`` of one log row (without the load stamp)."""
     out = [F.col(f"{msg}.after.ID").alias("id")]
     out += [F.col(f"{msg}.after.{c}").alias(c.lower()) for c in columns]
     out.append(after_data_ref(msg).alias("data_ref"))

@@ -101,7 +101,7 @@ def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def op_column(records: DataFrame) -> DataFrame:
-    return with_envelope(records, ()).withColumn("op", F.col("msg.op")).drop("msg")
+    return with_envelope(records, (), parts=("op",)).withColumn("op", F.col("msg.op")).drop("msg")
 
 
 def cdc_op_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,7 @@ def cdc_change_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
     """Per topic and broker day: approximate 50th, 95th and 99th percentiles of broker time minus source
     commit time (``source.ts_ms``), in milliseconds. Rank error is at most 1/accuracy of the group size."""
     session.prepare(spark)
-    d = with_envelope(topic_of(folder).read_batch(spark), ())
+    d = with_envelope(topic_of(folder).read_batch(spark), (), parts=("source",))
     lag = (F.unix_millis("timestamp") - F.col("msg.source.ts_ms")).alias("lag_ms")
     d = d.where(F.col("msg.source.ts_ms").isNotNull()).select("topic", F.to_date("timestamp").alias("day"), lag)
     q = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy)

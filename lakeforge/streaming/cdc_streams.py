@@ -234,7 +234,7 @@ def windowed_op_counts(spark: SparkSession, topic: TopicSource, out_path: str, c
                        max_per_trigger: int | None = None) -> DataFrame:
     """Messages per topic, operation and tumbling event-time window, each window emitted once when the
     watermark passes its end. Returns the windows emitted so far."""
-    d = with_envelope(topic.read_stream(spark, max_per_trigger=max_per_trigger), ())
+    d = with_envelope(topic.read_stream(spark, max_per_trigger=max_per_trigger), (), parts=("op",))
     counts = (d.select("topic", "timestamp", F.col("msg.op").alias("op"))
               .withWatermark("timestamp", watermark)
               .groupBy("topic", F.window("timestamp", window).alias("w"), "op")
