@@ -18,13 +18,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.functions.cdc import BASE_COLUMNS, after_image, message_id, with_envelope
 from lakeforge.functions.columns import shift_from_utc
-from lakeforge.operators.keyed import latest_per_key
+from lakeforge.operators.keyed import latest_per_key, running_max_in_key
 from lakeforge.sources.lake import LakeTable, bucket_of
 from lakeforge.sources.storage import Storage
 from lakeforge.sources.topic import TopicSource
@@ -180,8 +180,9 @@ def dedup_batch(records: DataFrame, state: DataFrame, horizon: dt.timedelta) ->
     group = ["topic", "key", "digest", "size"]
     r = records.withColumns({"digest": F.sha2("value", 256), "size": F.length("value")})
     live = r.where(F.col("value").isNotNull())
-    w = Window.partitionBy(*group).orderBy("offset", "partition").rowsBetween(Window.unboundedPreceding, -1)
-    live = live.withColumn("__prev", F.max("timestamp").over(w))
+    # Latest broker time among earlier copies, computed per (copy group, offset segment) so that one group
+    # of copies holding a large share of the batch is still spread over many tasks.
+    live = running_max_in_key(live, group, "offset", "timestamp", "__prev")
     s = state.select(*[F.col(c) for c in group], F.col("last_ts").alias("__state"))
     live = live.join(s, [live[c].eqNullSafe(s[c]) for c in group], "left").drop(*[s[c] for c in group])
     prev = F.greatest("__prev", "__state")
