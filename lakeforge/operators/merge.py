@@ -10,8 +10,9 @@ Values are chosen by presence flags, never by coalescing, so a null in the sourc
 
 Plan: when the source is small (a checked row count), it is broadcast. Target rows are then streamed once
 against it with no shuffle of the target, and the matched keys, a small set, decide which source rows are
-inserts. A large source falls back to one full outer join on the key. On a bucketed lake table only the
-buckets the source touches are read and rewritten.
+inserts. On a bucketed lake table only the buckets the source touches are read and rewritten, and a large
+source is merged bucket group by bucket group so every group's slice fits the broadcast bound; only a
+single bucket whose slice exceeds it falls back to a full outer join on the key, which shuffles both sides.
 """
 
 from __future__ import annotations
@@ -109,12 +110,28 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update
     return joined.select(*[pick(f, matched, inserted) for f in fields])
 
 
-def source_stats(source: DataFrame, key: str, buckets: int) -> tuple[list[int], int, bool]:
-    """One aggregation over the merge source: touched buckets, row count, and whether a non-null key repeats."""
-    b = bucket_of(key, buckets)
-    row = source.agg(F.array_sort(F.collect_set(b)).alias("buckets"), F.count(F.lit(1)).alias("rows"),
-                     F.count(key).alias("keyed"), F.count_distinct(key).alias("distinct")).first()
-    return list(row["buckets"]), int(row["rows"]), row["keyed"] != row["distinct"]
+def source_stats(source: DataFrame, key: str, buckets: int) -> tuple[dict[int, int], bool]:
+    """One aggregation over the merge source: rows per touched bucket, and whether a non-null key repeats
+    (a key falls in one bucket, so per-bucket distinct counts add up)."""
+    b = bucket_of(key, buckets).alias("__b")
+    rows = (source.groupBy(b).agg(F.count(F.lit(1)).alias("rows"), F.count(key).alias("keyed"),
+                                  F.count_distinct(key).alias("distinct")).collect())
+    return {r["__b"]: int(r["rows"]) for r in rows}, any(r["keyed"] != r["distinct"] for r in rows)
+
+
+def bucket_groups(rows_per_bucket: dict[int, int], limit: int) -> list[list[int]]:
+    """Pack buckets into groups whose source rows stay within ``limit``; a bucket over it is a group alone."""
+    groups, current, size = [], [], 0
+    for b in sorted(rows_per_bucket):
+        n = rows_per_bucket[b]
+        if current and size + n > limit:
+            groups.append(current)
+            current, size = [], 0
+        current.append(b)
+        size += n
+    if current:
+        groups.append(current)
+    return groups
 
 
 def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] | None = None,
@@ -123,14 +140,19 @@ def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] |
                broadcast_rows: int = BROADCAST_SOURCE_ROWS, metrics: dict | None = None) -> int:
     """Merge ``source`` into a bucketed lake table by its key, rewriting only the touched buckets.
 
-    One aggregation over the (small) source yields the touched buckets, its row count and whether any key
-    repeats; only then is the target consulted for an ambiguous match, which fails with
-    :class:`AmbiguousMergeError` before anything is written. Returns the new version number.
+    One aggregation over the source yields its rows per touched bucket and whether any key repeats; only
+    then is the target consulted for an ambiguous match, which fails with :class:`AmbiguousMergeError`
+    before anything is written. Touched buckets are merged in groups whose source slice is within
+    ``broadcast_rows``: each group broadcasts its slice and streams its target buckets without a shuffle.
+    A bucket whose slice alone exceeds the bound is merged with a shuffle join. All groups commit as one
+    version. Returns the new version number.
     """
     key = table.key
     if not key or not table.buckets:
         raise ValueError("merge_into needs a table bucketed by its key")
-    touched, rows, repeats = source_stats(source, key, table.buckets)
+    per_bucket, repeats = source_stats(source, key, table.buckets)
+    touched = sorted(per_bucket)
+    rows = sum(per_bucket.values())
     target = table.read(buckets=touched)
     if evolve:
         for f in source.schema.fields:
@@ -138,6 +160,23 @@ def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] |
                 raise TypeError(f"column {f.name} changes type from {target.schema[f.name].dataType} to {f.dataType}")
     if repeats:
         check_unambiguous(target, source, [key])
-    result = merge_rows(target, source, [key], update_cols, insert_cols, evolve, broadcast_rows, rows)
-    return table.replace_buckets(result, touched, committed_at, {"source_rows": rows, **(metrics or {})},
-                                 transaction)
+    groups = bucket_groups(per_bucket, max(broadcast_rows, 1))
+    if len(groups) > 1:
+        source = source.persist()
+    try:
+        written: dict[str, str] = {}
+        schema = None
+        for group in groups:
+            part_target = target if len(groups) == 1 else table.read(buckets=group)
+            part_source = source if len(groups) == 1 else source.where(bucket_of(key, table.buckets).isin(group))
+            n = sum(per_bucket[b] for b in group)
+            result = merge_rows(part_target, part_source, [key], update_cols, insert_cols, evolve, broadcast_rows, n)
+            written.update(table.write_buckets(result, group))
+            schema = result.schema
+        if schema is None:
+            schema = merge_rows(target, source, [key], update_cols, insert_cols, evolve, broadcast_rows, 0).schema
+        return table.commit_buckets(written, touched, schema, committed_at,
+                                    {"source_rows": rows, "bucket_groups": len(groups), **(metrics or {})}, transaction)
+    finally:
+        if len(groups) > 1:
+            source.unpersist()

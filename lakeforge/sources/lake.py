@@ -151,21 +151,33 @@ class LakeTable:
 
         ``df`` must contain only rows whose key falls in a touched bucket.
         """
+        touched = {str(b) for b in touched}
+        written = self.write_buckets(df, touched) if touched else {}
+        return self.commit_buckets(written, touched, df.schema, committed_at, metrics, transaction)
+
+    def write_buckets(self, df: DataFrame, touched: Iterable[int | str]) -> dict[str, str]:
+        """Write ``df`` (rows of the ``touched`` buckets only) as new bucket folders, not yet committed."""
+        if not self.buckets:
+            raise ValueError("bucket writes need a bucketed table")
+        touched = {str(b) for b in touched}
+        new = self._write(df)
+        unexpected = set(new) - touched
+        if unexpected:
+            raise ValueError(f"rows outside the touched buckets: {sorted(unexpected)[:5]}")
+        return new
+
+    def commit_buckets(self, written: dict[str, str], touched: Iterable[int | str], schema: T.StructType,
+                       committed_at: dt.datetime | None = None, metrics: dict | None = None,
+                       transaction: tuple[str, int] | None = None) -> int:
+        """Commit a version whose ``touched`` buckets are the ``written`` folders (a touched bucket that
+        received no rows becomes empty); untouched buckets keep their current folders."""
         head = self.current()
         if head is None or not self.buckets:
-            raise ValueError("replace_buckets needs an existing bucketed table")
+            raise ValueError("committing buckets needs an existing bucketed table")
         touched = {str(b) for b in touched}
         dirs = {b: d for b, d in head["dirs"].items() if b not in touched}
-        if touched:
-            # Rebalanced by bucket so each rewritten bucket gets about one file per advisory-size chunk;
-            # without it every small input partition adds a file to every bucket it holds.
-            new = self._write(df)
-            unexpected = set(new) - touched
-            if unexpected:
-                raise ValueError(f"rows outside the touched buckets: {sorted(unexpected)[:5]}")
-            dirs.update(new)
-        return self._commit(dirs, df.schema, committed_at, {"operation": "merge", **(metrics or {})},
-                            transaction)
+        dirs.update(written)
+        return self._commit(dirs, schema, committed_at, {"operation": "merge", **(metrics or {})}, transaction)
 
     def commit_folders(self, folders: list[str], schema: T.StructType, committed_at: dt.datetime | None = None,
                        metrics: dict | None = None) -> int:

@@ -64,7 +64,7 @@ MERGE_CASES = [
 
 
 @pytest.mark.parametrize("target,source,expected", MERGE_CASES)
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+@pytest.mark.parametrize("broadcast_rows", [0, 1, 1000])
 def test_merge_cases(spark, tmp_path, target, source, expected, broadcast_rows):
     schema = "id bigint, col1 string"
     table = Lake(spark, str(tmp_path)).table("t", key="id", buckets=4)
@@ -73,6 +73,22 @@ def test_merge_cases(spark, tmp_path, target, source, expected, broadcast_rows):
     assert sorted(table.read().collect(), key=repr) == sorted([tuple(r) for r in expected], key=repr)
 
 
+def test_grouped_merge_matches_single_pass(spark, tmp_path, sf):
+    from lakeforge.plans import bronze as B
+    from lakeforge.sources.files import read_input
+
+    source = B.source_window(read_input(spark, sf, "batch_source"), B.AS_OF, dt.timedelta(days=1))
+    results = []
+    for limit in (10, 1_000_000):
+        table = B.bronze_table(Lake(spark, str(tmp_path / f"l{limit}")))
+        table.overwrite(read_input(spark, sf, "bronze_batch").select(*B.BRONZE_COLUMNS))
+        merge_into(table, source, broadcast_rows=limit)
+        results.append(sorted((tuple(r) for r in table.read().collect()), key=repr))
+        groups = table.current()["metrics"]["bucket_groups"]
+        assert (groups > 1) == (limit == 10)
+    assert results[0] == results[1]
+
+
 def test_ambiguous_merge_fails_and_keeps_target(spark, tmp_path):
     schema = "id bigint, col1 string"
     table = Lake(spark, str(tmp_path)).table("t", key="id", buckets=4)
