@@ -92,3 +92,14 @@ def random_letters(row_id: Column | str, column_no: int, length: int, seed: int)
         ),
         "",
     )
+
+
+def parse_json_column(col: Column | str, schema, options: dict | None = None) -> Column:
+    """Typed, permissive JSON parse (malformed text gives nulls). With no options Spark parses only the
+    fields a query reads."""
+    return F.from_json(_c(col), schema, options or {})
+
+
+def pack_struct(*cols: Column | str) -> Column:
+    """A struct of the columns, compared field by field (e.g. ``max(struct(offset, value))``)."""
+    return F.struct(*cols)

@@ -112,3 +112,16 @@ def flatten_struct_type(schema: T.StructType, prefix: str = "") -> list[tuple[st
         else:
             out.append((path, f.dataType.simpleString()))
     return out
+
+
+def infer_json_schema(df: DataFrame, column: str) -> T.StructType:
+    """The union schema of all JSON object documents in ``column`` (schema-sized result)."""
+    fields = [(r["field"], r["type"]) for r in infer_field_types(df.select(column), column, []).collect()]
+    return to_struct_type(fields)
+
+
+def read_json_records(df: DataFrame, column: str) -> DataFrame:
+    """A column of JSON documents turned into a table with the inferred union schema; documents that do
+    not parse give all-null rows."""
+    schema = infer_json_schema(df, column)
+    return df.select(F.from_json(F.col(column).cast("string"), schema).alias("__r")).select("__r.*")

@@ -62,10 +62,15 @@ def full_load(source: DataFrame, bronze: LakeTable, as_of: dt.datetime, key_type
     return bronze.read()
 
 
-def source_window(source: DataFrame, as_of: dt.datetime, lookback: dt.timedelta, column: str = "data_ref") -> DataFrame:
-    """Source rows changed strictly after ``as_of - lookback`` (no upper bound), stamped with ``as_of``."""
-    return conform_rows(filter_lookback(source.select(*SOURCE_COLUMNS), column, lookback, as_of), as_of) \
-        .select(*BRONZE_COLUMNS)
+def source_window(source: DataFrame, as_of: dt.datetime, lookback: dt.timedelta, column: str = "data_ref",
+                  keep_extra: bool = False) -> DataFrame:
+    """Source rows changed strictly after ``as_of - lookback`` (no upper bound), stamped with ``as_of``.
+
+    Only the bronze columns are kept unless ``keep_extra`` (schema evolution), which appends the rest.
+    """
+    extra = [c for c in source.columns if c not in SOURCE_COLUMNS] if keep_extra else []
+    rows = conform_rows(filter_lookback(source.select(*SOURCE_COLUMNS, *extra), column, lookback, as_of), as_of)
+    return rows.select(*BRONZE_COLUMNS, *extra)
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
@@ -78,16 +83,18 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
 
 
 def incremental_load(source: DataFrame, bronze: LakeTable, as_of: dt.datetime,
-                     lookback: dt.timedelta = dt.timedelta(hours=1), preview_rows: int = 20) -> DataFrame:
+                     lookback: dt.timedelta = dt.timedelta(hours=1), preview_rows: int = 20,
+                     evolve: bool = False) -> DataFrame:
     """Upsert the source window into bronze by id; returns the merged table read back.
 
     The window is read from the source once and checkpointed, so the preview and the merge see the same
-    rows even though the window is defined by the clock. An ambiguous match fails before any write.
+    rows even though the window is defined by the clock. An ambiguous match fails before any write. With
+    ``evolve``, source columns bronze lacks are added to it (null on untouched rows).
     """
-    window = source_window(source, as_of, lookback).checkpoint(eager=True)
+    window = source_window(source, as_of, lookback, keep_extra=evolve).checkpoint(eager=True)
     for row in preview(window, preview_rows).collect():
         log.info("window row %s", row)
-    merge_into(bronze, window, committed_at=as_of)
+    merge_into(bronze, window, evolve=evolve, committed_at=as_of)
     return bronze.read()
 
 

@@ -89,6 +89,21 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def append_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                  processing_time: str | None = None):
+    """Append a stream's micro-batches to the Parquet table at ``path``; progress lives in ``checkpoint``.
+
+    ``available_now`` consumes what is available and stops; otherwise the query runs until stopped,
+    triggered every ``processing_time`` if given. Returns the started query.
+    """
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start(path)
+
+
 def ingest_cdc(spark: SparkSession, topic: TopicSource, topic_name: str, log_path: str, checkpoint: str,
                columns=BASE_COLUMNS, max_per_trigger: int | None = None) -> DataFrame:
     """Consume everything available on ``topic_name`` into the log at ``log_path`` and stop.
@@ -98,8 +113,7 @@ def ingest_cdc(spark: SparkSession, topic: TopicSource, topic_name: str, log_pat
     """
     declare_log_schema(spark, log_path, log_schema(columns))
     stream = log_rows(topic.read_stream(spark, [topic_name], max_per_trigger=max_per_trigger), columns)
-    query = (stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(log_path))
+    query = append_stream(stream, log_path, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
