@@ -12,6 +12,7 @@ from tests.support import assert_same, duck, norm_rows, spark_rows
     (CR.apply_change_requests, CR.APPLY_CHANGE_REQUESTS_SQL),
     (CR.generate_change_requests, CR.GENERATE_CHANGE_REQUESTS_SQL),
     (CR.generate_text_table, CR.GENERATE_TEXT_TABLE_SQL),
+    (CR.generate_wide_table, CR.GENERATE_WIDE_TABLE_SQL),
 ])
 def test_job_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
