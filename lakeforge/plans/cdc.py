@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from lakeforge import session
 from lakeforge.functions.cdc import (BASE_COLUMNS, after_data_ref, after_data_ref_millis,
-                                     after_image, is_json_object, message_id, with_envelope)
+                                     after_image, message_id, with_envelope)
 from lakeforge.functions.columns import EPOCH_MILLIS_TEXT, shift_from_utc, ts_lit
 from lakeforge.operators.json_schema import flatten_struct_type, infer_field_types, to_struct_type
 from lakeforge.operators.keyed import (latest_per_key, previous_in_key, running_count_in_key, running_max_in_key,

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeforge.plans import bronze as B
 from tests.support import assert_same, spark_rows

@@ -57,8 +57,6 @@ def test_generated_data_ignores_partitioning(spark):
 
 
 def test_known_letters(spark):
-    from pyspark.sql import functions as F
-
     from lakeforge.functions.columns import random_letters
 
     (row,) = spark.range(7, 8).select(random_letters("id", 1, 20, 42).alias("s")).collect()

@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from lakeforge.functions.cdc import TOPIC_SCHEMA
 from lakeforge.plans.cdc import discover_schema
