@@ -12,7 +12,8 @@ Plan: when the source is small (a checked row count), it is broadcast. Target ro
 against it with no shuffle of the target, and the matched keys, a small set, decide which source rows are
 inserts. On a bucketed lake table only the buckets the source touches are read and rewritten, and a large
 source is merged bucket group by bucket group so every group's slice fits the broadcast bound; only a
-single bucket whose slice exceeds it falls back to a full outer join on the key, which shuffles both sides.
+single bucket whose slice exceeds it falls back to shuffle joins (a left outer join of the target with the
+source, which adaptive execution splits when a key is skewed, and an anti-join for the inserts).
 """
 
 from __future__ import annotations
@@ -94,20 +95,21 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update
 
     if source_rows is None:
         source_rows = source.count()
-    if source_rows <= broadcast_rows:
-        # Target side: each target row joined with at most one source row (ambiguity is checked earlier).
-        joined = t.join(F.broadcast(s), cond_all, "left")
-        matched = F.col(_S).isNotNull()
-        updated = joined.select(*[pick(f, matched, F.lit(False)) for f in fields])
-        hit_keys = (t.join(F.broadcast(s.select(*[f"s_{k}" for k in keys])), cond_all, "left_semi")
-                    .select(*[F.col(f"t_{k}").alias(f"s_{k}") for k in keys]).distinct())
-        inserts = s.join(F.broadcast(hit_keys), [f"s_{k}" for k in keys], "left_anti")
-        inserted = inserts.select(*[pick(f, F.lit(False), F.lit(True), False) for f in fields])
-        return updated.unionByName(inserted)
-    joined = t.join(s, cond_all, "full_outer")
-    matched = F.col(_T).isNotNull() & F.col(_S).isNotNull()
-    inserted = F.col(_T).isNull()
-    return joined.select(*[pick(f, matched, inserted) for f in fields])
+    small = source_rows <= broadcast_rows
+
+    def side(df):
+        return F.broadcast(df) if small else df
+
+    # Target side: each target row meets at most one source row (ambiguity is checked before). Without a
+    # broadcast this is a left outer join, which adaptive execution can split when a key is skewed.
+    joined = t.join(side(s), cond_all, "left")
+    matched = F.col(_S).isNotNull()
+    updated = joined.select(*[pick(f, matched, F.lit(False)) for f in fields])
+    hit_keys = (t.join(side(s.select(*[f"s_{k}" for k in keys])), cond_all, "left_semi")
+                .select(*[F.col(f"t_{k}").alias(f"s_{k}") for k in keys]).distinct())
+    inserts = s.join(side(hit_keys), [f"s_{k}" for k in keys], "left_anti")
+    inserted = inserts.select(*[pick(f, F.lit(False), F.lit(True), False) for f in fields])
+    return updated.unionByName(inserted)
 
 
 def source_stats(source: DataFrame, key: str, buckets: int) -> tuple[dict[int, int], bool]:
@@ -144,7 +146,7 @@ def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] |
     then is the target consulted for an ambiguous match, which fails with :class:`AmbiguousMergeError`
     before anything is written. Touched buckets are merged in groups whose source slice is within
     ``broadcast_rows``: each group broadcasts its slice and streams its target buckets without a shuffle.
-    A bucket whose slice alone exceeds the bound is merged with a shuffle join. All groups commit as one
+    A bucket whose slice alone exceeds the bound is merged with shuffle joins. All groups commit as one
     version. Returns the new version number.
     """
     key = table.key

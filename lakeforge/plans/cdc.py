@@ -19,6 +19,7 @@ from lakeforge import session
 from lakeforge.functions.cdc import (BASE_COLUMNS, after_data_ref, after_data_ref_millis,
                                      after_image, message_id, with_envelope)
 from lakeforge.functions.columns import EPOCH_MILLIS_TEXT, shift_from_utc, ts_lit
+from lakeforge.operators.filters import drop_null_values
 from lakeforge.operators.json_schema import flatten_struct_type, infer_field_types, to_struct_type
 from lakeforge.operators.keyed import (latest_per_key, previous_in_key, running_count_in_key, running_max_in_key,
                                        top_k_per_group)
@@ -76,7 +77,7 @@ def table_state(changes: DataFrame, columns=BASE_COLUMNS) -> DataFrame:
 def compact_latest(records: DataFrame) -> DataFrame:
     """Per topic and key (null keys are one key; partition ignored): the non-null message with the highest
     offset. Columns: topic, key, offset, value (binary)."""
-    live = records.where(F.col("value").isNotNull())
+    live = drop_null_values(records, "value")
     return latest_per_key(live, ["topic", "key"], ["offset", "partition"], ["value"]).drop("partition")
 
 
