@@ -134,6 +134,7 @@ def test_after_image_decoding(spark, value, expected):
 
 
 def test_delete_message_id_comes_from_before(spark):
+    # A delete message made up for the test.
     df = spark.createDataFrame([(bytearray(b'{"op":"d","before":{"ID":9},"after":null}'),)], "value binary")
     assert with_envelope(df).select(message_id("msg")).first()[0] == 9
 
@@ -170,6 +171,7 @@ def test_shift_to_utc_minus_three(spark):
 def test_latest_non_null_value_survives_tombstone(spark):
     from lakeforge.plans.cdc import compact_latest
 
+    # Messages made up for the test: two values, then a tombstone.
     rows = [(b"k", b"a", 1), (b"k", b"b", 2), (b"k", None, 3)]
     df = spark.createDataFrame([(bytearray(k), None if v is None else bytearray(v), "t", 0, o) for k, v, o in rows],
                                "key binary, value binary, topic string, partition int, offset bigint")

@@ -48,6 +48,7 @@ def _derby() -> JdbcConnection:
 
 def test_jdbc_slices_keep_every_row(spark, tmp_path):
     conn = _derby()
+    # Keyed rows made up for the test, with a null key and a repeated key.
     rows = [(i, f"v{i}") for i in range(1, 101)] + [(None, "no key"), (50, "repeat")]
     write_jdbc(spark.createDataFrame(rows, "id bigint, name string"), conn, "T")
     df = read_jdbc_table(spark, conn, "T", partition_column="id", num_partitions=4)
@@ -62,6 +63,7 @@ def test_jdbc_slices_keep_every_row(spark, tmp_path):
 
 def test_replicate_between_databases(spark):
     src, dst = _derby(), _derby()
+    # Contact rows made up for the test.
     rows = [("Ana", " Silva", "012345678901"), ("Ana", " Silva", "012345678901"), (None, None, None)]
     write_jdbc(spark.createDataFrame(rows, "name string, surname string, phone string"), src, "CONTACTS")
     as_of = dt.datetime(2024, 4, 1, tzinfo=UTC)

@@ -51,6 +51,7 @@ def test_incremental_load_with_new_column(spark, tmp_path):
 
 
 def test_read_json_records(spark):
+    # Documents made up for the test; the last one is deliberately malformed.
     docs = spark.createDataFrame([('{"a":1,"b":{"c":"x"}}',), ('{"a":2.5}',), ('{bad',)], "doc string")
     out = read_json_records(docs, "doc")
     assert out.columns == ["a", "b"]

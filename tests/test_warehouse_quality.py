@@ -28,6 +28,7 @@ def test_job_matches_sql(spark, sf, job, sql):
 def test_phone_reasons(spark):
     from pyspark.sql import functions as F
 
+    # Phone numbers made up for the test.
     rows = [("012345678901",), ("12345678901",), ("0123 4567-8901",), (None,), ("012345678901\n",), ("0123456789012",)]
     df = spark.createDataFrame(rows, "phone string").select("phone", W.phone_reason(F.col("phone")).alias("r"))
     got = {r["phone"]: r["r"] for r in df.collect()}
@@ -36,6 +37,7 @@ def test_phone_reasons(spark):
 
 
 def test_contact_normalization(spark):
+    # Names and phones made up for the test.
     rows = [("  José  ", "Da   Silva", "(01) 2345-6789"), ("josé", "da silva ", "01 2345 6789"),
             ("", None, "---")]
     got = sorted((tuple(r) for r in W.dedup_contacts(spark.createDataFrame(rows, "name string, surname string, phone string"))
