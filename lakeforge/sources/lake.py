@@ -17,6 +17,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,14 +251,17 @@ class LakeTable:
                 written_by.setdefault(d, m["version"])
         commit_time = {m["version"]: _parse_iso(m["committed_at"]) for m in manifests}
         removed_by_version: dict[int, bool] = {m["version"]: False for m in manifests}
+        expired = []
         for d, last in last_ref.items():
             if d in live or _is_absolute(d):
                 continue
-            unreferenced_since = commit_time[last + 1]
-            if unreferenced_since < horizon:
-                if not dry_run:
-                    self.storage.delete(f"{self.path}/{d}", recursive=True)
+            if commit_time[last + 1] < horizon:
+                expired.append(d)
                 removed_by_version[written_by[d]] = True
+        if expired and not dry_run:
+            # Each folder is one recursive delete (a bulk delete on object stores); run them concurrently.
+            with ThreadPoolExecutor(max_workers=min(16, len(expired))) as pool:
+                list(pool.map(lambda d: self.storage.delete(f"{self.path}/{d}", recursive=True), expired))
         out = []
         for m in manifests:
             nxt = commit_time.get(m["version"] + 1)
