@@ -57,19 +57,25 @@ def sync_warehouse(users: DataFrame, staging: LakeTable, target: LakeTable, as_o
 
 def reconcile_users(source: DataFrame, target: DataFrame, columns=("name", "surname", "phone", "updated_at")) -> DataFrame:
     """Ids missing on either side or differing in ``columns`` (byte-exact, two nulls equal), with the
-    sorted names of the differing columns."""
+    sorted names of the differing columns.
+
+    Both sides are tagged, unioned and aggregated once per id (each side's values packed in a struct), so
+    the plan is one map-side-combined aggregation instead of a join.
+    """
     cols = list(columns)
-    s = source.select("id", *[F.col(c).alias(f"s_{c}") for c in cols], F.lit(True).alias("in_s"))
-    t = target.select("id", *[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("in_t"))
-    j = s.join(t, "id", "full_outer")
-    diffs = F.array(*[F.when(~F.col(f"s_{c}").eqNullSafe(F.col(f"t_{c}")), F.lit(c)) for c in cols])
+    packed = F.struct(*[F.col(c) for c in cols])
+    tagged = (source.select("id", packed.alias("v"), F.lit(True).alias("is_s"))
+              .unionByName(target.select("id", packed.alias("v"), F.lit(False).alias("is_s"))))
+    per_id = tagged.groupBy("id").agg(F.max(F.when(F.col("is_s"), F.col("v"))).alias("s"),
+                                      F.max(F.when(~F.col("is_s"), F.col("v"))).alias("t"),
+                                      F.count_if(F.col("is_s")).alias("n_s"), F.count_if(~F.col("is_s")).alias("n_t"))
+    diffs = F.array(*[F.when(~F.col(f"s.{c}").eqNullSafe(F.col(f"t.{c}")), F.lit(c)) for c in cols])
     differing = F.array_sort(F.filter(diffs, lambda x: x.isNotNull()))
-    status = (F.when(F.col("in_t").isNull(), "missing_in_target").when(F.col("in_s").isNull(), "missing_in_source")
+    status = (F.when(F.col("n_t") == 0, "missing_in_target").when(F.col("n_s") == 0, "missing_in_source")
               .when(F.size(differing) > 0, "differs"))
     empty = F.array().cast("array<string>")
-    return (j.select("id", status.alias("status"),
-                     F.when(F.col("in_s").isNotNull() & F.col("in_t").isNotNull(), differing).otherwise(empty)
-                     .alias("differing"))
+    both = (F.col("n_s") > 0) & (F.col("n_t") > 0)
+    return (per_id.select("id", status.alias("status"), F.when(both, differing).otherwise(empty).alias("differing"))
             .where(F.col("status").isNotNull()))
 
 
