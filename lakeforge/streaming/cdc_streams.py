@@ -244,9 +244,23 @@ def dedup_stream(spark: SparkSession, topic: TopicSource, output: LakeTable, sta
 
 # -- windowed counts -------------------------------------------------------------------------------------
 
+def start_with_state_partitions(writer, path: str | None, spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions (default: the cluster's default
+    parallelism). The count is fixed in the checkpoint on the first start; the query runs on a copy of the
+    session taken at start, so the caller's shuffle setting is restored right after."""
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start(path) if path else writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def windowed_op_counts(spark: SparkSession, topic: TopicSource, out_path: str, checkpoint: str,
                        window: str = "10 minutes", watermark: str = "30 minutes",
-                       max_per_trigger: int | None = None) -> DataFrame:
+                       max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Messages per topic, operation and tumbling event-time window, each window emitted once when the
     watermark passes its end. Returns the windows emitted so far."""
     d = with_envelope(topic.read_stream(spark, max_per_trigger=max_per_trigger), (), parts=("op",))
@@ -256,8 +270,9 @@ def windowed_op_counts(spark: SparkSession, topic: TopicSource, out_path: str, c
               .agg(F.count(F.lit(1)).alias("messages"))
               .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op",
                       "messages"))
-    query = (counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(out_path))
+    writer = (counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    query = start_with_state_partitions(writer, out_path, spark, state_partitions)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
