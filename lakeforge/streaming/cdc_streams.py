@@ -244,18 +244,15 @@ def dedup_stream(spark: SparkSession, topic: TopicSource, output: LakeTable, sta
 
 # -- windowed counts -------------------------------------------------------------------------------------
 
-def start_with_state_partitions(writer, path: str | None, spark: SparkSession, partitions: int | None):
-    """Start a stateful query with ``partitions`` state partitions (default: the cluster's default
-    parallelism). The count is fixed in the checkpoint on the first start; the query runs on a copy of the
-    session taken at start, so the caller's shuffle setting is restored right after."""
-    n = partitions or spark.sparkContext.defaultParallelism
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        return writer.start(path) if path else writer.start()
-    finally:
-        spark.conf.set(key, before)
+def stateful_session(spark: SparkSession, partitions: int | None) -> SparkSession:
+    """A session sharing ``spark``'s context with its own SQL settings: the caller's time zone and
+    ``partitions`` state partitions (default: the cluster's default parallelism). A stateful query fixes
+    its state partition count in the checkpoint on its first start, so it is set here rather than taken
+    from whatever shuffle setting the caller uses."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
+    return session
 
 
 def windowed_op_counts(spark: SparkSession, topic: TopicSource, out_path: str, checkpoint: str,
@@ -263,16 +260,16 @@ def windowed_op_counts(spark: SparkSession, topic: TopicSource, out_path: str, c
                        max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
     """Messages per topic, operation and tumbling event-time window, each window emitted once when the
     watermark passes its end. Returns the windows emitted so far."""
-    d = with_envelope(topic.read_stream(spark, max_per_trigger=max_per_trigger), (), parts=("op",))
+    stream_spark = stateful_session(spark, state_partitions)
+    d = with_envelope(topic.read_stream(stream_spark, max_per_trigger=max_per_trigger), (), parts=("op",))
     counts = (d.select("topic", "timestamp", F.col("msg.op").alias("op"))
               .withWatermark("timestamp", watermark)
               .groupBy("topic", F.window("timestamp", window).alias("w"), "op")
               .agg(F.count(F.lit(1)).alias("messages"))
               .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op",
                       "messages"))
-    writer = (counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    query = start_with_state_partitions(writer, out_path, spark, state_partitions)
+    query = (counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start(out_path))
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
