@@ -267,6 +267,31 @@ __all__ = ["full_load", "incremental_load", "refresh_silver", "refresh_medallion
            "replay_incremental_runs", "vacuum", "preview", "source_window", "ts_lit"]
 
 
+def version_history(table: LakeTable) -> DataFrame:
+    """One row per committed version: commit time, operation, merged source rows (null for loads) and the
+    number of data folders the version consists of."""
+    rows = []
+    for m in table.versions():
+        metrics = m.get("metrics") or {}
+        committed = dt.datetime.fromisoformat(m["committed_at"]).replace(tzinfo=UTC)
+        rows.append((m["version"], committed, metrics.get("operation"), metrics.get("source_rows"), len(m["dirs"])))
+    schema = "version bigint, committed_at timestamp, operation string, source_rows bigint, data_folders int"
+    return table.spark.createDataFrame(rows, schema)
+
+
+def bronze_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of bronze after a full load at 2024-03-31 00:00 and the day of two-hourly merges that
+    follows: what each commit did and how many rows it merged."""
+    session.prepare(spark)
+    lake = Lake.for_run(spark, "bronze_version_history")
+    start = dt.datetime(2024, 3, 31, tzinfo=UTC)
+    source = read_input(spark, folder, "batch_source")
+    bronze = bronze_table(lake)
+    full_load(source, bronze, start)
+    replay_incremental_runs(source, bronze, [start + dt.timedelta(hours=h) for h in range(2, 25, 2)])
+    return version_history(bronze)
+
+
 # -- what the jobs return, stated in SQL over the input tables (used by the tests) -----------------------
 
 FULL_LOAD_BRONZE_SQL = """
@@ -344,3 +369,17 @@ SELECT * FROM (VALUES
   (1::BIGINT, TIMESTAMPTZ '2024-03-31 00:00:00+00', false),
   (2::BIGINT, NULL::TIMESTAMPTZ, false)) t(version, superseded_at, files_removed)
 """
+
+# Versions 0 (empty table) and 1 (full load) at 2024-03-31 00:00, then one merge per even hour; each merge
+# commits the rows of its window (R - 1 hour, R].
+BRONZE_VERSION_HISTORY_SQL = """
+WITH runs AS (SELECT TIMESTAMPTZ '2024-03-31 00:00:00+00' + to_hours(2 * i) AS r, i FROM range(1, 13) t(i))
+SELECT 0::BIGINT AS version, TIMESTAMPTZ '2024-03-31 00:00:00+00' AS committed_at, 'create' AS operation,
+       NULL::BIGINT AS source_rows
+UNION ALL
+SELECT 1, TIMESTAMPTZ '2024-03-31 00:00:00+00', 'overwrite', NULL
+UNION ALL
+SELECT 1 + i, r, 'merge',
+       (SELECT count(*) FROM batch_source WHERE data_ref > r - INTERVAL 1 HOUR AND data_ref <= r)
+FROM runs
+"""

@@ -48,3 +48,10 @@ def test_vacuum_keeps_current_rows(spark, sf, tmp_path):
     out = B.vacuum(table, dt.datetime(2024, 4, 1), 168)
     assert [r["files_removed"] for r in out] == [False, True, False, False]
     assert spark_rows(table.read()) == before
+
+
+def test_version_history(spark, sf):
+    from tests.support import duck_rows
+
+    got = spark_rows(B.bronze_version_history(spark, sf).drop("data_folders"))
+    assert got == duck_rows(sf, B.BRONZE_VERSION_HISTORY_SQL)
