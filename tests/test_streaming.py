@@ -92,3 +92,36 @@ def test_log_schema_rejects_type_change(spark, tmp_path):
     bad = T.StructType([T.StructField("id", T.StringType())])
     with pytest.raises(TypeError):
         declare_log_schema(spark, path, bad)
+
+
+def test_state_upsert_over_several_micro_batches(spark, sf):
+    from lakeforge.streaming.cdc_streams import upsert_state
+
+    root = tempfile.mkdtemp(prefix="topic-upsert-")
+    topic = spark.read.parquet(os.path.join(sf, "cdc_topic.parquet"))
+    # Earlier offsets first: each file holds one offset range, published in offset order.
+    bounds = [0, 300, 800, 10**12]
+    parts = []
+    for i in range(3):
+        path = os.path.join(root, "staging", f"part{i}")
+        (topic.where((F.col("offset") >= bounds[i]) & (F.col("offset") < bounds[i + 1])).coalesce(1)
+         .write.parquet(path))
+        parts.append(path)
+    topic_dir = os.path.join(root, "topic")
+    os.makedirs(topic_dir)
+
+    def publish(i):
+        for name in os.listdir(parts[i]):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(parts[i], name), os.path.join(topic_dir, f"p{i}-{name}"))
+
+    lake = Lake(spark, os.path.join(root, "lake"))
+    table = lake.table("state", key="id", buckets=4)
+    source = TopicSource.files(topic_dir, "*.parquet")
+    publish(0)
+    upsert_state(spark, source, C.STREAM_TOPIC, table, lake.path("ckpt"), max_per_trigger=1)
+    publish(1)
+    publish(2)
+    got = upsert_state(spark, source, C.STREAM_TOPIC, table, lake.path("ckpt"), max_per_trigger=1)
+    assert len(table.versions()) >= 4  # create + one commit per micro-batch
+    assert_same(got.drop("integrated_at"), sf, C.CDC_CURRENT_STATE_SQL)
