@@ -148,9 +148,14 @@ def apply_state_batch(table: LakeTable, records: DataFrame, batch_id: int, app_i
     latest = latest_changes(records).withColumn("integrated_at", F.current_timestamp()).persist()
     try:
         touched = sorted(r[0] for r in latest.select(bucket_of("id", table.buckets).alias("b")).distinct().collect())
-        upserts = latest.where(F.col("op") != "d").select("id", "col1", "col2", "data_ref",
-                                                          F.col("offset").alias("last_offset"), "integrated_at")
-        kept = table.read(buckets=touched).join(latest.select("id"), "id", "left_anti")
+        current = table.read(buckets=touched)
+        # A change applies only when it is newer than the row it replaces: an older change replayed or
+        # delivered late never overwrites a newer row (a deleted row keeps no offset to compare with).
+        newer = (latest.join(current.select("id", F.col("last_offset").alias("__current")), "id", "left")
+                 .where(F.col("__current").isNull() | (F.col("offset") > F.col("__current"))).drop("__current"))
+        upserts = newer.where(F.col("op") != "d").select("id", "col1", "col2", "data_ref",
+                                                         F.col("offset").alias("last_offset"), "integrated_at")
+        kept = current.join(newer.select("id"), "id", "left_anti")
         table.replace_buckets(kept.unionByName(upserts), touched, transaction=(app_id, batch_id))
     finally:
         latest.unpersist()
