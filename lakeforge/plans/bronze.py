@@ -20,7 +20,7 @@ from lakeforge.functions.columns import ts_lit, utc
 from lakeforge.operators.filters import conform_rows, filter_lookback, filter_window, month_predicate
 from lakeforge.operators.merge import merge_into
 from lakeforge.sources.files import read_input
-from lakeforge.sources.lake import Lake, LakeTable
+from lakeforge.sources.lake import Lake, LakeTable, bucket_count_for
 
 log = logging.getLogger(__name__)
 
@@ -175,9 +175,11 @@ def vacuum(table: LakeTable, as_of: dt.datetime, retain_hours: float = 168, dry_
 # -- jobs over an input folder -----------------------------------------------------------------------------
 
 def _load_bronze_batch(spark: SparkSession, folder: str, lake: Lake, committed_at: dt.datetime) -> LakeTable:
-    """Bronze as earlier loads left it: the ``bronze_batch`` input committed as the table's first version."""
-    table = bronze_table(lake)
-    table.overwrite(read_input(spark, folder, "bronze_batch").select(*BRONZE_COLUMNS), committed_at=committed_at)
+    """Bronze as earlier loads left it: the ``bronze_batch`` input committed as the table's first version,
+    with buckets sized to the input."""
+    rows = read_input(spark, folder, "bronze_batch").select(*BRONZE_COLUMNS)
+    table = bronze_table(lake, buckets=bucket_count_for(rows))
+    table.overwrite(rows, committed_at=committed_at)
     return table
 
 
@@ -185,7 +187,8 @@ def full_load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild bronze from a full read of ``batch_source``, stamping every row with the load time."""
     session.prepare(spark)
     lake = Lake.for_run(spark, "full_load_bronze")
-    return full_load(read_input(spark, folder, "batch_source"), bronze_table(lake), AS_OF)
+    source = read_input(spark, folder, "batch_source")
+    return full_load(source, bronze_table(lake, buckets=bucket_count_for(source)), AS_OF)
 
 
 def incremental_merge_bronze(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,18 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
 
 
+def bucket_count_for(df: DataFrame, bytes_per_bucket: int = 1 << 30, minimum: int = 16,
+                     maximum: int = 1 << 16) -> int:
+    """A power-of-two bucket count giving about ``bytes_per_bucket`` per bucket, from the optimizer's size
+    estimate of ``df`` (for file sources, the size of the files it reads)."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    n = minimum
+    while n < maximum and n * bytes_per_bucket < size:
+        n *= 2
+    return n
+
+
 def _is_absolute(d: str) -> bool:
     return d.startswith("/") or ":/" in d
 

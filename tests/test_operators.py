@@ -177,3 +177,14 @@ def test_latest_non_null_value_survives_tombstone(spark):
                                "key binary, value binary, topic string, partition int, offset bigint")
     (row,) = compact_latest(df).collect()
     assert bytes(row["value"]) == b"b" and row["offset"] == 2
+
+
+def test_bucket_count_grows_with_input(spark, sf):
+    from lakeforge.sources.files import read_input
+    from lakeforge.sources.lake import bucket_count_for
+
+    df = read_input(spark, sf, "batch_source")
+    assert bucket_count_for(df) == 16
+    assert bucket_count_for(df, bytes_per_bucket=1024) > 16
+    n = bucket_count_for(df, bytes_per_bucket=1024)
+    assert n & (n - 1) == 0
