@@ -72,3 +72,15 @@ def test_replicate_between_databases(spark):
     assert got == sorted([(*r, dt.datetime(2024, 4, 1)) for r in rows], key=repr)
     again = replication.replicate_table(spark, src, "CONTACTS", dst, "COPY", as_of)
     assert again.count() == len(rows)
+
+
+def test_merge_plan_broadcasts_and_never_full_outer(spark, sf):
+    from lakeforge.operators.merge import merge_rows
+    from lakeforge.plans import bronze as B
+
+    target = read_input(spark, sf, "bronze_batch").select(*B.BRONZE_COLUMNS)
+    window = B.source_window(read_input(spark, sf, "batch_source"), B.AS_OF, dt.timedelta(hours=1))
+    small = _plan(merge_rows(target, window, ["id"], source_rows=10))
+    assert "BroadcastExchange" in small and "FullOuter" not in small
+    large = _plan(merge_rows(target, window, ["id"], broadcast_rows=0, source_rows=10))
+    assert "FullOuter" not in large
