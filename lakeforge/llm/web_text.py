@@ -236,8 +236,8 @@ def example_page(rng: random.Random) -> tuple[str, str]:
             f'<div class="{pick(["comment", "reply", "comment-body"])}"><p>{text("s", 60)}</p></div>' for _ in range(rng.randint(1, 8))))
 
     blocks = []
-    for _ in range(rng.randint(1, 14)):
-        blocks.append(pick([f"<p>{text('m', 120)}</p>"] * 6 + [
+    for _ in range(rng.randint(1, pick([1, 4, 14]))):
+        blocks.append(pick([f"<p>{text('m', pick([5, 120]))}</p>"] * 6 + [
             f"<h2>{text('m', 6)}</h2>", f"<blockquote><p>{text('m', 40)}</p></blockquote>",
             "<ul>" + "".join(f"<li>{text('m', 12)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>",
             f"<table><tr><td>{text('m', 4)}</td><td>{text('m', 4)}</td></tr></table>", f"<div>{text('m', 60)}</div>",
