@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.llm.common import saved
+from lakeforge.llm.common import rows_without, saved
 from lakeforge.llm.decontamination import find_contamination
 from lakeforge.llm.line_templates import drop_recurring_lines
 from lakeforge.llm.mixing import mix_sources
@@ -34,13 +34,13 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies. Documents without an id stay."""
     copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(saved(copies), "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, "doc_id", saved(copies))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark passages. Documents without an id stay."""
     found = find_contamination(docs, read_input(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(saved(found), "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, "doc_id", saved(found))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
