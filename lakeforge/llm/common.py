@@ -88,7 +88,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def marked(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
-    """Add ``listed``: false only where ``column`` is surely not in the one column of ``ids``.
+    """``row`` (all columns of ``df``) and ``listed``: false only where ``column`` is surely not in the one column of ``ids``.
 
     A bitmap of id hashes answers, so wide rows that a join would drop need no shuffle. Its size is fixed: at most
     8 MB go to each executor however many ids there are. Beyond some ten million ids more rows are marked than need be.
@@ -97,14 +97,15 @@ def marked(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     bitmaps = ids.select(place(ids.columns[0]).alias("place")).groupBy(
         F.bitmap_bucket_number("place").alias("bitmap_number")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bitmap"))
-    bit = F.bitmap_bit_position(place(column))
+    bit = F.bitmap_bit_position("place")
     octet = F.conv(F.hex(F.substring("bitmap", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return df.join(F.broadcast(bitmaps), F.bitmap_bucket_number(place(column)) == F.col("bitmap_number"), "left").select(
-        *[df[c] for c in df.columns], F.coalesce(F.getbit(octet, (bit % 8).cast("int")) == 1, F.lit(False)).alias("listed"))
+    packed = df.select(F.struct("*").alias("row"), place(column).alias("place"))
+    found = packed.join(F.broadcast(bitmaps), F.bitmap_bucket_number("place") == F.col("bitmap_number"), "left")
+    return found.select("row", F.coalesce(F.getbit(octet, (bit % 8).cast("int")) == 1, F.lit(False)).alias("listed"))
 
 
 def rows_without(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is not in ``ids``, null included; only doubtful ones are shuffled."""
     found = marked(df, column, ids)
-    doubtful = found.where("listed").drop("listed").join(ids, column, "left_anti").select(df.columns)
-    return found.where("not listed").drop("listed").union(doubtful)
+    doubtful = found.where("listed").select("row.*").join(ids, column, "left_anti").select(df.columns)
+    return found.where("not listed").select("row.*").union(doubtful)

@@ -64,7 +64,8 @@ def item_windows(items: DataFrame) -> DataFrame:
     grams = with_grams(items.select("item_id", words_of(F.col("text")).alias("words")))
     width = F.least(F.size("words"), F.lit(WINDOW_WORDS))
     hashes = F.coalesce(*[F.when(width == n, window_hashes(n)) for n in range(1, WINDOW_WORDS + 1)])
-    return grams.select("item_id", width.alias("width"), F.explode_outer(hashes).alias("window")).distinct()
+    return grams.select("item_id", width.alias("width"), F.explode_outer(hashes).alias("window")).where(
+        "window is not null").distinct()
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

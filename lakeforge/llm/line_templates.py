@@ -107,8 +107,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     lines differ in at most a quarter of the tokens. The first occurrence is that in the document with the
     smallest id (null last), so no passage is lost from the whole.
 
-    Returns the input with ``text_col`` shortened and two more columns: ``n_lines`` (lines that aren't blank) and
-    ``n_dropped``. Null texts stay null; repeated rows count as one document. Lines equal after their variable
+    Returns the input with ``text_col`` shortened and two more columns, which replace any of their names:
+    ``n_lines`` (lines that aren't blank) and ``n_dropped``. Null texts stay null; repeated rows count as one document. Lines equal after their variable
     fields are folded before they meet in a leaf, so a line that fills the corpus costs one row.
     """
     digest = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
@@ -133,12 +133,13 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                    F.collect_set(F.when(F.col("kept_digest").isNotNull() & ~kept, F.col("number"))).alias("gone"))
                .select(F.col("doc_id").alias("of_id"), F.col("digest").alias("of_digest"), "n_lines", "gone"))
 
-    rest = F.filter(F.split(F.col(text_col), "\n"), lambda line, at: ~F.array_contains("gone", at))
-    found = docs.withColumn("own_digest", digest).join(
-        changes, F.col(id_col).cast("long").eqNullSafe(F.col("of_id")) & (F.col("own_digest") == F.col("of_digest")), "left")
-    shorter = F.when(F.size("gone") > 0, F.array_join(rest, "\n")).otherwise(F.col(text_col))
+    packed = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc_id"), digest.alias("digest"))
+    found = packed.join(changes, F.col("doc_id").eqNullSafe(F.col("of_id")) & (packed["digest"] == F.col("of_digest")), "left")
+    text = F.col("row")[text_col]
+    rest = F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains("gone", at))
+    shorter = F.when(F.size("gone") > 0, F.array_join(rest, "\n")).otherwise(text)
     return found.select(
-        *[shorter.alias(c) if c == text_col else docs[c] for c in docs.columns],
+        *[(shorter if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),
         F.greatest(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
 

@@ -156,7 +156,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = saved(groups.join(signed.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = members.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks").distinct()
-    cells = marked(texts.where("text is not null"), "doc_id", placed.select("doc_id")).where("listed").join(placed, "doc_id")
+    cells = marked(texts.where("text is not null"), "doc_id", placed.select("doc_id")).where("listed").select(
+        "row.*").join(placed, "doc_id")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     cells = cells.select("component", "doc_id", "text", own.alias("own"),
                          F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
