@@ -62,11 +62,15 @@ def envelope_schema(columns: Sequence[str] = WIDENED_COLUMNS, parts: Sequence[st
     return T.StructType([T.StructField(p, types[p]) for p in ENVELOPE_PARTS if p in parts])
 
 
+#: Single quotes and NaN are no JSON: a message with them is malformed.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def decode_envelope(value: Column | str = "value", columns: Sequence[str] = WIDENED_COLUMNS,
                     parts: Sequence[str] = ENVELOPE_PARTS) -> Column:
     """Message bytes to the typed envelope struct (null fields where the message does not decode)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(decode_text(v), envelope_schema(columns, parts))
+    return F.from_json(decode_text(v), envelope_schema(columns, parts), STRICT_JSON)
 
 
 def with_envelope(df: DataFrame, columns: Sequence[str] = WIDENED_COLUMNS, name: str = "msg",

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 EPOCH_MILLIS_TEXT = r"^-?[0-9]+\z"
 # Timestamps Spark can hold end at 9999-12-31 23:59:59 UTC.
 _MAX_SECONDS = 253402300799
+# 0001-01-01 00:00:00
+_MIN_SECONDS = -62_135_596_800
 
 
 def _c(col: Column | str) -> Column:
@@ -58,7 +60,7 @@ def epoch_millis_to_timestamp(col: Column | str) -> Column:
     """Epoch-millisecond text to a whole-second UTC timestamp, truncating toward zero ("-1500" gives
     1969-12-31 23:59:59); invalid or out-of-range text gives null."""
     ms = epoch_millis(col)
-    in_range = F.abs(ms) <= F.lit(_MAX_SECONDS * 1000 + 999)
+    in_range = ms.between(_MIN_SECONDS * 1000, _MAX_SECONDS * 1000 + 999)
     # |ms| < 2^53 here, so the double quotient truncates exactly toward zero.
     return F.when(in_range, F.timestamp_seconds((ms / F.lit(1000)).cast("bigint")))
 

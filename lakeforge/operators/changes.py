@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def distinct_requests(requests: DataFrame, key: str = "req_id") -> DataFrame:
     """Requests with retried copies counted once (a retry repeats the whole row)."""
     return requests.dropDuplicates([key])
@@ -46,24 +45,15 @@ def change_counts(classified: DataFrame) -> DataFrame:
                           F.count_if(F.col("action") == "insert").alias("inserts"))
 
 
-# Up to this many rows are numbered by one window in one task; larger sets use the distributed plan.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def dense_sequence(df: DataFrame, order_by: Sequence[Column | str], out: str, start: int | Column = 1,
-                   rows: int | None = None) -> DataFrame:
+def dense_sequence(df: DataFrame, order_by: Sequence[Column | str], out: str, start: int | Column = 1) -> DataFrame:
     """Number rows ``start, start + 1, ...`` in ``order_by`` order (which must be a total order).
 
-    When ``rows`` (a known row count) is at most :data:`SINGLE_TASK_ROWS`, one window numbers them.
-    Otherwise the rows are range-partitioned and sorted; inside each sorted partition
+    The rows are range-partitioned and sorted; inside each sorted partition
     ``monotonically_increasing_id`` gives (partition, position). The row count of every partition, one
     row per partition, is turned into a running offset that is broadcast back, so no single task ever
     sees all rows.
     """
     first = F.lit(start) if not isinstance(start, Column) else start
-    if rows is not None and rows <= SINGLE_TASK_ROWS:
-        w = Window.orderBy(*order_by)
-        return df.withColumn(out, (first + F.row_number().over(w) - 1).cast("bigint"))
     ordered = df.orderBy(*order_by).withColumn("__mid", F.monotonically_increasing_id())
     ordered = ordered.withColumns({"__part": F.shiftright("__mid", 33),
                                    "__pos": F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))})
@@ -78,8 +68,7 @@ def dense_sequence(df: DataFrame, order_by: Sequence[Column | str], out: str, st
 
 def requests_to_rows(classified: DataFrame, max_key: int, key: str = "id", probe: str = "probe_id",
                      payload: Sequence[str] = ("col1", "col2"), changed_at: str = "requested_at",
-                     time_col: str = "data_ref", order: Sequence[str] = ("requested_at", "req_id"),
-                     inserts: int | None = None) -> DataFrame:
+                     time_col: str = "data_ref", order: Sequence[str] = ("requested_at", "req_id")) -> DataFrame:
     """Rows to merge into the target: one per updated key (the request with the greatest ``order``
     wins) and one per insert, keyed ``max_key + 1, max_key + 2, ...`` in ``order``."""
     payload = list(payload)
@@ -89,6 +78,6 @@ def requests_to_rows(classified: DataFrame, max_key: int, key: str = "id", probe
     winners = (updates.groupBy(probe).agg(F.max(packed).alias("w"))
                .select(F.col(probe).alias(key), *[F.col(f"w.{c}").alias(c) for c in payload],
                        F.col("w.__t").alias(time_col)))
-    numbered = dense_sequence(classified.where(F.col("action") == "insert"), order, "__seq", max_key + 1, inserts)
+    numbered = dense_sequence(classified.where(F.col("action") == "insert"), order, "__seq", max_key + 1)
     inserted = numbered.select(F.col("__seq").alias(key), *payload, F.col(changed_at).alias(time_col))
     return winners.unionByName(inserted)

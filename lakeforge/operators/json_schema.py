@@ -1,102 +1,14 @@
-"""Union schema inference over a column of JSON documents, computed by Spark.
-
-Each document is parsed once into a VARIANT; its objects are walked level by level (an object becomes a
-``map<string, variant>`` and is exploded), and every field path gets the JSON type class of each value.
-Classes are combined per path the way Spark's JSON reader infers a schema: integers give ``bigint``,
-fractions or a mix of integers and fractions give ``double``, ``boolean``, objects give ``struct``, text
-gives ``string``; fields that are always null, and any other mix, become ``string``. Only documents that
-parse as JSON objects take part. Children are explored only under paths that resolve to ``struct``.
-"""
+"""Union schema of a column of JSON documents, inferred by Spark's own JSON reader in one pass."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_MAX_DEPTH = 32
-
-
-def _type_class(variant_type: Column) -> Column:
-    t = variant_type
-    return (F.when(t == "VOID", "null")
-            .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(r"^DECIMAL\(\d+,0\)$"), "bigint")
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "double")
-            .when(t == "BOOLEAN", "boolean")
-            .when(t.startswith("OBJECT"), "struct")
-            .when(t.startswith("ARRAY"), "array")
-            .otherwise("string"))
-
-
-def _resolve(classes: Column) -> Column:
-    """Combine the set of non-null classes seen at one path."""
-    c = F.array_remove(classes, "null")
-    return (F.when(F.size(c) == 0, "string")
-            .when(F.size(c) == 1, c[0])
-            .when((F.size(c) == 2) & F.array_contains(c, "bigint") & F.array_contains(c, "double"), "double")
-            .otherwise("string"))
-
-
-def infer_field_types(docs: DataFrame, text_col: str, group_cols: list[str]) -> DataFrame:
-    """One row per (group, dotted field path) with its inferred type; documents that are not JSON objects
-    are ignored."""
-    frontier = (docs.select(*group_cols, F.expr(f"try_parse_json({text_col})").alias("__v"))
-                .select(*group_cols, F.lit(None).cast("string").alias("__prefix"),
-                        F.expr("try_variant_get(__v, '$', 'map<string,variant>')").alias("__m"))
-                .where(F.col("__m").isNotNull()))
-    levels = []
-    for _ in range(_MAX_DEPTH):
-        fields = (frontier.select(*group_cols, "__prefix", F.explode("__m").alias("__k", "__val"))
-                  .select(*group_cols,
-                          F.when(F.col("__prefix").isNull(), F.col("__k"))
-                          .otherwise(F.concat_ws(".", "__prefix", "__k")).alias("field"),
-                          F.col("__val"),
-                          _type_class(F.expr("schema_of_variant(__val)")).alias("__class")))
-        resolved = (fields.groupBy(*group_cols, "field").agg(F.collect_set("__class").alias("__classes"))
-                    .select(*group_cols, "field", _resolve(F.col("__classes")).alias("type")))
-        resolved = resolved.persist()
-        if resolved.isEmpty():
-            break
-        levels.append(resolved)
-        structs = resolved.where(F.col("type") == "struct").select(*group_cols, "field")
-        frontier = (fields.join(structs, group_cols + ["field"], "left_semi")
-                    .select(*group_cols, F.col("field").alias("__prefix"),
-                            F.expr("try_variant_get(__val, '$', 'map<string,variant>')").alias("__m"))
-                    .where(F.col("__m").isNotNull()))
-    if not levels:
-        schema = T.StructType([*(docs.schema[c] for c in group_cols), T.StructField("field", T.StringType()),
-                               T.StructField("type", T.StringType())])
-        return docs.sparkSession.createDataFrame([], schema)
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out
-
-
-_SPARK_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
-                "string": T.StringType(), "array": T.ArrayType(T.StringType())}
-
-
-def to_struct_type(fields: list[tuple[str, str]]) -> T.StructType:
-    """Nest (dotted path, type) pairs into a StructType (schema-sized, built on the driver)."""
-    tree: dict = {}
-    types = dict(fields)
-    for path, _ in sorted(fields):
-        node = tree
-        for part in path.split("."):
-            node = node.setdefault(part, {})
-
-    def build(node: dict, prefix: str) -> T.StructType:
-        out = []
-        for name in sorted(node):
-            path = f"{prefix}.{name}" if prefix else name
-            if types.get(path) == "struct":
-                out.append(T.StructField(name, build(node[name], path)))
-            else:
-                out.append(T.StructField(name, _SPARK_TYPES.get(types.get(path, "string"), T.StringType())))
-        return T.StructType(out)
-
-    return build(tree, "")
+from lakeforge.functions.cdc import is_json_object
 
 
 def flatten_struct_type(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
@@ -115,9 +27,15 @@ def flatten_struct_type(schema: T.StructType, prefix: str = "") -> list[tuple[st
 
 
 def infer_json_schema(df: DataFrame, column: str) -> T.StructType:
-    """The union schema of all JSON object documents in ``column`` (schema-sized result)."""
-    fields = [(r["field"], r["type"]) for r in infer_field_types(df.select(column), column, []).collect()]
-    return to_struct_type(fields)
+    """The union schema of all JSON objects in ``column``, at any depth. Other documents take no part.
+
+    Integers give bigint, fractions or a mix of both double; always-null fields and other mixes give string.
+    """
+    spark = df.sparkSession
+    texts = df.select(F.col(column).cast("string")).where(is_json_object(F.col(column)))
+    documents = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    schema = T.StructType.fromJson(json.loads(spark._jsparkSession.read().json(documents).schema().json()))
+    return T.StructType([f for f in schema.fields if f.name != "_corrupt_record"])
 
 
 def read_json_records(df: DataFrame, column: str) -> DataFrame:

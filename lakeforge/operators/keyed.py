@@ -32,6 +32,13 @@ def _segment(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width))
 
 
+def _join_summary(df: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join in which null keys are equal, as they are in windows and groupings."""
+    renamed = summary.withColumnsRenamed({k: f"__of_{k}" for k in keys})
+    same = [df[k].eqNullSafe(renamed[f"__of_{k}"]) for k in keys]
+    return df.join(renamed, same, "left").drop(*[f"__of_{k}" for k in keys])
+
+
 def previous_in_key(df: DataFrame, keys: Sequence[str], order_col: str, columns: Sequence[str],
                     segment_width: int = 1 << 16, prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c``: the value of ``c`` on the previous row of the same key in ``order_col`` order.
@@ -51,7 +58,7 @@ def previous_in_key(df: DataFrame, keys: Sequence[str], order_col: str, columns:
     # Previous non-empty segment of the same key: a window over the summary (one row per segment).
     ws = Window.partitionBy(*keys).orderBy(seg)
     carry = last.select(*keys, F.col(seg), *[F.lag(c).over(ws).alias(f"__carry_{c}") for c in columns])
-    d = d.join(carry, keys + [seg], "left") if keys else d.join(carry, [seg], "left")
+    d = _join_summary(d, carry, keys + [seg])
     for c in columns:
         d = d.withColumn(prefix + c, F.when(F.col("__first"), F.col(f"__carry_{c}")).otherwise(F.col(prefix + c)))
     return d.drop(seg, "__first", *[f"__carry_{c}" for c in columns])
@@ -72,7 +79,7 @@ def running_max_in_key(df: DataFrame, keys: Sequence[str], order_col: str, colum
     summary = d.groupBy(*keys, seg).agg(F.max(column).alias("__seg_max"))
     ws = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, seg, F.max("__seg_max").over(ws).alias("__before"))
-    d = d.join(summary, keys + [seg], "left")
+    d = _join_summary(d, summary, keys + [seg])
     return d.withColumn(out, F.greatest(F.col("__in_seg"), F.col("__before"))).drop(seg, "__in_seg", "__before")
 
 
@@ -88,7 +95,7 @@ def running_count_in_key(df: DataFrame, keys: Sequence[str], order_col: str, out
     summary = d.groupBy(*keys, seg).agg(F.count(F.lit(1)).alias("__n"))
     ws = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, seg, F.coalesce(F.sum("__n").over(ws), F.lit(0)).alias("__before"))
-    d = d.join(summary, keys + [seg], "left")
+    d = _join_summary(d, summary, keys + [seg])
     return d.withColumn(out, (F.col("__pos") + F.col("__before")).cast("int")).drop(seg, "__pos", "__before")
 
 

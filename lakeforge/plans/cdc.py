@@ -20,7 +20,7 @@ from lakeforge.functions.cdc import (BASE_COLUMNS, after_data_ref, after_data_re
                                      after_image, message_id, with_envelope)
 from lakeforge.functions.columns import EPOCH_MILLIS_TEXT, shift_from_utc, ts_lit
 from lakeforge.operators.filters import drop_null_values
-from lakeforge.operators.json_schema import flatten_struct_type, infer_field_types, to_struct_type
+from lakeforge.operators.json_schema import flatten_struct_type, infer_json_schema
 from lakeforge.operators.keyed import (latest_per_key, previous_in_key, running_count_in_key, running_max_in_key,
                                        top_k_per_group)
 from lakeforge.sources.lake import Lake, LakeTable
@@ -140,7 +140,7 @@ def cdc_change_lag_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
                     F.col("q")[2].alias("p99_ms")))
 
 
-def cdc_distinct_keys_daily_approx(spark: SparkSession, folder: str, rsd: float = 0.02,
+def cdc_distinct_keys_daily_approx(spark: SparkSession, folder: str, rsd: float = 0.01,
                                    exact_below: int = 1000) -> DataFrame:
     """Per topic and broker day: messages with a key and an estimate of distinct keys.
 
@@ -369,8 +369,8 @@ def discover_schema(spark: SparkSession, topic: TopicSource, topics: list[str],
                     refresh: bool = False) -> DataFrame:
     """Each topic's JSON schema, inferred from its compacted contents and kept in ``store``.
 
-    A stored schema is reused unless it is missing or ``refresh`` is set. Inference runs for all topics
-    that need it in one Spark job; a topic's new schema document is committed only after the inference
+    A stored schema is reused unless it is missing or ``refresh`` is set. The topics are compacted once, and each
+    one that needs it is inferred in one pass; a topic's new schema document is committed only after the inference
     succeeded (a new numbered file per version, the newest one wins). Returns (topic, field, type) rows.
     """
     storage = Storage(spark, store)
@@ -381,18 +381,15 @@ def discover_schema(spark: SparkSession, topic: TopicSource, topics: list[str],
             stored[t] = T.StructType.fromJson(json.loads(storage.read_text(f"{store}/{t}/{max(versions)}")))
     pending = [t for t in topics if t not in stored]
     if pending:
-        docs = compact_latest(topic.read_batch(spark, pending)).select("topic", F.col("value").cast("string").alias("doc"))
-        inferred = infer_field_types(docs, "doc", ["topic"]).collect()
-        per_topic: dict[str, list[tuple[str, str]]] = {t: [] for t in pending}
-        for row in inferred:
-            per_topic[row["topic"]].append((row["field"], row["type"]))
+        docs = compact_latest(topic.read_batch(spark, pending)).select("topic", F.col("value").cast("string").alias("doc")).persist()
         for t in pending:
-            schema = to_struct_type(per_topic[t])
+            schema = infer_json_schema(docs.where(F.col("topic") == t), "doc")
             versions = [n for n in storage.list_names(f"{store}/{t}") if n.endswith(".json")]
             nxt = 0 if not versions else int(max(versions).split(".")[0]) + 1
             storage.mkdirs(f"{store}/{t}")
             storage.write_text(f"{store}/{t}/{nxt:020d}.json", schema.json())
             stored[t] = schema
+        docs.unpersist()
     rows = [(t, path, typ) for t in topics for path, typ in flatten_struct_type(stored[t])]
     return spark.createDataFrame(rows, "topic string, field string, type string")
 
