@@ -1,3 +1,5 @@
+import os
+
 import pandas as pd
 import pytest
 
@@ -12,12 +14,17 @@ from tests.support import assert_same, duck, norm_rows, spark_rows
     (CR.apply_change_requests, CR.APPLY_CHANGE_REQUESTS_SQL),
     (CR.generate_change_requests, CR.GENERATE_CHANGE_REQUESTS_SQL),
     (CR.generate_text_table, CR.GENERATE_TEXT_TABLE_SQL),
-    (CR.generate_wide_table, CR.GENERATE_WIDE_TABLE_SQL),
 ])
 def test_job_matches_sql(spark, sf, job, sql):
     assert_same(job(spark, sf), sf, sql)
 
 
+def test_wide_table_matches_sql(spark, data_dir):
+    """Each row holds 36,000 letters, so the smallest tables do."""
+    folder = os.path.join(data_dir, "sf0.001")
+    assert_same(CR.generate_wide_table(spark, folder), folder, CR.GENERATE_WIDE_TABLE_SQL)
+
+
 def _replay_hourly(source: pd.DataFrame, requests: pd.DataFrame) -> list[tuple]:
     """Apply requests hour by hour, row by row in plain pandas."""
     table = source.copy()
