@@ -4,7 +4,7 @@ An envelope holds ``before`` and ``after`` row images, a ``source`` block, ``op`
 c create, u update, d delete), ``ts_ms`` and ``transaction``. Decoding is ``from_json`` with a fixed schema
 in permissive mode: field names match case-sensitively, a value that is null, malformed or wrapped in
 another object decodes to nulls, and a field of the wrong JSON type (a quoted number where an integer is
-expected) decodes to null without affecting its neighbours.
+expected, a bare number as ``op`` or ``DATA_REF``) decodes to null without affecting its neighbours.
 """
 
 from __future__ import annotations
@@ -62,15 +62,43 @@ def envelope_schema(columns: Sequence[str] = WIDENED_COLUMNS, parts: Sequence[st
     return T.StructType([T.StructField(p, types[p]) for p in ENVELOPE_PARTS if p in parts])
 
 
+#: Fields that count only as JSON text, not as numbers or other values.
+TEXT_FIELDS = ("op", "DATA_REF")
 #: Single quotes and NaN are no JSON: a message with them is malformed.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _parsed_schema(schema: T.StructType) -> T.StructType:
+    """``schema`` with the fields that must be JSON text as variants, which remember the type they had."""
+    def parsed(field: T.StructField) -> T.StructField:
+        if isinstance(field.dataType, T.StructType):
+            return T.StructField(field.name, _parsed_schema(field.dataType))
+        return T.StructField(field.name, T.VariantType() if field.name in TEXT_FIELDS else field.dataType)
+
+    return T.StructType([parsed(field) for field in schema])
+
+
+def _checked(value: Column, schema: T.StructType) -> Column:
+    """The parsed struct in the types of ``schema``; a text field that held another type becomes null."""
+    def checked(field: T.StructField) -> Column:
+        got = value[field.name]
+        if isinstance(field.dataType, T.StructType) and any(name in TEXT_FIELDS for name in field.dataType.fieldNames()):
+            got = F.when(got.isNotNull(), _checked(got, field.dataType))
+        elif field.name in TEXT_FIELDS:
+            got = F.when(F.schema_of_variant(got) == "STRING", got.cast("string"))
+        return got.alias(field.name)
+
+    return F.struct(*[checked(field) for field in schema])
+
+
 def decode_envelope(value: Column | str = "value", columns: Sequence[str] = WIDENED_COLUMNS,
                     parts: Sequence[str] = ENVELOPE_PARTS) -> Column:
     """Message bytes to the typed envelope struct (null fields where the message does not decode)."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(decode_text(v), envelope_schema(columns, parts), STRICT_JSON)
+    schema = envelope_schema(columns, parts)
+    parsed = F.from_json(decode_text(v), _parsed_schema(schema), STRICT_JSON)
+    # A lambda over one element keeps the parse from being repeated for every field.
+    return F.get(F.transform(F.array(parsed), lambda message: _checked(message, schema)), F.lit(0))
 
 
 def with_envelope(df: DataFrame, columns: Sequence[str] = WIDENED_COLUMNS, name: str = "msg",

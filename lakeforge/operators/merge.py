@@ -8,12 +8,11 @@ Semantics, the same for every variant:
   * two source rows matching one target row make the merge ambiguous: it fails and nothing is written.
 Values are chosen by presence flags, never by coalescing, so a null in the source overwrites.
 
-Plan: when the source is small (a checked row count), it is broadcast. Target rows are then streamed once
-against it with no shuffle of the target, and the matched keys, a small set, decide which source rows are
-inserts. On a bucketed lake table only the buckets the source touches are read and rewritten, and a large
-source is merged bucket group by bucket group so every group's slice fits the broadcast bound; only a
-single bucket whose slice exceeds it falls back to shuffle joins (a left outer join of the target with the
-source, which adaptive execution splits when a key is skewed, and an anti-join for the inserts).
+Plan: the source is written first and read back, so it is computed once and Spark knows its true size. Spark
+then broadcasts a small source, and target rows meet it without a shuffle; a large one is joined by a shuffle (a
+left outer join of the target with the source, which adaptive execution splits when a key is skewed, and an
+anti-join for the inserts). On a bucketed lake table only the buckets that the source touches are read and
+rewritten.
 """
 
 from __future__ import annotations
@@ -25,11 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeforge.sources.files import saved
 from lakeforge.sources.lake import LakeTable, bucket_of
 
-# Largest source, in rows, that merges broadcast; beyond it the merge shuffles both sides.
-BROADCAST_SOURCE_ROWS = 2_000_000
-
 _T, _S = "__in_target", "__in_source"
 
 
@@ -61,8 +58,7 @@ def _result_columns(target: DataFrame, source: DataFrame, evolve: bool) -> list[
 
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update_cols: Sequence[str] | None = None,
-               insert_cols: Sequence[str] | None = None, evolve: bool = False,
-               broadcast_rows: int = BROADCAST_SOURCE_ROWS, source_rows: int | None = None) -> DataFrame:
+               insert_cols: Sequence[str] | None = None, evolve: bool = False) -> DataFrame:
     """All rows of ``target`` after merging ``source`` into it by ``keys``.
 
     ``update_cols`` (default: every source column) are set on matched rows, other columns keep their
@@ -93,21 +89,13 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update
         on_insert = sv if c in insert_cols else F.lit(None)
         return F.when(matched, on_match).when(inserted, on_insert).otherwise(tv).cast(f.dataType).alias(c)
 
-    if source_rows is None:
-        source_rows = source.count()
-    small = source_rows <= broadcast_rows
-
-    def side(df):
-        return F.broadcast(df) if small else df
-
-    # Target side: each target row meets at most one source row (ambiguity is checked before). Without a
-    # broadcast this is a left outer join, which adaptive execution can split when a key is skewed.
-    joined = t.join(side(s), cond_all, "left")
+    # Target side: each target row meets at most one source row (ambiguity is checked before).
+    joined = t.join(s, cond_all, "left")
     matched = F.col(_S).isNotNull()
     updated = joined.select(*[pick(f, matched, F.lit(False)) for f in fields])
-    hit_keys = (t.join(side(s.select(*[f"s_{k}" for k in keys])), cond_all, "left_semi")
+    hit_keys = (t.join(s.select(*[f"s_{k}" for k in keys]), cond_all, "left_semi")
                 .select(*[F.col(f"t_{k}").alias(f"s_{k}") for k in keys]).distinct())
-    inserts = s.join(side(hit_keys), [f"s_{k}" for k in keys], "left_anti")
+    inserts = s.join(hit_keys, [f"s_{k}" for k in keys], "left_anti")
     inserted = inserts.select(*[pick(f, F.lit(False), F.lit(True), False) for f in fields])
     return updated.unionByName(inserted)
 
@@ -121,64 +109,30 @@ def source_stats(source: DataFrame, key: str, buckets: int) -> tuple[dict[int, i
     return {r["__b"]: int(r["rows"]) for r in rows}, any(r["keyed"] != r["distinct"] for r in rows)
 
 
-def bucket_groups(rows_per_bucket: dict[int, int], limit: int) -> list[list[int]]:
-    """Pack buckets into groups whose source rows stay within ``limit``; a bucket over it is a group alone."""
-    groups, current, size = [], [], 0
-    for b in sorted(rows_per_bucket):
-        n = rows_per_bucket[b]
-        if current and size + n > limit:
-            groups.append(current)
-            current, size = [], 0
-        current.append(b)
-        size += n
-    if current:
-        groups.append(current)
-    return groups
-
-
 def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] | None = None,
                insert_cols: Sequence[str] | None = None, evolve: bool = False,
-               committed_at: dt.datetime | None = None, transaction: tuple[str, int] | None = None,
-               broadcast_rows: int = BROADCAST_SOURCE_ROWS, metrics: dict | None = None) -> int:
+               committed_at: dt.datetime | None = None, metrics: dict | None = None) -> int:
     """Merge ``source`` into a bucketed lake table by its key, rewriting only the touched buckets.
 
-    One aggregation over the source yields its rows per touched bucket and whether any key repeats; only
-    then is the target consulted for an ambiguous match, which fails with :class:`AmbiguousMergeError`
-    before anything is written. Touched buckets are merged in groups whose source slice is within
-    ``broadcast_rows``: each group broadcasts its slice and streams its target buckets without a shuffle.
-    A bucket whose slice alone exceeds the bound is merged with shuffle joins. All groups commit as one
-    version. Returns the new version number.
+    One aggregation over the written source yields its rows per touched bucket and whether any key repeats; only
+    then is the target consulted for an ambiguous match, which fails with :class:`AmbiguousMergeError` before
+    anything is written. If another writer commits to the table meanwhile, the merge fails rather than undo
+    that commit. Returns the new version number.
     """
     key = table.key
     if not key or not table.buckets:
         raise ValueError("merge_into needs a table bucketed by its key")
+    base = table.current()["version"]
+    source = saved(source)
     per_bucket, repeats = source_stats(source, key, table.buckets)
     touched = sorted(per_bucket)
-    rows = sum(per_bucket.values())
-    target = table.read(buckets=touched)
+    target = table.read(buckets=touched, version=base)
     if evolve:
         for f in source.schema.fields:
             if f.name in target.columns and target.schema[f.name].dataType != f.dataType:
                 raise TypeError(f"column {f.name} changes type from {target.schema[f.name].dataType} to {f.dataType}")
     if repeats:
         check_unambiguous(target, source, [key])
-    groups = bucket_groups(per_bucket, max(broadcast_rows, 1))
-    if len(groups) > 1:
-        source = source.persist()
-    try:
-        written: dict[str, str] = {}
-        schema = None
-        for group in groups:
-            part_target = target if len(groups) == 1 else table.read(buckets=group)
-            part_source = source if len(groups) == 1 else source.where(bucket_of(key, table.buckets).isin(group))
-            n = sum(per_bucket[b] for b in group)
-            result = merge_rows(part_target, part_source, [key], update_cols, insert_cols, evolve, broadcast_rows, n)
-            written.update(table.write_buckets(result, group))
-            schema = result.schema
-        if schema is None:
-            schema = merge_rows(target, source, [key], update_cols, insert_cols, evolve, broadcast_rows, 0).schema
-        return table.commit_buckets(written, touched, schema, committed_at,
-                                    {"source_rows": rows, "bucket_groups": len(groups), **(metrics or {})}, transaction)
-    finally:
-        if len(groups) > 1:
-            source.unpersist()
+    result = merge_rows(target, source, [key], update_cols, insert_cols, evolve)
+    return table.replace_buckets(result, touched, committed_at, {"source_rows": sum(per_bucket.values()), **(metrics or {})},
+                                 base=base)

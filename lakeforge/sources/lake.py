@@ -63,6 +63,10 @@ def _parse_iso(text: str | None) -> dt.datetime | None:
     return None if text is None else dt.datetime.fromisoformat(text)
 
 
+class ConflictError(RuntimeError):
+    """Another writer committed to the table since this one read it."""
+
+
 class LakeTable:
     """A versioned Parquet table at ``path``, optionally bucketed by ``key``."""
 
@@ -103,11 +107,6 @@ class LakeTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return T.StructType.fromJson(json.loads(head["schema"]))
 
-    def last_transaction(self, app_id: str) -> int | None:
-        """Highest micro-batch id an idempotent writer ``app_id`` has committed, if any."""
-        head = self.current()
-        return None if head is None else head.get("transactions", {}).get(app_id)
-
     def _abs(self, d: str) -> str:
         return d if _is_absolute(d) else f"{self.path}/{d}"
 
@@ -135,62 +134,31 @@ class LakeTable:
         """Create an empty table with ``schema``; an existing table is left alone. Returns True if created."""
         if self.exists():
             return False
-        self._commit({}, schema, committed_at, {"operation": "create"}, None)
+        self._commit({}, schema, committed_at, {"operation": "create"})
         return True
 
-    def overwrite(self, df: DataFrame, committed_at: dt.datetime | None = None, metrics: dict | None = None,
-                  transaction: tuple[str, int] | None = None) -> int:
+    def overwrite(self, df: DataFrame, committed_at: dt.datetime | None = None, metrics: dict | None = None) -> int:
         """Replace every row with ``df`` as a new version."""
         dirs = self._write(df)
-        return self._commit(dirs, df.schema, committed_at, {"operation": "overwrite", **(metrics or {})},
-                            transaction)
-
-    def append(self, df: DataFrame, committed_at: dt.datetime | None = None, metrics: dict | None = None,
-               transaction: tuple[str, int] | None = None) -> int:
-        """Add rows as a new version of an unbucketed table; earlier folders are kept."""
-        if self.buckets:
-            raise ValueError("append is for unbucketed tables; merge keyed tables instead")
-        head = self.current()
-        dirs = {} if head is None else {k: v for k, v in head["dirs"].items()}
-        new = self._write(df)
-        for _, d in new.items():
-            dirs[f"{len(dirs)}"] = d
-        return self._commit(dirs, df.schema, committed_at, {"operation": "append", **(metrics or {})},
-                            transaction)
+        return self._commit(dirs, df.schema, committed_at, {"operation": "overwrite", **(metrics or {})})
 
     def replace_buckets(self, df: DataFrame, touched: Iterable[int], committed_at: dt.datetime | None = None,
-                        metrics: dict | None = None, transaction: tuple[str, int] | None = None) -> int:
+                        metrics: dict | None = None, base: int | None = None) -> int:
         """New version in which the ``touched`` buckets hold exactly the rows of ``df``; other buckets are reused.
 
-        ``df`` must contain only rows whose key falls in a touched bucket.
+        ``df`` must contain only rows whose key falls in a touched bucket. With ``base``, the version that ``df``
+        was computed from, a newer version of another writer makes this fail with :class:`ConflictError`.
         """
-        touched = {str(b) for b in touched}
-        written = self.write_buckets(df, touched) if touched else {}
-        return self.commit_buckets(written, touched, df.schema, committed_at, metrics, transaction)
-
-    def write_buckets(self, df: DataFrame, touched: Iterable[int | str]) -> dict[str, str]:
-        """Write ``df`` (rows of the ``touched`` buckets only) as new bucket folders, not yet committed."""
-        if not self.buckets:
-            raise ValueError("bucket writes need a bucketed table")
-        touched = {str(b) for b in touched}
-        new = self._write(df)
-        unexpected = set(new) - touched
-        if unexpected:
-            raise ValueError(f"rows outside the touched buckets: {sorted(unexpected)[:5]}")
-        return new
-
-    def commit_buckets(self, written: dict[str, str], touched: Iterable[int | str], schema: T.StructType,
-                       committed_at: dt.datetime | None = None, metrics: dict | None = None,
-                       transaction: tuple[str, int] | None = None) -> int:
-        """Commit a version whose ``touched`` buckets are the ``written`` folders (a touched bucket that
-        received no rows becomes empty); untouched buckets keep their current folders."""
         head = self.current()
         if head is None or not self.buckets:
-            raise ValueError("committing buckets needs an existing bucketed table")
+            raise ValueError("replacing buckets needs an existing bucketed table")
         touched = {str(b) for b in touched}
+        written = self._write(df) if touched else {}
+        if unexpected := set(written) - touched:
+            raise ValueError(f"rows outside the touched buckets: {sorted(unexpected)[:5]}")
         dirs = {b: d for b, d in head["dirs"].items() if b not in touched}
-        dirs.update(written)
-        return self._commit(dirs, schema, committed_at, {"operation": "merge", **(metrics or {})}, transaction)
+        return self._commit({**dirs, **written}, df.schema, committed_at, {"operation": "merge", **(metrics or {})},
+                            head["version"] if base is None else base)
 
     def commit_folders(self, folders: list[str], schema: T.StructType, committed_at: dt.datetime | None = None,
                        metrics: dict | None = None) -> int:
@@ -201,7 +169,7 @@ class LakeTable:
         if self.buckets:
             raise ValueError("commit_folders is for unbucketed tables")
         dirs = {str(i): f for i, f in enumerate(folders)}
-        return self._commit(dirs, schema, committed_at, {"operation": "overwrite", **(metrics or {})}, None)
+        return self._commit(dirs, schema, committed_at, {"operation": "overwrite", **(metrics or {})})
 
     def _write(self, df: DataFrame, rebalance: bool = True) -> dict[str, str]:
         rel = f"data/{uuid.uuid4().hex}"
@@ -220,12 +188,12 @@ class LakeTable:
         df.write.parquet(target)
         return {_ALL: rel}
 
-    def _commit(self, dirs: dict[str, str], schema: T.StructType, committed_at, metrics, transaction) -> int:
+    def _commit(self, dirs: dict[str, str], schema: T.StructType, committed_at, metrics,
+                base: int | None = None) -> int:
         head = self.current()
         version = 0 if head is None else head["version"] + 1
-        transactions = {} if head is None else dict(head.get("transactions", {}))
-        if transaction is not None:
-            transactions[transaction[0]] = transaction[1]
+        if base is not None and version != base + 1:
+            raise ConflictError(f"{self.path} moved from version {base} to {version - 1} since it was read")
         manifest = {
             "version": version,
             "committed_at": _iso(committed_at),
@@ -234,7 +202,6 @@ class LakeTable:
             "buckets": self.buckets,
             "dirs": dirs,
             "metrics": metrics,
-            "transactions": transactions,
         }
         self.storage.mkdirs(self._log_dir())
         self.storage.write_text(f"{self._log_dir()}/{version:020d}.json", json.dumps(manifest, sort_keys=True))
@@ -267,7 +234,7 @@ class LakeTable:
         for d, last in last_ref.items():
             if d in live or _is_absolute(d):
                 continue
-            if commit_time[last + 1] < horizon:
+            if commit_time[last + 1] < horizon and self.storage.exists(f"{self.path}/{d}"):
                 expired.append(d)
                 removed_by_version[written_by[d]] = True
         if expired and not dry_run:

@@ -35,6 +35,10 @@ class Storage:
             out.append(status.getPath().getName())
         return sorted(out)
 
+    def matching(self, pattern: str) -> list[str]:
+        """Paths that match a glob pattern, sorted."""
+        return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
+
     def write_text(self, p: str, text: str, overwrite: bool = False) -> None:
         """Create a small file; without ``overwrite`` an existing file is an error (used as a commit point)."""
         stream = self._fs.create(self._path(p), overwrite)

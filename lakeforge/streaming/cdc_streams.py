@@ -4,19 +4,20 @@
   micro-batch time shifted to UTC-3. The file sink's commit log plus the query checkpoint give
   exactly-once output across stops and restarts. The log keeps a declared schema: added columns are
   accepted (older files read them as null), a type change of an existing column is rejected.
-* ``upsert_state``: topic -> current-state table keyed by id, upserting and deleting per micro-batch.
+* ``upsert_state``: topic -> current state keyed by id, upserting and deleting per micro-batch.
 * ``dedup_stream``: passes each message on once, dropping redelivered copies within a one-hour horizon.
-* ``windowed_op_counts``: ten-minute event-time windows per topic and operation, emitted when the
-  watermark (latest event time minus 30 minutes) closes them.
+* ``windowed_op_counts``: ten-minute event-time windows per topic and operation, emitted when the latest
+  event time is 30 minutes past their end and corrected when messages arrive later still.
 
-Stateful batch-level steps run in ``foreachBatch`` and commit each micro-batch to a lake table together
-with its batch id, so a micro-batch replayed after a failure is recognised and skipped.
+Stateful batch-level steps run in ``foreachBatch`` and write one folder per batch id
+(:class:`~lakeforge.sources.batches.BatchTable`), so a micro-batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,14 @@ from pyspark.sql import types as T
 from lakeforge.functions.cdc import BASE_COLUMNS, after_image, message_id, with_envelope
 from lakeforge.functions.columns import shift_from_utc
 from lakeforge.operators.keyed import latest_per_key, running_max_in_key
-from lakeforge.sources.lake import LakeTable, bucket_of
+from lakeforge.sources.batches import BatchTable
 from lakeforge.sources.storage import Storage
 from lakeforge.sources.topic import TopicSource
 
 LOG_ZONE = "UTC-3"
 STATE_OPS = ("r", "c", "u")
+#: Micro-batches after which the changes kept for a state table are folded into one row per id.
+FOLD_EVERY = 50
 
 
 # -- bronze log ------------------------------------------------------------------------------------------
@@ -42,11 +45,14 @@ def log_schema(columns=BASE_COLUMNS) -> T.StructType:
     return T.StructType(fields)
 
 
-def log_rows(records: DataFrame, columns=BASE_COLUMNS, zone: str = LOG_ZONE) -> DataFrame:
-    """One typed after-image per message; undecodable messages give all-null images. ``integrated_at`` is
-    the micro-batch time (the same for every row of a micro-batch) shifted to ``zone``."""
-    d = with_envelope(records, columns)
-    return d.select(*after_image("msg", columns), shift_from_utc(F.current_timestamp(), zone).alias("integrated_at"))
+def log_rows(records: DataFrame, columns=BASE_COLUMNS, zone: str = LOG_ZONE, drop_empty: bool = False) -> DataFrame:
+    """One typed after-image per message; deletes and undecodable messages give all-null images, which
+    ``drop_empty`` leaves out. ``integrated_at`` is the micro-batch time (the same for every row of a
+    micro-batch) shifted to ``zone``."""
+    images = with_envelope(records, columns).select(*after_image("msg", columns))
+    if drop_empty:
+        images = images.dropna("all")
+    return images.withColumn("integrated_at", shift_from_utc(F.current_timestamp(), zone))
 
 
 def declared_schema(spark: SparkSession, path: str) -> T.StructType | None:
@@ -105,14 +111,15 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool
 
 
 def ingest_cdc(spark: SparkSession, topic: TopicSource, topic_name: str, log_path: str, checkpoint: str,
-               columns=BASE_COLUMNS, max_per_trigger: int | None = None) -> DataFrame:
+               columns=BASE_COLUMNS, max_per_trigger: int | None = None, drop_empty: bool = False) -> DataFrame:
     """Consume everything available on ``topic_name`` into the log at ``log_path`` and stop.
 
     Progress is kept in ``checkpoint``; calling again resumes where the last run stopped, adding no row
-    twice and losing none. Returns the whole log table.
+    twice and losing none. ``drop_empty`` keeps messages without an after-image out of the log. Returns the
+    whole log table.
     """
     declare_log_schema(spark, log_path, log_schema(columns))
-    stream = log_rows(topic.read_stream(spark, [topic_name], max_per_trigger=max_per_trigger), columns)
+    stream = log_rows(topic.read_stream(spark, [topic_name], max_per_trigger=max_per_trigger), columns, drop_empty=drop_empty)
     query = append_stream(stream, log_path, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
@@ -120,12 +127,29 @@ def ingest_cdc(spark: SparkSession, topic: TopicSource, topic_name: str, log_pat
     return read_log(spark, log_path)
 
 
+def fold_log(log: DataFrame) -> DataFrame:
+    """The newest row per id of a bronze log: greatest ``data_ref``, then ``integrated_at``, then the values in
+    column order. Rows without an id are left out. Folding the result again changes nothing."""
+    values = [c for c in log.columns if c not in ("id", "data_ref", "integrated_at")]
+    return latest_per_key(log.where("id is not null"), ["id"], ["data_ref", "integrated_at", *values]).select(*log.columns)
+
+
+# -- micro-batches ---------------------------------------------------------------------------------------
+
+def run_batches(stream: DataFrame, checkpoint: str, each: Callable[[DataFrame, int], None]) -> None:
+    """Hand everything available to ``each`` in micro-batches, remember the progress in ``checkpoint`` and stop."""
+    query = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 # -- current state ---------------------------------------------------------------------------------------
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("col1", T.StringType()), T.StructField("col2", T.StringType()),
-    T.StructField("data_ref", T.TimestampType()), T.StructField("last_offset", T.LongType()),
-    T.StructField("integrated_at", T.TimestampType()),
+CHANGE_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("offset", T.LongType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("op", T.StringType()), T.StructField("col1", T.StringType()), T.StructField("col2", T.StringType()),
+    T.StructField("data_ref", T.TimestampType()), T.StructField("integrated_at", T.TimestampType()),
 ])
 
 
@@ -140,39 +164,29 @@ def latest_changes(records: DataFrame) -> DataFrame:
     return latest_per_key(changes, ["id"], ["offset", "partition"], ["op", "col1", "col2", "data_ref"])
 
 
-def apply_state_batch(table: LakeTable, records: DataFrame, batch_id: int, app_id: str) -> None:
-    """Upsert and delete one micro-batch of messages into the state table (skipped if already applied)."""
-    last = table.last_transaction(app_id)
-    if last is not None and batch_id <= last:
-        return
-    latest = latest_changes(records).withColumn("integrated_at", F.current_timestamp()).persist()
-    try:
-        touched = sorted(r[0] for r in latest.select(bucket_of("id", table.buckets).alias("b")).distinct().collect())
-        current = table.read(buckets=touched)
-        # A change applies only when it is newer than the row it replaces: an older change replayed or
-        # delivered late never overwrites a newer row (a deleted row keeps no offset to compare with).
-        newer = (latest.join(current.select("id", F.col("last_offset").alias("__current")), "id", "left")
-                 .where(F.col("__current").isNull() | (F.col("offset") > F.col("__current"))).drop("__current"))
-        upserts = newer.where(F.col("op") != "d").select("id", "col1", "col2", "data_ref",
-                                                         F.col("offset").alias("last_offset"), "integrated_at")
-        kept = current.join(newer.select("id"), "id", "left_anti")
-        table.replace_buckets(kept.unionByName(upserts), touched, transaction=(app_id, batch_id))
-    finally:
-        latest.unpersist()
-
-
-def upsert_state(spark: SparkSession, topic: TopicSource, topic_name: str, table: LakeTable, checkpoint: str,
-                 app_id: str = "cdc_state", max_per_trigger: int | None = None) -> DataFrame:
-    """Keep ``table`` equal to the current contents of the source table behind ``topic_name``."""
-    table.create_if_absent(STATE_SCHEMA)
-    stream = topic.read_stream(spark, [topic_name], max_per_trigger=max_per_trigger)
-    query = (stream.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda df, batch_id: apply_state_batch(table, df, batch_id, app_id))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return table.read()
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """Per id the change with the highest offset, deletes included."""
+    return latest_per_key(changes, ["id"], ["offset", "partition"])
+
+
+def upsert_state(spark: SparkSession, topic: TopicSource, topic_name: str, path: str, checkpoint: str,
+                 max_per_trigger: int | None = None, fold_every: int = FOLD_EVERY) -> DataFrame:
+    """Current contents of the source table behind ``topic_name``, kept under ``path``.
+
+    A micro-batch writes its own latest change per id and no other row. Readers take the newest change of each
+    id, so a change delivered late never overwrites a newer one, not even a delete; every ``fold_every`` batches
+    the changes are folded to keep reads short.
+    """
+    changes = BatchTable(spark, path, CHANGE_SCHEMA)
+
+    def each(records: DataFrame, batch_id: int) -> None:
+        changes.append(latest_changes(records).withColumn("integrated_at", F.current_timestamp()), batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            changes.replace(newest_changes(changes.read(before=batch_id + 1)), batch_id)
+
+    run_batches(topic.read_stream(spark, [topic_name], max_per_trigger=max_per_trigger), checkpoint, each)
+    return newest_changes(changes.read()).where("op <> 'd'").select(
+        "id", "col1", "col2", "data_ref", F.col("offset").alias("last_offset"), "integrated_at")
 
 
 # -- deduplication ---------------------------------------------------------------------------------------
@@ -216,69 +230,61 @@ def dedup_batch(records: DataFrame, state: DataFrame, horizon: dt.timedelta) ->
     return passed, new_state
 
 
-def dedup_stream(spark: SparkSession, topic: TopicSource, output: LakeTable, state: LakeTable, checkpoint: str,
-                 horizon: dt.timedelta = dt.timedelta(hours=1), app_id: str = "dedup",
-                 max_per_trigger: int | None = None) -> DataFrame:
-    """Stream both topics and pass each message on once; the dedup state lives in ``state``."""
-    output.create_if_absent(PASSED_SCHEMA)
-    state.create_if_absent(DEDUP_STATE_SCHEMA)
+def dedup_stream(spark: SparkSession, topic: TopicSource, output: str, state: str, checkpoint: str,
+                 horizon: dt.timedelta = dt.timedelta(hours=1), max_per_trigger: int | None = None) -> DataFrame:
+    """Stream both topics and pass each message on once, to folder ``output``; folder ``state`` holds what was
+    seen within the horizon."""
+    passed_on, seen = BatchTable(spark, output, PASSED_SCHEMA), BatchTable(spark, state, DEDUP_STATE_SCHEMA)
 
-    def each(df: DataFrame, batch_id: int) -> None:
-        done_out = output.last_transaction(app_id)
-        done_state = state.last_transaction(app_id)
-        if done_out is not None and batch_id <= done_out and done_state is not None and batch_id <= done_state:
-            return
-        batch = df.persist()
+    def each(records: DataFrame, batch_id: int) -> None:
+        batch = records.persist()
         try:
-            passed, new_state = dedup_batch(batch, state.read(), horizon)
-            if done_out is None or batch_id > done_out:
-                output.append(passed, transaction=(app_id, batch_id))
-            if done_state is None or batch_id > done_state:
-                state.overwrite(new_state, transaction=(app_id, batch_id))
+            passed, new_state = dedup_batch(batch, seen.read(before=batch_id), horizon)
+            passed_on.append(passed, batch_id)
+            seen.replace(new_state, batch_id)
         finally:
             batch.unpersist()
 
-    stream = topic.read_stream(spark, max_per_trigger=max_per_trigger)
-    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return output.read()
+    run_batches(topic.read_stream(spark, max_per_trigger=max_per_trigger), checkpoint, each)
+    return passed_on.read()
 
 
 # -- windowed counts -------------------------------------------------------------------------------------
 
-def stateful_session(spark: SparkSession, partitions: int | None) -> SparkSession:
-    """A session sharing ``spark``'s context with its own SQL settings: the caller's time zone and
-    ``partitions`` state partitions (default: the cluster's default parallelism). A stateful query fixes
-    its state partition count in the checkpoint on its first start, so it is set here rather than taken
-    from whatever shuffle setting the caller uses."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
-    session.conf.set("spark.sql.shuffle.partitions", str(partitions or spark.sparkContext.defaultParallelism))
-    return session
-
-
-def windowed_op_counts(spark: SparkSession, topic: TopicSource, out_path: str, checkpoint: str,
-                       window: str = "10 minutes", watermark: str = "30 minutes",
-                       max_per_trigger: int | None = None, state_partitions: int | None = None) -> DataFrame:
-    """Messages per topic, operation and tumbling event-time window, each window emitted once when the
-    watermark passes its end. Returns the windows emitted so far."""
-    stream_spark = stateful_session(spark, state_partitions)
-    d = with_envelope(topic.read_stream(stream_spark, max_per_trigger=max_per_trigger), (), parts=("op",))
-    counts = (d.select("topic", "timestamp", F.col("msg.op").alias("op"))
-              .withWatermark("timestamp", watermark)
-              .groupBy("topic", F.window("timestamp", window).alias("w"), "op")
-              .agg(F.count(F.lit(1)).alias("messages"))
-              .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op",
-                      "messages"))
-    query = (counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(out_path))
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    schema = "topic string, window_start timestamp, window_end timestamp, op string, messages bigint"
-    if not Storage(spark, out_path).exists(f"{out_path}/_spark_metadata"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(out_path)
+WINDOW_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()), T.StructField("op", T.StringType()),
+    T.StructField("messages", T.LongType()), T.StructField("latest", T.TimestampType()),
+])
+
+
+def windowed_op_counts(spark: SparkSession, topic: TopicSource, emitted: str, pending: str, checkpoint: str,
+                       window: str = "10 minutes", delay: dt.timedelta = dt.timedelta(minutes=30),
+                       max_per_trigger: int | None = None) -> DataFrame:
+    """Messages per topic, operation and tumbling event-time window.
+
+    A window's counts go to folder ``emitted`` once the latest event time is ``delay`` past its end; until then
+    folder ``pending`` keeps them. Messages for a window emitted before add a further row there, which corrects
+    its count. Returns the sums of both folders, so every message counts once however the topic is cut into
+    batches, and windows still open when the topic ends are included.
+    """
+    closed, still_open = BatchTable(spark, emitted, WINDOW_SCHEMA), BatchTable(spark, pending, WINDOW_SCHEMA)
+    keys = ["topic", "window_start", "window_end", "op"]
+
+    def each(records: DataFrame, batch_id: int) -> None:
+        new = (with_envelope(records, (), parts=("op",)).groupBy("topic", F.window("timestamp", window).alias("w"), "msg.op")
+               .agg(F.count("*").alias("messages"), F.max("timestamp").alias("latest"))
+               .select("topic", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op",
+                       "messages", "latest"))
+        counts = (still_open.read(before=batch_id).unionByName(new).groupBy(*keys)
+                  .agg(F.sum("messages").alias("messages"), F.max("latest").alias("latest")).persist())
+        try:
+            newest = counts.agg(F.max(F.unix_micros("latest"))).first()[0] or 0
+            due = F.unix_micros("window_end") <= newest - delay // dt.timedelta(microseconds=1)
+            closed.append(counts.where(due), batch_id)
+            still_open.replace(counts.where(~due), batch_id)
+        finally:
+            counts.unpersist()
+
+    run_batches(topic.read_stream(spark, max_per_trigger=max_per_trigger), checkpoint, each)
+    return closed.read().unionByName(still_open.read()).groupBy(*keys).agg(F.sum("messages").alias("messages"))

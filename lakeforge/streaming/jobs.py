@@ -12,9 +12,7 @@ from lakeforge.functions.cdc import BASE_COLUMNS, WIDENED_COLUMNS
 from lakeforge.operators.filters import month_predicate
 from lakeforge.plans.cdc import _DECODED, AS_OF, STREAM_TOPIC, WIDENED_TOPIC, log_rows_from_batch, topic_of
 from lakeforge.sources.lake import Lake
-from lakeforge.streaming.cdc_streams import dedup_stream, ingest_cdc, upsert_state, windowed_op_counts
-
-STATE_BUCKETS = 8
+from lakeforge.streaming.cdc_streams import dedup_stream, fold_log, ingest_cdc, upsert_state, windowed_op_counts
 
 
 def _ingest_twice(spark: SparkSession, folder: str, lake: Lake, topic_name: str, columns, table: str) -> DataFrame:
@@ -44,28 +42,41 @@ def cdc_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain STREAMTABLE's current-state table from its topic, upserting and deleting per micro-batch."""
     session.prepare(spark)
     lake = Lake.for_run(spark, "cdc_stream_upsert")
-    table = lake.table("state/STREAMTABLE", key="id", buckets=STATE_BUCKETS)
-    checkpoint = lake.path("_checkpoints/STREAMTABLE_STATE")
-    upsert_state(spark, topic_of(folder), STREAM_TOPIC, table, checkpoint)
-    return upsert_state(spark, topic_of(folder), STREAM_TOPIC, table, checkpoint)
+    state, checkpoint = lake.path("state/STREAMTABLE"), lake.path("_checkpoints/STREAMTABLE_STATE")
+    upsert_state(spark, topic_of(folder), STREAM_TOPIC, state, checkpoint)
+    return upsert_state(spark, topic_of(folder), STREAM_TOPIC, state, checkpoint)
+
+
+def bronze_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold STREAMTABLE's bronze log into its newest row per id, for readers that need state and not history.
+
+    The row with the greatest change time stays, then load time, then values; null is lowest. The log has no ids
+    of deleted rows, so a deleted id keeps its last image.
+    """
+    session.prepare(spark)
+    lake = Lake.for_run(spark, "bronze_log_compaction")
+    log = _ingest_twice(spark, folder, lake, STREAM_TOPIC, BASE_COLUMNS, "STREAMTABLE")
+    table = lake.table("state/STREAMTABLE")
+    table.overwrite(fold_log(log))
+    return table.read()
 
 
 def stream_dedup_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Both topics streamed with redelivered copies dropped within a one-hour horizon."""
     session.prepare(spark)
     lake = Lake.for_run(spark, "stream_dedup_messages")
-    out, state = lake.table("topics/deduplicated"), lake.table("_state/dedup")
+    out, state = lake.path("topics/deduplicated"), lake.path("_state/dedup")
     checkpoint = lake.path("_checkpoints/dedup")
     dedup_stream(spark, topic_of(folder), out, state, checkpoint)
     return dedup_stream(spark, topic_of(folder), out, state, checkpoint)
 
 
 def stream_op_counts_windowed(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages per topic and operation in ten-minute windows closed by a 30-minute watermark."""
+    """Messages per topic and operation in ten-minute windows, late ones included."""
     session.prepare(spark)
     lake = Lake.for_run(spark, "stream_op_counts_windowed")
     return windowed_op_counts(spark, topic_of(folder), lake.path("reports/op_counts_10m"),
-                              lake.path("_checkpoints/op_counts_10m"))
+                              lake.path("_state/op_counts_10m"), lake.path("_checkpoints/op_counts_10m"))
 
 
 def stream_batch_equivalence(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,16 +118,20 @@ UNION ALL
 SELECT topic, "partition", "offset", "timestamp" FROM m WHERE value IS NULL
 """
 
-# One micro-batch holds the whole archived topic, so the watermark ends at the newest broker time minus
-# 30 minutes and exactly the windows ending at or before it have been emitted.
 STREAM_OP_COUNTS_WINDOWED_SQL = _DECODED + """
 , w AS (SELECT topic, op, make_timestamp(epoch_us(ts) // 600000000 * 600000000) AT TIME ZONE 'UTC' AS window_start
         FROM ev)
 SELECT topic, window_start, window_start + INTERVAL 10 MINUTE AS window_end, op, count(*) AS messages FROM w
-WHERE window_start + INTERVAL 10 MINUTE <= (SELECT max("timestamp") FROM cdc_topic) - INTERVAL 30 MINUTE
 GROUP BY ALL
 """
 
+# Without integrated_at; the batches of one run share it, so it decides between no two rows.
+BRONZE_LOG_COMPACTION_SQL = _DECODED + """
+SELECT after_id AS id, col1, col2, data_ref FROM ev WHERE topic = 'cdc.core.STREAMTABLE' AND after_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY after_id ORDER BY data_ref DESC NULLS LAST, col1 DESC NULLS LAST,
+                           col2 DESC NULLS LAST) = 1
+"""
+
 STREAM_BATCH_EQUIVALENCE_SQL = _DECODED + """
 SELECT after_id AS id, col1, col2, data_ref, count(*) AS stream_rows, count(*) AS batch_rows
 FROM ev WHERE topic = 'cdc.core.STREAMTABLE' GROUP BY ALL

@@ -9,7 +9,7 @@ from lakeforge.functions.cdc import after_image, message_id, with_envelope
 from lakeforge.operators.keyed import (latest_per_key, previous_in_key, running_count_in_key, running_max_in_key,
                                        top_k_per_group)
 from lakeforge.operators.merge import AmbiguousMergeError, merge_into, merge_rows
-from lakeforge.sources.lake import Lake
+from lakeforge.sources.lake import ConflictError, Lake
 
 UTC = dt.timezone.utc
 
@@ -64,29 +64,38 @@ MERGE_CASES = [
 
 
 @pytest.mark.parametrize("target,source,expected", MERGE_CASES)
-@pytest.mark.parametrize("broadcast_rows", [0, 1, 1000])
-def test_merge_cases(spark, tmp_path, target, source, expected, broadcast_rows):
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_merge_cases(spark, tmp_path, target, source, expected, threshold):
     schema = "id bigint, col1 string"
     table = Lake(spark, str(tmp_path)).table("t", key="id", buckets=4)
     table.overwrite(spark.createDataFrame(target, schema))
-    merge_into(table, spark.createDataFrame(source, schema), broadcast_rows=broadcast_rows)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        merge_into(table, spark.createDataFrame(source, schema))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(table.read().collect(), key=repr) == sorted([tuple(r) for r in expected], key=repr)
 
 
-def test_grouped_merge_matches_single_pass(spark, tmp_path, sf):
-    from lakeforge.plans import bronze as B
-    from lakeforge.sources.files import read_input
+def test_overlapping_merges_lose_no_commit(spark, tmp_path):
+    schema = "id bigint, col1 string"
+    table = Lake(spark, str(tmp_path)).table("t", key="id", buckets=4)
+    table.overwrite(spark.createDataFrame([(1, "a")], schema))
+    late = merge_rows(table.read(), spark.createDataFrame([(2, "late")], schema), ["id"])
+    merge_into(table, spark.createDataFrame([(1, "first")], schema))
+    with pytest.raises(ConflictError):
+        table.replace_buckets(late, range(4), base=0)
+    assert [tuple(r) for r in table.read().collect()] == [(1, "first")]
+
 
-    source = B.source_window(read_input(spark, sf, "batch_source"), B.AS_OF, dt.timedelta(days=1))
-    results = []
-    for limit in (10, 1_000_000):
-        table = B.bronze_table(Lake(spark, str(tmp_path / f"l{limit}")))
-        table.overwrite(read_input(spark, sf, "bronze_batch").select(*B.BRONZE_COLUMNS))
-        merge_into(table, source, broadcast_rows=limit)
-        results.append(sorted((tuple(r) for r in table.read().collect()), key=repr))
-        groups = table.current()["metrics"]["bucket_groups"]
-        assert (groups > 1) == (limit == 10)
-    assert results[0] == results[1]
+def test_second_vacuum_reports_nothing(spark, tmp_path):
+    table = Lake(spark, str(tmp_path)).table("t")
+    for day in (1, 2):
+        table.overwrite(spark.range(day), committed_at=dt.datetime(2024, 1, day))
+    removed = lambda: [v["files_removed"] for v in table.vacuum(dt.datetime(2024, 2, 1))]
+    assert removed() == [True, False]
+    assert removed() == [False, False]
 
 
 def test_ambiguous_merge_fails_and_keeps_target(spark, tmp_path):
@@ -115,7 +124,8 @@ def test_merge_rows_explicit_columns(spark):
 
 # Message values and the after-image (ID, COL1, DATA_REF) they decode to (made up for the test).
 DECODE_CASES = [
-    ('{"op":"c","after":{"ID":1,"COL1":"a","DATA_REF":1704164645678}}', (1, "a", dt.datetime(2024, 1, 2, 3, 4, 5))),
+    ('{"op":"c","after":{"ID":1,"COL1":"a","DATA_REF":"1704164645678"}}', (1, "a", dt.datetime(2024, 1, 2, 3, 4, 5))),
+    ('{"op":"c","after":{"ID":1,"COL1":"a","DATA_REF":1704164645678}}', (1, "a", None)),
     ('{"op":"u","after":{"ID":1,"COL1":"b","DATA_REF":"-1500","COL3":"n"}}', (1, "b", dt.datetime(1969, 12, 31, 23, 59, 59))),
     ('{"op":"c","after":{"ID":"2","COL1":"a","DATA_REF":"abc"}}', (None, "a", None)),
     ('{"op":"c","after":{"id":2,"COL1":"a","DATA_REF":"1.7e12"}}', (None, "a", None)),

@@ -6,7 +6,7 @@ import pytest
 from lakeforge.operators.filters import filter_lookback, filter_month
 from lakeforge.plans import cdc as C
 from lakeforge.plans import replication
-from lakeforge.sources.files import read_input
+from lakeforge.sources.files import read_input, saved
 from lakeforge.sources.jdbc import JdbcConnection, read_jdbc_table, source_row_count, write_jdbc
 from lakeforge.sources.lake import Lake
 
@@ -74,13 +74,19 @@ def test_replicate_between_databases(spark):
     assert again.count() == len(rows)
 
 
-def test_merge_plan_broadcasts_and_never_full_outer(spark, sf):
+def test_merge_plan_follows_the_size_of_the_source(spark, sf):
     from lakeforge.operators.merge import merge_rows
     from lakeforge.plans import bronze as B
 
     target = read_input(spark, sf, "bronze_batch").select(*B.BRONZE_COLUMNS)
-    window = B.source_window(read_input(spark, sf, "batch_source"), B.AS_OF, dt.timedelta(hours=1))
-    small = _plan(merge_rows(target, window, ["id"], source_rows=10))
-    assert "BroadcastExchange" in small and "FullOuter" not in small
-    large = _plan(merge_rows(target, window, ["id"], broadcast_rows=0, source_rows=10))
-    assert "FullOuter" not in large
+    window = saved(B.source_window(read_input(spark, sf, "batch_source"), B.AS_OF, dt.timedelta(hours=1)))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    plans = {}
+    try:
+        for threshold in ("10MB", "1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            plans[threshold] = _plan(merge_rows(target, window, ["id"]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans["10MB"] and "BroadcastHashJoin" not in plans["1"]
+    assert not any("FullOuter" in plan for plan in plans.values())

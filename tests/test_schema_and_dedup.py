@@ -51,7 +51,7 @@ def test_dedup_across_micro_batches(spark, tmp_path):
     _topic(spark, str(tmp_path / "stage"), "p1", [("k", "v", 3, 30), ("k", "w", 4, 95), (None, "n", 5, 20),
                                                    ("k", None, 6, 40), ("k", None, 7, 41)])
     lake = Lake(spark, str(tmp_path / "lake"))
-    out, state, ckpt = lake.table("out"), lake.table("state"), lake.path("ckpt")
+    out, state, ckpt = lake.path("out"), lake.path("state"), lake.path("ckpt")
     source = TopicSource.files(folder, "*.parquet")
 
     def publish(part):

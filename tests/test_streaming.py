@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from lakeforge.plans import cdc as C
 from lakeforge.streaming import jobs as S
-from lakeforge.streaming.cdc_streams import declare_log_schema, ingest_cdc, log_schema
+from lakeforge.streaming.cdc_streams import declare_log_schema, fold_log, ingest_cdc, log_rows, log_schema, windowed_op_counts
+from lakeforge.sources.batches import BatchTable
 from lakeforge.sources.lake import Lake
+from lakeforge.sources.storage import Storage
 from lakeforge.sources.topic import TopicSource
 from tests.support import assert_same, duck_rows, spark_rows
 
@@ -116,12 +118,58 @@ def test_state_upsert_over_several_micro_batches(spark, sf):
                 os.link(os.path.join(parts[i], name), os.path.join(topic_dir, f"p{i}-{name}"))
 
     lake = Lake(spark, os.path.join(root, "lake"))
-    table = lake.table("state", key="id", buckets=4)
+    state = lake.path("state")
     source = TopicSource.files(topic_dir, "*.parquet")
     publish(0)
-    upsert_state(spark, source, C.STREAM_TOPIC, table, lake.path("ckpt"), max_per_trigger=1)
+    upsert_state(spark, source, C.STREAM_TOPIC, state, lake.path("ckpt"), max_per_trigger=1, fold_every=2)
     publish(1)
     publish(2)
-    got = upsert_state(spark, source, C.STREAM_TOPIC, table, lake.path("ckpt"), max_per_trigger=1)
-    assert len(table.versions()) >= 4  # create + one commit per micro-batch
+    got = upsert_state(spark, source, C.STREAM_TOPIC, state, lake.path("ckpt"), max_per_trigger=1, fold_every=2)
+    assert len(Storage(spark, state).matching(f"{state}/batch-*-rows-*")) == 3
     assert_same(got.drop("integrated_at"), sf, C.CDC_CURRENT_STATE_SQL)
+
+
+def test_window_counts_do_not_depend_on_the_batches(spark, sf):
+    root = tempfile.mkdtemp(prefix="topic-windows-")
+    os.makedirs(topic_dir := os.path.join(root, "topic"))
+    for i, part in enumerate(_write_topic_parts(spark, os.path.join(root, "staging"), sf, 3)):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(topic_dir, f"p{i}-{name}"))
+    source, lake = TopicSource.files(topic_dir, "*.parquet"), Lake(spark, os.path.join(root, "lake"))
+    got = windowed_op_counts(spark, source, lake.path("out"), lake.path("open"), lake.path("ckpt"), max_per_trigger=1)
+    assert_same(got, sf, S.STREAM_OP_COUNTS_WINDOWED_SQL)
+    assert len(Storage(spark, root).matching(lake.path("out/batch-*"))) == 3
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "t"), spark.range(0).schema)
+    rows = lambda: sorted(r.id for r in table.read().collect())
+    assert rows() == []
+    table.append(spark.range(2), 0)
+    table.append(spark.range(2, 4), 1)
+    table.append(spark.range(9), 1)
+    assert rows() == [0, 1, 2, 3]
+    table.replace(spark.range(5, 6), 1)
+    table.append(spark.range(7, 8), 2)
+    assert rows() == [5, 7]
+    assert sorted(r.id for r in table.read(before=1).collect()) == [0, 1]
+
+
+def test_log_compaction(spark, sf):
+    assert_same(S.bronze_log_compaction(spark, sf).drop("integrated_at"), sf, S.BRONZE_LOG_COMPACTION_SQL)
+    day = lambda n: dt.datetime(2024, 1, n)
+    rows = [(1, "a", None, None, day(9)), (1, "b", None, day(1), day(2)), (1, "c", None, day(1), day(1)), (None, "x", "x", day(3), day(3)),
+            (2, None, None, None, day(1)), (2, None, None, None, day(1))]
+    log = spark.createDataFrame(rows, log_schema())
+    folded = fold_log(log)
+    assert sorted(tuple(r) for r in folded.collect()) == [rows[1], rows[4]]
+    assert sorted(tuple(r) for r in fold_log(folded).collect()) == [rows[1], rows[4]]
+
+
+def test_empty_images_can_be_left_out(spark):
+    # Messages made up for the test.
+    texts = ['{"op":"c","after":{"ID":1}}', '{"op":"d","before":{"ID":1},"after":null}', None]
+    records = spark.createDataFrame([(t and t.encode(),) for t in texts], "value binary")
+    assert log_rows(records).count() == 3
+    assert [r.id for r in log_rows(records, drop_empty=True).collect()] == [1]

@@ -17,6 +17,12 @@ def test_times_out_of_range_and_loose_json_decode_to_null(spark):
     assert rows[1].id is None
 
 
+def test_only_text_counts_as_operation(spark):
+    texts = ['{"op":5,"after":{"ID":1}}', '{"op":"c","after":{"ID":1}}', '{"op":null}', '{"op":["c"]}', "[1]", None]
+    df = with_envelope(spark.createDataFrame([(t and t.encode(),) for t in texts], "value binary"))
+    assert [r.op for r in df.select("msg.op").collect()] == [None, "c", None, None, None, None]
+
+
 def test_schema_of_deep_documents(spark):
     deep = '{"a":' * 40 + '{"x":1.0}' + "}" * 40
     schema = infer_json_schema(spark.createDataFrame([(deep,), ('{"n":1}',), ("[1]",), ("no",), (None,)], "doc string"), "doc")
