@@ -16,7 +16,7 @@ from lakeforge.sources import read_input
 MIN_COSINE = 0.98
 #: Pivots over all labels together. Any set gives the same links; more make smaller cells.
 PIVOTS = 256
-#: Vectors of one cell whose links a task finds, each against the whole cell.
+#: Vectors of a cell that a task compares with as many others. Larger cells are split into blocks of about this size.
 CELL_ROWS = 20_000
 _SLACK = 1e-7
 
@@ -58,20 +58,27 @@ def cells_of(points: np.ndarray, pivots: np.ndarray, reach: float) -> tuple[np.n
     return home, beyond <= 2 * apart * reach + _SLACK
 
 
-def cell_links(points: np.ndarray, copies: np.ndarray, home: np.ndarray, cosine: float,
+def cell_links(own: np.ndarray, points: np.ndarray, copies: np.ndarray, same: np.ndarray, cosine: float,
                block: int = 512) -> tuple[np.ndarray, list[tuple[int, int]]]:
-    """For the points at ``home`` the number of linked vectors, and links that join what all links join."""
-    counts, edges, group = np.zeros(len(home), np.int64), [], np.arange(len(points))
-    for start in range(0, len(home), block):
-        near = points[home[start:start + block]] @ points.T >= cosine
-        near[np.arange(len(near)), home[start:start + block]] = True
-        counts[start:start + block] = near @ copies - 1
-        for row in np.flatnonzero(near.sum(axis=1) > 1):
+    """For the vectors ``own`` the number of linked ones among ``points``, and links that join what all links join.
+
+    ``copies`` says how many vectors each point stands for, ``same`` which point each own vector is (-1: none).
+    """
+    counts, edges, found = np.zeros(len(own), np.int64), [], same >= 0
+    nodes = np.where(found, same, len(points) + np.arange(len(own)))
+    group = np.arange(len(points) + len(own))
+    for start in range(0, len(own), block):
+        rows = slice(start, start + block)
+        near = own[rows] @ points.T >= cosine
+        near[found[rows].nonzero()[0], same[rows][found[rows]]] = True
+        counts[rows] = near @ copies - found[rows]
+        for row in np.flatnonzero(near.sum(axis=1) > found[rows]):
             others = np.flatnonzero(near[row])
             groups, first = np.unique(group[others], return_index=True)
-            if len(groups) > 1:
-                edges += [(int(home[start + row]), int(others[k])) for k in first if others[k] != home[start + row]]
-                group[np.isin(group, groups)] = groups[0]
+            joined = group[nodes[start + row]]
+            if (new := groups != joined).any():
+                edges += [(start + int(row), int(others[k])) for k in first[new]]
+                group[np.isin(group, groups)] = joined
     return counts, edges
 
 
@@ -86,7 +93,7 @@ def near_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, id_col: str = "
 
     Equal vectors are folded first. The others go to the cell of their nearest pivot, and as visitors to every cell
     in which a vector could be near enough; each cell then finds the links of its own vectors by itself. A cell
-    with too many of its own is shared by several tasks.
+    with too many vectors for one task is split into blocks, and every pair of blocks is a task.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).cast("string").alias("label"),
                           F.col(vector_col).alias("vector"))
@@ -120,39 +127,51 @@ def near_vectors(vectors: DataFrame, cosine: float = MIN_COSINE, id_col: str = "
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> pa.RecordBatch:
-            spaces, digests, ids, copies, blobs, own = zip(*held) if held else [[]] * 6
-            home = np.flatnonzero(np.array(own, bool))
-            counts, edges = cell_links(np.stack([np.frombuffer(b) for b in blobs]), np.array(copies), home,
-                                       cosine) if len(home) else ([], [])
+            own, others = ([row for row in held if row[-1] == mine] for mine in (True, False))
+            counts, edges = [], []
+            if own and others:
+                place = {row[1]: k for k, row in enumerate(others)}
+                counts, edges = cell_links(*(np.stack([np.frombuffer(row[4]) for row in side]) for side in (own, others)),
+                                           np.array([row[3] for row in others]),
+                                           np.array([place.get(row[1], -1) for row in own]), cosine)
+            else:
+                own = []
             pad = [None] * len(edges)
+            ends = ([own[e[0]][2] for e in edges], [others[e[1]][2] for e in edges])
             return pa.RecordBatch.from_arrays(
-                [pa.array([spaces[i] for i in home] + pad, pa.string()), pa.array([digests[i] for i in home] + pad, pa.binary()),
+                [pa.array([row[0] for row in own] + pad, pa.string()), pa.array([row[1] for row in own] + pad, pa.binary()),
                  pa.array([int(n) for n in counts] + pad, pa.int64()),
-                 *(pa.array([None] * len(home) + [ids[e[k]] for e in edges], pa.int64()) for k in (0, 1))],
+                 *(pa.array([None] * len(own) + end, pa.int64()) for end in ends)],
                 ["space", "digest", "n_links", "a", "b"])
 
         at, held = None, []
         for batch in batches:
-            names = ("space", "digest", "first_id", "copies", "vector", "mine", "cell", "share")
-            for *row, cell, share in zip(*(batch.column(n).to_pylist() for n in names)):
-                if (row[0], cell, share) != at:
+            names = ("space", "digest", "first_id", "copies", "vector", "mine", "cell", "left", "right")
+            for *row, cell, left, right in zip(*(batch.column(n).to_pylist() for n in names)):
+                if (row[0], cell, left, right) != at:
                     yield links()
-                    at, held = (row[0], cell, share), []
+                    at, held = (row[0], cell, left, right), []
                 held.append(row)
         yield links()
 
     cells = saved(points.mapInArrow(placed, "space string, digest binary, first_id long, copies long, vector binary, "
                                             "cell int, own boolean"))
-    shares = cells.where("own").groupBy("space", "cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("shares"))
-    keys = ["space", "cell", "share"]
-    dealt = cells.join(shares, ["space", "cell"]).withColumn("share", F.explode(F.expr("sequence(0, shares - 1)")))
-    dealt = dealt.withColumn("mine", F.col("own") & (F.pmod(F.xxhash64("digest"), F.col("shares")) == F.col("share")))
-    found = saved(dealt.drop("own", "shares").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+    blocks = cells.groupBy("space", "cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("blocks"))
+    keys = ["space", "cell", "left", "right"]
+    # Each vector is looked at by the own vectors of every block, and as an own one looks at every block.
+    tasks = F.expr("""explode(concat(
+        transform(sequence(0, blocks - 1), k -> struct(k AS left, block AS right, false AS mine)),
+        if(own, transform(sequence(0, blocks - 1), k -> struct(block AS left, k AS right, true AS mine)), array())))""")
+    dealt = (cells.join(blocks, ["space", "cell"]).withColumn("block", F.pmod(F.xxhash64("digest"), "blocks").cast("int"))
+             .select("space", "cell", "digest", "first_id", "copies", "vector", tasks.alias("task"))
+             .select("*", "task.*").drop("task"))
+    found = saved(dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
         linked, "space string, digest binary, n_links long, a long, b long"))
     groups = connected_components(found.where("n_links is null").select("a", "b"))
 
     counts = points.select("space", "digest", "first_id").join(
-        found.where("n_links is not null").select("space", "digest", "n_links"), ["space", "digest"])
+        found.where("n_links is not null").groupBy("space", "digest").agg(F.sum("n_links").alias("n_links")),
+        ["space", "digest"])
     counts = counts.join(groups, F.col("first_id") == F.col("node"), "left").select(
         "space", "digest", "n_links", F.coalesce("component", "first_id").alias("component"))
     return (prepared.select("vec_id", "space", "digest").join(counts, ["space", "digest"], "left")
