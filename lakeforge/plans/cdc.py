@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge import session
-from lakeforge.functions.cdc import (BASE_COLUMNS, after_data_ref, after_data_ref_millis,
+from lakeforge.functions.cdc import (BASE_COLUMNS, STRICT_JSON, WIDENED_COLUMNS, after_data_ref, after_data_ref_millis,
                                      after_image, message_id, with_envelope)
-from lakeforge.functions.columns import EPOCH_MILLIS_TEXT, shift_from_utc, ts_lit
+from lakeforge.functions.columns import EPOCH_MILLIS_TEXT, decode_text, shift_from_utc, ts_lit
 from lakeforge.operators.filters import drop_null_values
 from lakeforge.operators.json_schema import flatten_struct_type, infer_json_schema
 from lakeforge.operators.keyed import (latest_per_key, previous_in_key, running_count_in_key, running_max_in_key,
@@ -191,17 +191,28 @@ def cdc_redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
             .select("topic", "partition", "first_offset", "last_offset", "copies"))
 
 
-def cdc_changed_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """For each update with both row images: the sorted names of the columns whose values differ."""
-    session.prepare(spark)
-    d = with_envelope(topic_of(folder).read_batch(spark))
-    names = ["COL1", "COL2", "COL3", "COL4", "DATA_REF"]
-    diffs = F.array(*[F.when(~F.col(f"msg.before.{c}").eqNullSafe(F.col(f"msg.after.{c}")), F.lit(c)) for c in names])
-    return (d.where((F.col("msg.op") == "u") & F.col("msg.before").isNotNull() & F.col("msg.after").isNotNull())
+def changed_columns(records: DataFrame, columns=(*WIDENED_COLUMNS, "DATA_REF")) -> DataFrame:
+    """For each update with both row images: the sorted names of the ``columns`` whose JSON values differ.
+
+    The number 5 and the text "5" differ; null and absent are equal.
+    """
+    image = ", ".join(f"{c} variant" for c in columns)
+    parsed = F.from_json(decode_text(F.col("value")),
+                         f"before struct<{image}>, after struct<ID bigint, {image}>, op variant", STRICT_JSON)
+    d = records.select("topic", "partition", "offset", F.explode(F.array(parsed)).alias("msg"))
+    value = lambda side, c: F.nullif(F.to_json(f"msg.{side}.{c}"), F.lit("null"))
+    diffs = F.array(*[F.when(~value("before", c).eqNullSafe(value("after", c)), F.lit(c)) for c in columns])
+    return (d.where((F.to_json("msg.op") == '"u"') & F.col("msg.before").isNotNull() & F.col("msg.after").isNotNull())
             .select("topic", "partition", "offset", F.col("msg.after.ID").alias("id"),
                     F.array_sort(F.filter(diffs, lambda x: x.isNotNull())).alias("changed")))
 
 
+def cdc_changed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns each update message of both topics modified."""
+    session.prepare(spark)
+    return changed_columns(topic_of(folder).read_batch(spark))
+
+
 def topic_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and broker day: messages with an ``after`` object and the sorted field names they carry."""
     session.prepare(spark)
@@ -459,11 +470,11 @@ FROM cdc_topic WHERE value IS NOT NULL GROUP BY topic, "partition", key, value H
 CDC_CHANGED_COLUMNS_SQL = _DECODED + """
 SELECT topic, "partition", "offset", after_id AS id,
        list_sort(list_filter([
-         CASE WHEN (j->>'$.before.COL1') IS DISTINCT FROM (j->>'$.after.COL1') THEN 'COL1' END,
-         CASE WHEN (j->>'$.before.COL2') IS DISTINCT FROM (j->>'$.after.COL2') THEN 'COL2' END,
-         CASE WHEN (j->>'$.before.COL3') IS DISTINCT FROM (j->>'$.after.COL3') THEN 'COL3' END,
-         CASE WHEN (j->>'$.before.COL4') IS DISTINCT FROM (j->>'$.after.COL4') THEN 'COL4' END,
-         CASE WHEN (j->>'$.before.DATA_REF') IS DISTINCT FROM (j->>'$.after.DATA_REF') THEN 'DATA_REF' END],
+         CASE WHEN nullif(CAST(j->'$.before.COL1' AS VARCHAR), 'null') IS DISTINCT FROM nullif(CAST(j->'$.after.COL1' AS VARCHAR), 'null') THEN 'COL1' END,
+         CASE WHEN nullif(CAST(j->'$.before.COL2' AS VARCHAR), 'null') IS DISTINCT FROM nullif(CAST(j->'$.after.COL2' AS VARCHAR), 'null') THEN 'COL2' END,
+         CASE WHEN nullif(CAST(j->'$.before.COL3' AS VARCHAR), 'null') IS DISTINCT FROM nullif(CAST(j->'$.after.COL3' AS VARCHAR), 'null') THEN 'COL3' END,
+         CASE WHEN nullif(CAST(j->'$.before.COL4' AS VARCHAR), 'null') IS DISTINCT FROM nullif(CAST(j->'$.after.COL4' AS VARCHAR), 'null') THEN 'COL4' END,
+         CASE WHEN nullif(CAST(j->'$.before.DATA_REF' AS VARCHAR), 'null') IS DISTINCT FROM nullif(CAST(j->'$.after.DATA_REF' AS VARCHAR), 'null') THEN 'DATA_REF' END],
          lambda x: x IS NOT NULL)) AS changed
 FROM ev WHERE op = 'u' AND has_before AND has_after
 """

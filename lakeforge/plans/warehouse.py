@@ -79,6 +79,28 @@ def reconcile_users(source: DataFrame, target: DataFrame, columns=("name", "surn
             .where(F.col("status").isNotNull()))
 
 
+def user_versions(source: DataFrame, versions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Dated versions of every user after comparing the open ``versions`` with the users as they are now.
+
+    Each open version starts at its ``integrated_at``. It stays open while the source holds the same row (id and all
+    values, nulls equal), else it ends at ``as_of``. Source rows without an open version start one at ``as_of``.
+    A null id is compared like any other, so a second run changes nothing.
+    """
+    now = F.lit(as_of).cast("timestamp")
+
+    def with_match(rows: DataFrame, others: DataFrame) -> DataFrame:
+        known = others.select(*[F.col(c).alias(f"other_{c}") for c in USER_COLUMNS]).distinct().withColumn("known", F.lit(True))
+        same = [F.col(c).eqNullSafe(F.col(f"other_{c}")) for c in USER_COLUMNS]
+        return rows.join(known, same, "left").withColumn("known", F.coalesce("known", F.lit(False)))
+
+    held = with_match(versions, source).select(
+        *USER_COLUMNS, F.col("integrated_at").alias("valid_from"), F.when(~F.col("known"), now).alias("valid_to"),
+        F.col("known").alias("is_current"))
+    opened = with_match(source, versions).where(~F.col("known")).select(
+        *USER_COLUMNS, now.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
+    return held.unionByName(opened)
+
+
 def phone_reason(phone: Column) -> Column:
     """Why a phone is invalid: ``null``, ``formatting`` (its digits alone are valid) or ``length``; null
     for a valid phone."""
@@ -175,6 +197,15 @@ def users_target_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_users(read_input(spark, folder, "user_source"), read_input(spark, folder, "user_target"))
 
 
+def users_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History of the warehouse users as dated versions, which a merge would overwrite, written as a table."""
+    session.prepare(spark)
+    history = Lake.for_run(spark, "users_version_history").table("users/history")
+    history.overwrite(user_versions(read_input(spark, folder, "user_source"), read_input(spark, folder, "user_target"), AS_OF),
+                      committed_at=AS_OF)
+    return history.read()
+
+
 def phone_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose phone is not twelve digits with a leading zero, with the reason (quarantine table)."""
     session.prepare(spark)
@@ -238,6 +269,18 @@ WHERE s.id IS NULL OR t.id IS NULL OR s.name IS DISTINCT FROM t.name OR s.surnam
    OR s.phone IS DISTINCT FROM t.phone OR s.updated_at IS DISTINCT FROM t.updated_at
 """
 
+USERS_VERSION_HISTORY_SQL = """
+WITH s AS (SELECT id, name, surname, phone, updated_at FROM user_source),
+     t AS (SELECT id, name, surname, phone, updated_at FROM user_target),
+     closed AS (SELECT * FROM t EXCEPT SELECT * FROM s), opened AS (SELECT * FROM s EXCEPT SELECT * FROM t)
+SELECT u.id, u.name, u.surname, u.phone, u.updated_at, u.integrated_at AS valid_from,
+       CASE WHEN c.gone THEN TIMESTAMPTZ '2024-04-01 00:00:00+00' END AS valid_to, c.gone IS NULL AS is_current
+FROM user_target u LEFT JOIN (SELECT *, true AS gone FROM closed) c
+  ON (u.id, u.name, u.surname, u.phone, u.updated_at) IS NOT DISTINCT FROM (c.id, c.name, c.surname, c.phone, c.updated_at)
+UNION ALL
+SELECT *, TIMESTAMPTZ '2024-04-01 00:00:00+00', NULL, true FROM opened
+"""
+
 PHONE_VALIDATION_SQL = """
 SELECT id, phone,
        CASE WHEN phone IS NULL THEN 'null'

@@ -6,6 +6,7 @@ from lakeforge.functions.cdc import after_data_ref, with_envelope
 from lakeforge.operators.changes import dense_sequence
 from lakeforge.operators.json_schema import flatten_struct_type, infer_json_schema
 from lakeforge.operators.keyed import running_max_in_key
+from lakeforge.plans.cdc import changed_columns
 
 
 def test_times_out_of_range_and_loose_json_decode_to_null(spark):
@@ -38,3 +39,14 @@ def test_numbers_are_dense_over_partitions(spark):
 def test_null_keys_meet_across_segments(spark):
     df = spark.createDataFrame([(None, 65535, 1), (None, 65536, 2)], "k string, o long, v int")
     assert [r.m for r in running_max_in_key(df, ["k"], "o", "v", "m").orderBy("o").collect()] == [None, 1]
+
+
+def test_changes_compare_json_values(spark):
+    texts = ['{"op":"u","before":{"COL1":5,"COL2":null,"COL3":"a"},"after":{"ID":1,"COL1":"5","COL3":"a "}}',
+             '{"op":"u","before":{"COL1":"null"},"after":{"ID":"2","COL1":null}}',
+             '{"op":"u","before":{"COL1":{"a":1,"b":2}},"after":{"ID":3,"COL1":{"b":2,"a":1}}}',
+             '{"op":"u","before":null,"after":{"ID":4}}', '{"op":"c","before":{},"after":{"ID":5}}', "no", None]
+    df = spark.createDataFrame([("t", 0, i, t and t.encode()) for i, t in enumerate(texts)],
+                               "topic string, partition int, offset long, value binary")
+    assert [(r.offset, r.id, r.changed) for r in changed_columns(df).orderBy("offset").collect()] == [
+        (0, 1, ["COL1", "COL3"]), (1, None, ["COL1"]), (2, 3, [])]

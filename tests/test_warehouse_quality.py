@@ -11,6 +11,7 @@ from tests.support import assert_same
     (W.sync_users_warehouse, W.SYNC_USERS_WAREHOUSE_SQL),
     (W.merge_users_bronze_evolving, W.MERGE_USERS_BRONZE_EVOLVING_SQL),
     (W.users_target_reconcile, W.USERS_TARGET_RECONCILE_SQL),
+    (W.users_version_history, W.USERS_VERSION_HISTORY_SQL),
     (W.phone_validation, W.PHONE_VALIDATION_SQL),
     (W.contacts_dedup, W.CONTACTS_DEDUP_SQL),
     (W.land_contacts_raw, W.LAND_CONTACTS_RAW_SQL),
@@ -57,3 +58,16 @@ def test_missed_schedule_edges(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(ts)], "id bigint, data_ref timestamp")
     got = sorted(r["id"] for r in Q.missed_by_schedule(df, Q.AS_OF).collect())
     assert got == [1, 2]
+
+
+def test_second_history_run_changes_nothing(spark):
+    # Users made up for the test.
+    users = "id long, name string, surname string, phone string, updated_at timestamp"
+    source = spark.createDataFrame([(1, "a", None, "1", None), (2, "b ", "x", "2", None), (None, "n", "x", "3", None)], users)
+    target = spark.createDataFrame([(1, "a", None, "1", None), (2, "b", "x", "2", None), (4, "d", "x", "4", None)], users)
+    first = W.user_versions(source, target.withColumn("integrated_at", W.audit_timestamp(W.AS_OF)), W.AS_OF)
+    assert sorted((r.name, r.is_current) for r in first.collect()) == [
+        ("a", True), ("b", False), ("b ", True), ("d", False), ("n", True)]
+    current = first.where("is_current").withColumnRenamed("valid_from", "integrated_at")
+    assert all(r.is_current for r in W.user_versions(source, current, W.AS_OF).collect())
+    assert W.user_versions(source, current, W.AS_OF).count() == 3
