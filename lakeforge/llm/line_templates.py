@@ -19,7 +19,7 @@ LEADING_TOKENS = 3
 #: Positions at which longer lines are compared, and the share of them that may be variable.
 COMPARED, VARIABLE_SHARE = 16, 0.25
 #: Documents in which a template must recur.
-RECURRING = 3
+RECURRING = 2
 
 _DIGIT = re.compile(r"\d")
 _VARIABLE = re.compile(r"\S*\d\S*")
