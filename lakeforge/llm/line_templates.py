@@ -16,24 +16,27 @@ from lakeforge.sources import read_input
 
 #: Leading tokens on the way to a leaf of the tree, after the token count.
 LEADING_TOKENS = 3
-#: Positions at which longer lines are compared, and the share of them that may be variable.
+#: Positions at which longer lines are compared, and the share of them, and of a line's characters, that may be variable.
 COMPARED, VARIABLE_SHARE = 16, 0.25
 #: Documents in which a template must recur.
 RECURRING = 2
 
-_DIGIT = re.compile(r"\d")
-_VARIABLE = re.compile(r"\S*\d\S*")
+_NUMBER = re.compile(r"\d+")
 
 
 def parse_line(line: str) -> tuple[int, int, bytes] | None:
     """``(leaf, line, tokens)`` hashes of a line, None for a blank one.
 
-    Tokens with digits count as variable. The leaf is the token count with the leading tokens; ``tokens`` holds
-    four bytes for each compared position.
+    Numbers count as variable, the text around them does not. A line of which they make up more than
+    :data:`VARIABLE_SHARE` counts as one token, so only its exact copies match. The leaf is the token count with the
+    leading tokens; ``tokens`` holds four bytes for each compared position.
     """
-    words = (_VARIABLE.sub("*", line) if _DIGIT.search(line) else line).split()
+    words = line.split()
     if not words:
         return None
+    if numbers := _NUMBER.findall(line):
+        few = sum(map(len, numbers)) <= VARIABLE_SHARE * sum(map(len, words))
+        words = _NUMBER.sub("*", line).split() if few else [" ".join(words)]
     count = len(words)
     picked = words if count <= COMPARED else [words[k * (count - 1) // (COMPARED - 1)] for k in range(COMPARED)]
     leaf = xxhash.xxh3_64_intdigest(f"{count} {' '.join(words[:LEADING_TOKENS])}")
@@ -104,7 +107,8 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Drop lines whose template recurs in at least ``recurring`` documents, but for its first occurrence.
 
     A tree of fixed depth sorts the lines: by token count, then by the leading tokens, then into templates whose
-    lines differ in at most a quarter of the tokens. The first occurrence is that in the document with the
+    lines differ in at most a quarter of the tokens. Numbers may differ too where they are at most a quarter of the
+    line; rows of a table, say, match only exact copies. The first occurrence is that in the document with the
     smallest id (null last), so no passage is lost from the whole.
 
     Returns the input with ``text_col`` shortened and two more columns, which replace any of their names:
