@@ -26,7 +26,7 @@ CLASSES = ((re.compile(r"[0-9A-F]+"), 3.2), (re.compile(r"[A-Za-z0-9]+"), 3.9),
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: Strings that look random and are no secrets: UUIDs, digests named as such, single-case words, numbers, paths.
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(sha\d+|md5)[-_=].*|[A-Za-z]?[a-z_=-]+|[A-Z_=-]+"
-                     r"|[0-9_=-]+|(/?[A-Za-z]+[_-]?)+(/[A-Za-z0-9_-]*)*")
+                     r"|[0-9_=-]+|/?[A-Za-z]+([_-][A-Za-z]+)*[_-]?(/[A-Za-z0-9_-]*)*")
 _PART = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
