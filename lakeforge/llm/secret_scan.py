@@ -24,9 +24,12 @@ WINDOW = 20
 #: Character classes of candidate strings, and the bits per character from which a window of each is suspicious.
 CLASSES = ((re.compile(r"[0-9A-F]+"), 3.2), (re.compile(r"[A-Za-z0-9]+"), 3.9), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Strings that look random and are no secrets: UUIDs, digests named as such, single-case words, numbers, paths.
+#: Words of one case, capitalised or in camel case. No letters can be split in two ways, so the search stays linear.
+_WORDS = r"(?:[a-z]++|[A-Z][a-z]++|(?>[A-Z]{2,}(?![a-z]))|[A-Z](?![A-Za-z]))++"
+#: Strings that look random and are no secrets: UUIDs, digests named as such, single-case words, numbers, and names
+#: and paths of which each part is a short number or words with at most two digits.
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|(sha\d+|md5)[-_=].*|[A-Za-z]?[a-z_=-]+|[A-Z_=-]+"
-                     r"|[0-9_=-]+|/?[A-Za-z]+([_-][A-Za-z]+)*[_-]?(/[A-Za-z0-9_-]*)*")
+                     rf"|[0-9_=-]+|[/_-]*+(?:(?:{_WORDS}\d{{0,2}}+|\d{{1,8}}+)(?![A-Za-z0-9])[/_-]*+)++")
 _PART = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
 
