@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from lakeforge.sources import read_input
 
-SILENT = frozenset("head title script style noscript template svg math iframe object canvas select option datalist "
+SILENT = frozenset("title script style noscript noframes template svg math iframe object canvas select option datalist "
                    "button textarea input audio video".split())
+#: Elements that can stand in a head; any other ends it, as its end tag may be left out.
+IN_HEAD = frozenset("title script style noscript noframes template base basefont bgsound link meta".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BLOCKS = frozenset("html body address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure "
                    "footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th "
@@ -51,18 +53,25 @@ class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Node("html")]
+        self.head = False
         self.silent = ""
         self.depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.head and tag == "body":
+            self.silent = ""
         if self.silent:
             self.depth += tag == self.silent and tag not in VOID
             return
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
+            self.head = tag == "head" or self.head and tag == "html"
             return
+        self.head = self.head and tag in IN_HEAD
         if tag in SILENT and tag not in VOID:
             self.silent, self.depth = tag, 1
             return
+        if self.head:
+            return
         ended = _ENDED.get(tag, frozenset())
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in ended or self.open[at].tag == "p" and tag in BLOCKS:
@@ -79,8 +88,13 @@ class _Builder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
             self.depth -= tag == self.silent
-            if not self.depth or tag == "head" != self.silent:
-                self.silent = ""
+            if self.depth and tag != "head":
+                return
+            self.silent = ""
+            self.head = self.head and tag != "head"
+            return
+        if tag == "head":
+            self.head = False
             return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
@@ -90,7 +104,8 @@ class _Builder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        self.head = self.head and bool(self.silent or not data.strip())
+        if not self.silent and not self.head:
             self.open[-1].pieces.append(data)
 
 

@@ -35,6 +35,14 @@ def test_text_details(spark):
     assert rows[1].text == rows[2].text == "" and len(rows) == 4
 
 
+def test_head_without_end_tag(spark):
+    head = "<html><head><meta charset=utf-8><title>Name</title><noscript><img src=x></noscript><script>var x = '<p>';</script>\n"
+    article = "<article><h1>A</h1><p>One sentence, and another one.</p></article>"
+    pages = [head + "<body>" + article, head + article, head + "</head><body>" + article, head + "One sentence, and another one."]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame([(i, "u", p) for i, p in enumerate(pages)], PAGES)).collect()}
+    assert got == dict.fromkeys(range(3), "A\nOne sentence, and another one.") | {3: "One sentence, and another one."}
+
+
 def test_archives_round_trip(spark, tmp_path):
     big, other = "é" * 700, "x" * 1000
     pages = [(1, "http://a/ b", big), (5, None, big), (3, "u", big), (2, "u", "small"), (4, "u", "small"), (6, "u", None), (None, "u", other),
