@@ -32,15 +32,24 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies. Documents without an id stay."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return rows_without(docs, "doc_id", saved(copies))
+    """Keep one row of each group of near copies: that with the smallest id, null last.
+
+    Rows are numbered first, so that repeated and missing ids don't matter. The numbers are written, as a second
+    reading of ``docs`` could number its rows differently.
+    """
+    numbered = saved(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered, "row_number").select(F.col("doc_id").alias("row_number"), "component_id")
+    rows = saved(groups.join(numbered.select("row_number", "doc_id"), "row_number"))
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
+    copies = rows.join(first.select("first.row_number"), "row_number", "left_anti").select("row_number")
+    return rows_without(numbered, "row_number", saved(copies)).drop("row_number")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that repeat benchmark passages. Documents without an id stay."""
-    found = find_contamination(docs, read_input(spark, folder, "benchmark")).where("contaminated").select("doc_id")
-    return rows_without(docs, "doc_id", saved(found))
+    """Drop documents that repeat benchmark passages. The text alone decides, whatever the id."""
+    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    found = find_contamination(keyed, read_input(spark, folder, "benchmark"), "text_hash").where("contaminated")
+    return rows_without(keyed, "text_hash", saved(found.select(F.col("doc_id").alias("text_hash")).distinct())).drop("text_hash")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
