@@ -11,8 +11,8 @@ Values are chosen by presence flags, never by coalescing, so a null in the sourc
 Plan: the source is written first and read back, so it is computed once and Spark knows its true size. Spark
 then broadcasts a small source, and target rows meet it without a shuffle; a large one is joined by a shuffle (a
 left outer join of the target with the source, which adaptive execution splits when a key is skewed, and an
-anti-join for the inserts). On a bucketed lake table only the buckets that the source touches are read and
-rewritten.
+anti-join for the inserts). A merge into a lake table writes a whole new version; loads that come often and change
+little are cheaper as deltas (:mod:`lakeforge.plans.merge_on_read`).
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge.sources.files import saved
-from lakeforge.sources.lake import LakeTable, bucket_of
+from lakeforge.sources.lake import LakeTable
 
 _T, _S = "__in_target", "__in_source"
 
@@ -100,39 +100,23 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update
     return updated.unionByName(inserted)
 
 
-def source_stats(source: DataFrame, key: str, buckets: int) -> tuple[dict[int, int], bool]:
-    """One aggregation over the merge source: rows per touched bucket, and whether a non-null key repeats
-    (a key falls in one bucket, so per-bucket distinct counts add up)."""
-    b = bucket_of(key, buckets).alias("__b")
-    rows = (source.groupBy(b).agg(F.count(F.lit(1)).alias("rows"), F.count(key).alias("keyed"),
-                                  F.count_distinct(key).alias("distinct")).collect())
-    return {r["__b"]: int(r["rows"]) for r in rows}, any(r["keyed"] != r["distinct"] for r in rows)
-
-
 def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] | None = None,
                insert_cols: Sequence[str] | None = None, evolve: bool = False,
-               committed_at: dt.datetime | None = None, metrics: dict | None = None) -> int:
-    """Merge ``source`` into a bucketed lake table by its key, rewriting only the touched buckets.
+               committed_at: dt.datetime | None = None) -> int:
+    """Merge ``source`` into a lake table by its key, as a new version whose number is returned.
 
-    One aggregation over the written source yields its rows per touched bucket and whether any key repeats; only
-    then is the target consulted for an ambiguous match, which fails with :class:`AmbiguousMergeError` before
-    anything is written. If another writer commits to the table meanwhile, the merge fails rather than undo
-    that commit. Returns the new version number.
+    An ambiguous match fails with :class:`AmbiguousMergeError` before anything is written; the target is searched for
+    one only if a source key repeats. If another writer commits to the table meanwhile, the merge fails rather than
+    undo that commit.
     """
-    key = table.key
-    if not key or not table.buckets:
-        raise ValueError("merge_into needs a table bucketed by its key")
-    base = table.current()["version"]
-    source = saved(source)
-    per_bucket, repeats = source_stats(source, key, table.buckets)
-    touched = sorted(per_bucket)
-    target = table.read(buckets=touched, version=base)
+    if not table.key:
+        raise ValueError("merge_into needs a table with a key")
+    base = table.version()
+    source, target = saved(source), table.read(base)
     if evolve:
         for f in source.schema.fields:
             if f.name in target.columns and target.schema[f.name].dataType != f.dataType:
                 raise TypeError(f"column {f.name} changes type from {target.schema[f.name].dataType} to {f.dataType}")
-    if repeats:
-        check_unambiguous(target, source, [key])
-    result = merge_rows(target, source, [key], update_cols, insert_cols, evolve)
-    return table.replace_buckets(result, touched, committed_at, {"source_rows": sum(per_bucket.values()), **(metrics or {})},
-                                 base=base)
+    if not source.where(F.col(table.key).isNotNull()).groupBy(table.key).count().where("count > 1").isEmpty():
+        check_unambiguous(target, source, [table.key])
+    return table.overwrite(merge_rows(target, source, [table.key], update_cols, insert_cols, evolve), committed_at, base)

@@ -1,7 +1,7 @@
 """Bronze and silver batch jobs: full load, incremental merge, monthly snapshots, replays and vacuum.
 
 The bronze table holds the source rows plus ``integrated_at``, the load time of the run that wrote them.
-It is a lake table bucketed by ``id`` so an incremental merge rewrites only the buckets its window touches.
+It is a lake table merged by ``id``.
 Silver snapshots are one table per calendar month, ``<base>_<year>-<month>`` (month not zero-padded),
 without the audit column.
 """
@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge import session
-from lakeforge.functions.columns import ts_lit, utc
 from lakeforge.operators.filters import conform_rows, filter_lookback, filter_window, month_predicate
 from lakeforge.operators.merge import merge_into
 from lakeforge.sources.files import read_input
-from lakeforge.sources.lake import Lake, LakeTable, bucket_count_for
+from lakeforge.sources.lake import Lake, LakeTable
+from lakeforge.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -36,13 +39,11 @@ BRONZE_SCHEMA = T.StructType([
     T.StructField("integrated_at", T.TimestampType()),
 ])
 SILVER_SCHEMA = T.StructType(BRONZE_SCHEMA.fields[:4])
-# Hash buckets of a bronze table; size so one bucket stays within a few GB at the table's scale.
-BRONZE_BUCKETS = 16
 SILVER_BASE = "BATCHTABLE"
 
 
-def bronze_table(lake: Lake, name: str = "bronze/BATCHTABLE", buckets: int = BRONZE_BUCKETS) -> LakeTable:
-    return lake.table(name, key="id", buckets=buckets)
+def bronze_table(lake: Lake, name: str = "bronze/BATCHTABLE", sql_name: str | None = None) -> LakeTable:
+    return lake.table(name, key="id", sql_name=sql_name)
 
 
 def snapshot_name(base: str, year: int, month: int) -> str:
@@ -123,32 +124,35 @@ def refresh_medallion(source: DataFrame, bronze: LakeTable, lake: Lake, as_of: d
     return refresh_silver(merged, lake, as_of.year, as_of.month, base, committed_at=as_of)
 
 
-def silver_backfill(bronze: DataFrame, lake: Lake, base: str = SILVER_BASE,
-                    committed_at: dt.datetime | None = None) -> DataFrame:
-    """Write one snapshot per calendar month present in bronze with a single scan and a single write.
+def write_snapshots(bronze: DataFrame, lake: Lake, months: Sequence[tuple[int, int]] | None = None,
+                    base: str = SILVER_BASE, committed_at: dt.datetime | None = None) -> DataFrame:
+    """Replace the snapshots of ``months`` (default: every month that bronze has rows of) by one scan and one write.
 
-    Rows are written once, partitioned by year and month; each month's snapshot table then commits a
-    version that points at its partition folder. Returns all snapshots with ``year`` and ``month``.
+    Spark writes the rows partitioned by month; each partition folder then becomes the next version of its month's
+    table. A listed month without rows gets an empty snapshot. Returns all rows written, with ``year`` and ``month``.
     """
-    stage = lake.path(f"_backfill/{dt.datetime.now(UTC).strftime('%Y%m%dT%H%M%S%f')}")
-    rows = (bronze.where(F.col("data_ref").isNotNull()).select(*SOURCE_COLUMNS)
-            .withColumns({"year": F.year("data_ref"), "month": F.month("data_ref")}))
+    stage = lake.path(f"_snapshots/{uuid.uuid4().hex}")
+    wanted = F.col("data_ref").isNotNull()
+    if months is not None:
+        wanted = reduce(Column.__or__, [month_predicate("data_ref", *month) for month in months], F.lit(False))
+    dated = {"year": F.year("data_ref"), "month": F.month("data_ref")}
+    rows = bronze.where(wanted).select(*SOURCE_COLUMNS).withColumns(dated)
     rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(stage)
-    storage = lake.table("_backfill").storage
+    found = {}
+    for folder in Storage(bronze.sparkSession, stage).matching(f"{stage}/year=*/month=*"):
+        year, month = (int(part.split("=")[1]) for part in folder.rsplit("/", 2)[1:])
+        found[year, month] = folder
     folders = []
-    for ydir in storage.list_names(stage, dirs_only=True):
-        for mdir in storage.list_names(f"{stage}/{ydir}", dirs_only=True):
-            year, month = int(ydir.split("=")[1]), int(mdir.split("=")[1])
-            folder = f"{stage}/{ydir}/{mdir}"
-            table = lake.table(snapshot_name(base, year, month))
-            table.commit_folders([folder], SILVER_SCHEMA, committed_at)
-            folders.append(folder)
-    schema = T.StructType(SILVER_SCHEMA.fields + [T.StructField("year", T.IntegerType()),
-                                                  T.StructField("month", T.IntegerType())])
-    if not folders:
-        return bronze.sparkSession.createDataFrame([], schema).select("year", "month", *SOURCE_COLUMNS)
-    back = bronze.sparkSession.read.schema(schema).option("basePath", stage).parquet(*folders)
-    return back.select("year", "month", *SOURCE_COLUMNS)
+    for year, month in sorted(found) if months is None else months:
+        table = lake.table(snapshot_name(base, year, month))
+        if (year, month) in found:
+            version = table.publish(found[year, month], committed_at)
+        else:
+            version = table.overwrite(bronze.sparkSession.createDataFrame([], SILVER_SCHEMA), committed_at)
+        folders.append(table.folder(version))
+    spark = bronze.sparkSession
+    written = spark.read.schema(SILVER_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], SILVER_SCHEMA)
+    return written.withColumns(dated).select("year", "month", *SOURCE_COLUMNS)
 
 
 def replay_incremental_runs(source: DataFrame, bronze: LakeTable, runs: list[dt.datetime],
@@ -167,19 +171,13 @@ def replay_incremental_runs(source: DataFrame, bronze: LakeTable, runs: list[dt.
     return bronze.read()
 
 
-def vacuum(table: LakeTable, as_of: dt.datetime, retain_hours: float = 168, dry_run: bool = False) -> list[dict]:
-    """Delete the table's data files unreferenced for more than ``retain_hours`` at ``as_of``."""
-    return table.vacuum(utc(as_of).replace(tzinfo=None), retain_hours, dry_run)
-
-
 # -- jobs over an input folder -----------------------------------------------------------------------------
 
-def _load_bronze_batch(spark: SparkSession, folder: str, lake: Lake, committed_at: dt.datetime) -> LakeTable:
-    """Bronze as earlier loads left it: the ``bronze_batch`` input committed as the table's first version,
-    with buckets sized to the input."""
-    rows = read_input(spark, folder, "bronze_batch").select(*BRONZE_COLUMNS)
-    table = bronze_table(lake, buckets=bucket_count_for(rows))
-    table.overwrite(rows, committed_at=committed_at)
+def load_bronze_batch(spark: SparkSession, folder: str, lake: Lake, committed_at: dt.datetime,
+                      sql_name: str | None = None) -> LakeTable:
+    """Bronze as earlier loads left it: the ``bronze_batch`` input committed as the table's first version."""
+    table = bronze_table(lake, sql_name=sql_name)
+    table.overwrite(read_input(spark, folder, "bronze_batch").select(*BRONZE_COLUMNS), committed_at=committed_at)
     return table
 
 
@@ -187,15 +185,14 @@ def full_load_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild bronze from a full read of ``batch_source``, stamping every row with the load time."""
     session.prepare(spark)
     lake = Lake.for_run(spark, "full_load_bronze")
-    source = read_input(spark, folder, "batch_source")
-    return full_load(source, bronze_table(lake, buckets=bucket_count_for(source)), AS_OF)
+    return full_load(read_input(spark, folder, "batch_source"), bronze_table(lake), AS_OF)
 
 
 def incremental_merge_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the source rows changed in the last hour into bronze by id."""
     session.prepare(spark)
     lake = Lake.for_run(spark, "incremental_merge_bronze")
-    bronze = _load_bronze_batch(spark, folder, lake, AS_OF - dt.timedelta(hours=2))
+    bronze = load_bronze_batch(spark, folder, lake, AS_OF - dt.timedelta(hours=2))
     return incremental_load(read_input(spark, folder, "batch_source"), bronze, AS_OF, dt.timedelta(hours=1))
 
 
@@ -227,7 +224,7 @@ def refresh_medallion_job(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     lake = Lake.for_run(spark, "refresh_medallion")
     as_of = dt.datetime(2024, 3, 31, 23, 30, tzinfo=UTC)
-    bronze = _load_bronze_batch(spark, folder, lake, as_of - dt.timedelta(hours=2))
+    bronze = load_bronze_batch(spark, folder, lake, as_of - dt.timedelta(hours=2))
     return refresh_medallion(read_input(spark, folder, "batch_source"), bronze, lake, as_of)
 
 
@@ -235,7 +232,7 @@ def silver_backfill_all_months(spark: SparkSession, folder: str) -> DataFrame:
     """Write every monthly snapshot bronze has data for; returns them all with year and month."""
     session.prepare(spark)
     lake = Lake.for_run(spark, "silver_backfill_all_months")
-    return silver_backfill(read_input(spark, folder, "bronze_batch"), lake, committed_at=AS_OF)
+    return write_snapshots(read_input(spark, folder, "bronze_batch"), lake, committed_at=AS_OF)
 
 
 def incremental_runs_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +240,7 @@ def incremental_runs_replay(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     lake = Lake.for_run(spark, "incremental_runs_replay")
     start = dt.datetime(2024, 3, 31, tzinfo=UTC)
-    bronze = _load_bronze_batch(spark, folder, lake, start)
+    bronze = load_bronze_batch(spark, folder, lake, start)
     runs = [start + dt.timedelta(hours=h) for h in range(2, 25, 2)]
     return replay_incremental_runs(read_input(spark, folder, "batch_source"), bronze, runs)
 
@@ -256,35 +253,40 @@ def vacuum_bronze(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     lake = Lake.for_run(spark, "vacuum_bronze")
     source = read_input(spark, folder, "batch_source")
-    bronze = _load_bronze_batch(spark, folder, lake, dt.datetime(2024, 3, 20, tzinfo=UTC))
+    bronze = load_bronze_batch(spark, folder, lake, dt.datetime(2024, 3, 20, tzinfo=UTC))
     full_load(source, bronze, dt.datetime(2024, 3, 23, tzinfo=UTC))
     incremental_load(source, bronze, dt.datetime(2024, 3, 31, tzinfo=UTC), dt.timedelta(hours=1))
-    result = vacuum(bronze, AS_OF, 168)
-    schema = "version bigint, superseded_at timestamp, files_removed boolean"
-    rows = [(r["version"], None if r["superseded_at"] is None else utc(r["superseded_at"]), r["files_removed"])
-            for r in result]
-    return spark.createDataFrame(rows, schema)
+    superseded = bronze.superseded()
+    removed = bronze.vacuum(AS_OF, 168)
+    return spark.createDataFrame([(version, at, removed[version]) for version, at in superseded.items()],
+                                 "version bigint, superseded_at timestamp, files_removed boolean")
 
 
-__all__ = ["full_load", "incremental_load", "refresh_silver", "refresh_medallion", "silver_backfill",
-           "replay_incremental_runs", "vacuum", "preview", "source_window", "ts_lit"]
+def vacuum_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that a vacuum with 7 days' retention would delete after four weekly versions of bronze."""
+    session.prepare(spark)
+    lake = Lake.for_run(spark, "vacuum_dry_run")
+    bronze = load_bronze_batch(spark, folder, lake, dt.datetime(2024, 3, 18, tzinfo=UTC))
+    for day in (20, 23, 25):
+        as_of = dt.datetime(2024, 3, day, tzinfo=UTC)
+        bronze.overwrite(conform_rows(read_input(spark, folder, "batch_source").select(*SOURCE_COLUMNS), as_of), as_of)
+    return bronze.due_files(AS_OF, 168)
 
 
 def version_history(table: LakeTable) -> DataFrame:
-    """One row per committed version: commit time, operation, merged source rows (null for loads) and the
-    number of data folders the version consists of."""
-    rows = []
-    for m in table.versions():
-        metrics = m.get("metrics") or {}
-        committed = dt.datetime.fromisoformat(m["committed_at"]).replace(tzinfo=UTC)
-        rows.append((m["version"], committed, metrics.get("operation"), metrics.get("source_rows"), len(m["dirs"])))
-    schema = "version bigint, committed_at timestamp, operation string, source_rows bigint, data_folders int"
-    return table.spark.createDataFrame(rows, schema)
+    """Per version that exists: commit time, rows, and how many of them the load of that time wrote."""
+    spark, times = table.spark, table.versions()
+    commits = spark.createDataFrame(list(times.items()), "version bigint, committed_at timestamp")
+    found = spark.read.parquet(*map(table.folder, times)).select(
+        F.element_at(F.split("_metadata.file_path", "/"), -2).cast("bigint").alias("version"), "integrated_at")
+    counts = found.groupBy("version", "integrated_at").count()
+    return commits.join(counts, "version", "left").groupBy("version", "committed_at").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("integrated_at") == F.col("committed_at"), F.col("count"))), F.lit(0)).alias("loaded_rows"))
 
 
 def bronze_version_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Versions of bronze after a full load at 2024-03-31 00:00 and the day of two-hourly merges that
-    follows: what each commit did and how many rows it merged."""
+    """What each load wrote to bronze: a full load at 2024-03-31 00:00 and the day of two-hourly merges after it."""
     session.prepare(spark)
     lake = Lake.for_run(spark, "bronze_version_history")
     start = dt.datetime(2024, 3, 31, tzinfo=UTC)
@@ -373,16 +375,24 @@ SELECT * FROM (VALUES
   (2::BIGINT, NULL::TIMESTAMPTZ, false)) t(version, superseded_at, files_removed)
 """
 
-# Versions 0 (empty table) and 1 (full load) at 2024-03-31 00:00, then one merge per even hour; each merge
-# commits the rows of its window (R - 1 hour, R].
+# Versions 0 (empty table) and 1 (full load) at 2024-03-31 00:00, then one merge per even hour, which stamps every
+# row whose id its window (R - 1 hour, R] holds.
 BRONZE_VERSION_HISTORY_SQL = """
-WITH runs AS (SELECT TIMESTAMPTZ '2024-03-31 00:00:00+00' + to_hours(2 * i) AS r, i FROM range(1, 13) t(i))
-SELECT 0::BIGINT AS version, TIMESTAMPTZ '2024-03-31 00:00:00+00' AS committed_at, 'create' AS operation,
-       NULL::BIGINT AS source_rows
+WITH runs AS (SELECT TIMESTAMPTZ '2024-03-31 00:00:00+00' + to_hours(2 * i) AS r, i FROM range(1, 13) t(i)),
+total AS (SELECT count(*) AS n FROM batch_source)
+SELECT 0::BIGINT AS version, TIMESTAMPTZ '2024-03-31 00:00:00+00' AS committed_at, 0::BIGINT AS rows, 0::BIGINT AS loaded_rows
+UNION ALL
+SELECT 1, TIMESTAMPTZ '2024-03-31 00:00:00+00', n, n FROM total
 UNION ALL
-SELECT 1, TIMESTAMPTZ '2024-03-31 00:00:00+00', 'overwrite', NULL
+SELECT 1 + i, r, n, (SELECT count(*) FROM batch_source WHERE id IN (
+                       SELECT id FROM batch_source WHERE data_ref > r - INTERVAL 1 HOUR AND data_ref <= r))
+FROM runs, total
+"""
+
+# Without the files' paths.
+VACUUM_DRY_RUN_SQL = """
+SELECT 0::BIGINT AS version, TIMESTAMPTZ '2024-03-20 00:00:00+00' AS superseded_at, 288::BIGINT AS age_hours,
+       (SELECT count(*) FROM bronze_batch) AS file_rows
 UNION ALL
-SELECT 1 + i, r, 'merge',
-       (SELECT count(*) FROM batch_source WHERE data_ref > r - INTERVAL 1 HOUR AND data_ref <= r)
-FROM runs
+SELECT 1, TIMESTAMPTZ '2024-03-23 00:00:00+00', 216, (SELECT count(*) FROM batch_source)
 """

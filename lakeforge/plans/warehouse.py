@@ -24,7 +24,6 @@ UTC = dt.timezone.utc
 AS_OF = dt.datetime(2024, 4, 1, tzinfo=UTC)
 USER_COLUMNS = ["id", "name", "surname", "phone", "updated_at"]
 STAGED_COLUMNS = USER_COLUMNS + ["integrated_at"]
-USER_BUCKETS = 8
 # A valid phone: exactly 12 ASCII digits starting with 0 (\A and \z anchor the whole text).
 VALID_PHONE = r"\A0[0-9]{11}\z"
 
@@ -167,7 +166,7 @@ def stage_users_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _user_target(spark: SparkSession, folder: str, lake: Lake, columns: list[str]) -> LakeTable:
-    target = lake.table("warehouse/USUARIOS", key="id", buckets=USER_BUCKETS)
+    target = lake.table("warehouse/USUARIOS", key="id")
     target.overwrite(read_input(spark, folder, "user_target").select(*columns), committed_at=AS_OF - dt.timedelta(days=1))
     return target
 

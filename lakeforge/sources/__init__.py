@@ -3,9 +3,9 @@
 from lakeforge.sources.files import read_input, read_parquet, table_path, write_parquet
 from lakeforge.sources.jdbc import (JdbcConnection, read_connector, read_jdbc_query, read_jdbc_table,
                                     source_row_count, write_jdbc)
-from lakeforge.sources.lake import Lake, LakeTable, bucket_count_for, bucket_of
+from lakeforge.sources.lake import Lake, LakeTable
 from lakeforge.sources.topic import TopicSource
 
-__all__ = ["Lake", "LakeTable", "bucket_count_for", "bucket_of", "TopicSource", "JdbcConnection", "read_jdbc_table",
+__all__ = ["Lake", "LakeTable", "TopicSource", "JdbcConnection", "read_jdbc_table",
            "read_jdbc_query", "source_row_count", "write_jdbc", "read_connector", "read_input",
            "read_parquet", "table_path", "write_parquet"]

@@ -1,66 +1,24 @@
-"""Versioned lake tables on plain Parquet.
+"""Lake tables on plain Parquet: one folder of files per version of a table.
 
-A table is a folder. Each write produces a new version whose manifest, ``_versions/<n>.json``, lists the
-data folders that make up the version, its schema and its commit time. Creating the manifest is the
-commit: a version whose manifest is missing never becomes visible, so a failed job leaves the table as it
-was. Readers always see the newest manifest.
-
-Keyed tables are split into hash buckets of the key (``pmod(xxhash64(key), buckets)``), one folder per
-bucket. A merge rewrites only the buckets its changes touch and the new version reuses every other
-bucket folder, so an hourly merge into a very large table writes a small fraction of it. Vacuum deletes
-folders that no current manifest lists once they have been unreferenced for longer than the retention.
+A write goes to a draft folder, which is then renamed to the next version number. The rename is the commit: readers use
+the folder with the highest number, so a write that fails or is cut off leaves the table as it was, and of two writers
+that started from one version the later one fails. Versions share no files; a vacuum drops whole folders.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import uuid
-from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeforge.functions.columns import utc
 from lakeforge.sources.storage import Storage
 
-BUCKET_COLUMN = "_bucket"
-_ALL = "*"
-
-
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    """Bucket number of a key: ``pmod(xxhash64(key), buckets)``; null keys share one bucket."""
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
-
-
-def bucket_count_for(df: DataFrame, bytes_per_bucket: int = 1 << 30, minimum: int = 16,
-                     maximum: int = 1 << 16) -> int:
-    """A power-of-two bucket count giving about ``bytes_per_bucket`` per bucket, from the optimizer's size
-    estimate of ``df`` (for file sources, the size of the files it reads)."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = estimate if isinstance(estimate, int) else int(estimate.toString())
-    n = minimum
-    while n < maximum and n * bytes_per_bucket < size:
-        n *= 2
-    return n
-
-
-def _is_absolute(d: str) -> bool:
-    return d.startswith("/") or ":/" in d
-
-
-def _iso(ts: dt.datetime | None) -> str:
-    if ts is None:
-        ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if ts.tzinfo is not None:
-        ts = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return ts.isoformat(timespec="microseconds")
-
-
-def _parse_iso(text: str | None) -> dt.datetime | None:
-    return None if text is None else dt.datetime.fromisoformat(text)
+DRAFT = "draft-"
+_TIME = "_committed_at"
 
 
 class ConflictError(RuntimeError):
@@ -68,185 +26,125 @@ class ConflictError(RuntimeError):
 
 
 class LakeTable:
-    """A versioned Parquet table at ``path``, optionally bucketed by ``key``."""
+    """A versioned Parquet table at ``path``; merges match rows by ``key``. ``sql_name``, if set, names it in SQL."""
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None, buckets: int = 0):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None, sql_name: str | None = None):
+        self.spark, self.path, self.key, self.sql_name = spark, path.rstrip("/"), key, sql_name
         self.storage = Storage(spark, self.path)
-        head = self.current()
-        if head is not None:
-            key, buckets = head.get("key"), head.get("buckets", 0)
-        self.key = key
-        self.buckets = buckets if key else 0
-
-    # -- metadata ---------------------------------------------------------------------------------
-    def _log_dir(self) -> str:
-        return f"{self.path}/_versions"
-
-    def versions(self) -> list[dict]:
-        """All committed manifests, oldest first."""
-        out = []
-        for name in self.storage.list_names(self._log_dir()):
-            if name.endswith(".json"):
-                out.append(json.loads(self.storage.read_text(f"{self._log_dir()}/{name}")))
-        return sorted(out, key=lambda m: m["version"])
-
-    def current(self) -> dict | None:
-        names = [n for n in self.storage.list_names(self._log_dir()) if n.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(self.storage.read_text(f"{self._log_dir()}/{max(names)}"))
+        self._written: set[int] = set()
+        self._name()
+
+    # -- versions -----------------------------------------------------------------------------------
+    def folder(self, version: int) -> str:
+        return f"{self.path}/{version:08d}"
+
+    def numbers(self) -> list[int]:
+        """Numbers of the versions that exist, in order."""
+        return [int(name) for name in self.storage.list_names(self.path, dirs_only=True) if name.isdigit()]
+
+    def version(self) -> int:
+        """The current version, -1 before the first write."""
+        return max(self.numbers(), default=-1)
+
+    def versions(self) -> dict[int, dt.datetime]:
+        """Commit time of each version that exists."""
+        read = lambda number: dt.datetime.fromisoformat(self.storage.read_text(f"{self.folder(number)}/{_TIME}"))
+        return {number: read(number) for number in self.numbers()}
 
     def exists(self) -> bool:
-        return self.current() is not None
+        return self.version() >= 0
 
-    def schema(self) -> T.StructType:
-        head = self.current()
-        if head is None:
+    def read(self, version: int | None = None) -> DataFrame:
+        """Rows of the current (or given) version."""
+        version = self.version() if version is None else version
+        if version < 0:
             raise FileNotFoundError(f"no table at {self.path}")
-        return T.StructType.fromJson(json.loads(head["schema"]))
-
-    def _abs(self, d: str) -> str:
-        return d if _is_absolute(d) else f"{self.path}/{d}"
-
-    # -- reads --------------------------------------------------------------------------------------
-    def read(self, buckets: Iterable[int] | None = None, version: int | None = None) -> DataFrame:
-        """Rows of the current (or given) version; ``buckets`` limits the read to those bucket folders."""
-        if version is None:
-            manifest = self.current()
-        else:
-            manifest = next((m for m in self.versions() if m["version"] == version), None)
-        if manifest is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        schema = T.StructType.fromJson(json.loads(manifest["schema"]))
-        dirs = manifest["dirs"]
-        if buckets is not None:
-            wanted = {str(b) for b in buckets}
-            dirs = {b: d for b, d in dirs.items() if b in wanted}
-        paths = [self._abs(d) for _, d in sorted(dirs.items())]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.parquet(self.folder(version))
 
     # -- writes -------------------------------------------------------------------------------------
     def create_if_absent(self, schema: T.StructType, committed_at: dt.datetime | None = None) -> bool:
         """Create an empty table with ``schema``; an existing table is left alone. Returns True if created."""
         if self.exists():
             return False
-        self._commit({}, schema, committed_at, {"operation": "create"})
+        self.overwrite(self.spark.createDataFrame([], schema), committed_at, base=-1)
         return True
 
-    def overwrite(self, df: DataFrame, committed_at: dt.datetime | None = None, metrics: dict | None = None) -> int:
-        """Replace every row with ``df`` as a new version."""
-        dirs = self._write(df)
-        return self._commit(dirs, df.schema, committed_at, {"operation": "overwrite", **(metrics or {})})
-
-    def replace_buckets(self, df: DataFrame, touched: Iterable[int], committed_at: dt.datetime | None = None,
-                        metrics: dict | None = None, base: int | None = None) -> int:
-        """New version in which the ``touched`` buckets hold exactly the rows of ``df``; other buckets are reused.
+    def overwrite(self, df: DataFrame, committed_at: dt.datetime | None = None, base: int | None = None) -> int:
+        """Replace every row with ``df`` as a new version and return its number.
 
-        ``df`` must contain only rows whose key falls in a touched bucket. With ``base``, the version that ``df``
-        was computed from, a newer version of another writer makes this fail with :class:`ConflictError`.
+        With ``base``, the version that ``df`` was computed from, a commit of another writer since then makes this
+        fail with :class:`ConflictError`.
         """
-        head = self.current()
-        if head is None or not self.buckets:
-            raise ValueError("replacing buckets needs an existing bucketed table")
-        touched = {str(b) for b in touched}
-        written = self._write(df) if touched else {}
-        if unexpected := set(written) - touched:
-            raise ValueError(f"rows outside the touched buckets: {sorted(unexpected)[:5]}")
-        dirs = {b: d for b, d in head["dirs"].items() if b not in touched}
-        return self._commit({**dirs, **written}, df.schema, committed_at, {"operation": "merge", **(metrics or {})},
-                            head["version"] if base is None else base)
-
-    def commit_folders(self, folders: list[str], schema: T.StructType, committed_at: dt.datetime | None = None,
-                       metrics: dict | None = None) -> int:
-        """Commit a version made of already written folders (e.g. one partition of a shared write).
-
-        The folders stay owned by their writer: vacuum never deletes them through this table.
-        """
-        if self.buckets:
-            raise ValueError("commit_folders is for unbucketed tables")
-        dirs = {str(i): f for i, f in enumerate(folders)}
-        return self._commit(dirs, schema, committed_at, {"operation": "overwrite", **(metrics or {})})
-
-    def _write(self, df: DataFrame, rebalance: bool = True) -> dict[str, str]:
-        rel = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{rel}"
-        if self.buckets:
-            rows = df.withColumn(BUCKET_COLUMN, bucket_of(self.key, self.buckets))
-            if rebalance:
-                # Adaptive execution splits large buckets and merges small ones into ~advisory-size files.
-                rows = rows.hint("rebalance", BUCKET_COLUMN)
-            rows.write.partitionBy(BUCKET_COLUMN).parquet(target)
-            out = {}
-            for name in self.storage.list_names(target, dirs_only=True):
-                if name.startswith(BUCKET_COLUMN + "="):
-                    out[name.split("=", 1)[1]] = f"{rel}/{name}"
-            return out
-        df.write.parquet(target)
-        return {_ALL: rel}
-
-    def _commit(self, dirs: dict[str, str], schema: T.StructType, committed_at, metrics,
-                base: int | None = None) -> int:
-        head = self.current()
-        version = 0 if head is None else head["version"] + 1
-        if base is not None and version != base + 1:
-            raise ConflictError(f"{self.path} moved from version {base} to {version - 1} since it was read")
-        manifest = {
-            "version": version,
-            "committed_at": _iso(committed_at),
-            "schema": schema.json(),
-            "key": self.key,
-            "buckets": self.buckets,
-            "dirs": dirs,
-            "metrics": metrics,
-        }
-        self.storage.mkdirs(self._log_dir())
-        self.storage.write_text(f"{self._log_dir()}/{version:020d}.json", json.dumps(manifest, sort_keys=True))
+        base = self.version() if base is None else base
+        draft = f"{self.path}/{DRAFT}{uuid.uuid4().hex}"
+        df.write.parquet(draft)
+        return self.publish(draft, committed_at, base)
+
+    def publish(self, folder: str, committed_at: dt.datetime | None = None, base: int | None = None) -> int:
+        """Make an already written ``folder`` of Parquet files the next version; it moves into the table."""
+        version = (self.version() if base is None else base) + 1
+        self.storage.write_text(f"{folder}/{_TIME}", utc(committed_at or dt.datetime.now(dt.timezone.utc)).isoformat())
+        self.storage.mkdirs(self.path)
+        if not self.storage.move(folder, self.folder(version)):
+            raise ConflictError(f"{self.path} moved past version {version - 1} since it was read")
+        self._written.add(version)
+        self._name()
         return version
 
+    def _name(self) -> None:
+        if self.sql_name and self.exists():
+            self.read().createOrReplaceTempView(self.sql_name)
+
     # -- maintenance --------------------------------------------------------------------------------
-    def vacuum(self, as_of: dt.datetime, retain_hours: float = 168, dry_run: bool = False) -> list[dict]:
-        """Delete data folders no current manifest lists and that have been unreferenced for over ``retain_hours``.
+    def superseded(self) -> dict[int, dt.datetime | None]:
+        """When each version ceased to be the current one; None for the current one."""
+        times = self.versions()
+        return dict(zip(times, [*list(times.values())[1:], None]))
+
+    def due(self, as_of: dt.datetime, retain_hours: float = 168) -> dict[int, dt.datetime]:
+        """Versions superseded more than ``retain_hours`` before ``as_of``, and when that was."""
+        horizon = utc(as_of) - dt.timedelta(hours=retain_hours)
+        return {version: at for version, at in self.superseded().items() if at is not None and at < horizon}
 
-        A folder stops being referenced when the first version that no longer lists it is committed; its age
-        counts from then, not from when it was written. Folders of the current version, of uncommitted
-        (newer, unfinished) writes and anything outside ``data/`` are never touched. Returns one entry per
-        version: ``version``, ``superseded_at`` (None for the current one) and ``files_removed``.
+    def due_files(self, as_of: dt.datetime, retain_hours: float = 168) -> DataFrame:
+        """What a vacuum would delete: per version ``superseded_at``, ``age_hours``, ``files`` and their ``file_rows``.
+
+        Files of writes that never became a version are due once unchanged for as long; their ``version`` is null and
+        the last change counts as the time. Spark lists the files and counts their rows; nothing is deleted.
+        """
+        due = self.due(as_of, retain_hours)
+        drafts = [name for name in self.storage.list_names(self.path, dirs_only=True) if name.startswith(DRAFT)]
+        schema = "version long, superseded_at timestamp, age_hours long, files array<string>, file_rows long"
+        folders = [*map(self.folder, due), *(f"{self.path}/{name}" for name in drafts)]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        folder = lambda path: F.element_at(F.split(path, "/"), -2)
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+                 .load(folders).select("path", "modificationTime", folder(F.col("path")).alias("folder")))
+        times = self.spark.createDataFrame([(f"{v:08d}", v, at) for v, at in due.items()],
+                                           "folder string, version long, superseded_at timestamp")
+        rows = times.limit(0).select("folder", F.lit(0).cast("long").alias("file_rows"))
+        if due:
+            rows = (self.spark.read.parquet(*map(self.folder, due)).select(folder(F.col("_metadata.file_path")).alias("folder"))
+                    .groupBy("folder").agg(F.count("*").alias("file_rows")))
+        listed = files.groupBy("folder").agg(F.array_sort(F.collect_set("path")).alias("files"),
+                                             F.max("modificationTime").alias("changed"))
+        at = F.coalesce("superseded_at", "changed")
+        age = F.floor((F.unix_micros(F.lit(utc(as_of))) - F.unix_micros(at)) / 3_600_000_000)
+        return (listed.join(times, "folder", "left").join(rows, "folder", "left")
+                .where(at < F.lit(utc(as_of) - dt.timedelta(hours=retain_hours)))
+                .select("version", at.alias("superseded_at"), age.alias("age_hours"), "files",
+                        F.coalesce("file_rows", F.when(F.col("version").isNotNull(), 0)).alias("file_rows")))
+
+    def vacuum(self, as_of: dt.datetime, retain_hours: float = 168) -> dict[int, bool]:
+        """Delete the files of due versions and return for each version whether that happened.
+
+        Only versions that this object wrote are deleted. Those of earlier runs stay in ``due_files``, for whoever owns
+        the storage to clear.
         """
-        manifests = self.versions()
-        if not manifests:
-            return []
-        horizon = as_of - dt.timedelta(hours=retain_hours)
-        current = manifests[-1]
-        live = set(current["dirs"].values())
-        last_ref: dict[str, int] = {}
-        written_by: dict[str, int] = {}
-        for m in manifests:
-            for d in m["dirs"].values():
-                last_ref[d] = m["version"]
-                written_by.setdefault(d, m["version"])
-        commit_time = {m["version"]: _parse_iso(m["committed_at"]) for m in manifests}
-        removed_by_version: dict[int, bool] = {m["version"]: False for m in manifests}
-        expired = []
-        for d, last in last_ref.items():
-            if d in live or _is_absolute(d):
-                continue
-            if commit_time[last + 1] < horizon and self.storage.exists(f"{self.path}/{d}"):
-                expired.append(d)
-                removed_by_version[written_by[d]] = True
-        if expired and not dry_run:
-            # Each folder is one recursive delete (a bulk delete on object stores); run them concurrently.
-            with ThreadPoolExecutor(max_workers=min(16, len(expired))) as pool:
-                list(pool.map(lambda d: self.storage.delete(f"{self.path}/{d}", recursive=True), expired))
-        out = []
-        for m in manifests:
-            nxt = commit_time.get(m["version"] + 1)
-            out.append({"version": m["version"], "superseded_at": nxt,
-                        "files_removed": removed_by_version[m["version"]]})
-        return out
+        due = self.due(as_of, retain_hours)
+        return {version: version in due and version in self._written and self.storage.delete(self.folder(version))
+                for version in self.numbers()}
 
 
 class Lake:
@@ -256,8 +154,8 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, name: str, key: str | None = None, buckets: int = 0) -> LakeTable:
-        return LakeTable(self.spark, f"{self.root}/{name}", key=key, buckets=buckets)
+    def table(self, name: str, key: str | None = None, sql_name: str | None = None) -> LakeTable:
+        return LakeTable(self.spark, f"{self.root}/{name}", key, sql_name)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

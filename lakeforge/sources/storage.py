@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +12,7 @@ class Storage:
     """Metadata operations on one file system: listing, small text files and deletion of whole folders."""
 
     def __init__(self, spark: SparkSession, any_path: str):
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
         self._fs = self._path(any_path).getFileSystem(self._conf)
 
@@ -39,13 +42,32 @@ class Storage:
         """Paths that match a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
 
-    def write_text(self, p: str, text: str, overwrite: bool = False) -> None:
-        """Create a small file; without ``overwrite`` an existing file is an error (used as a commit point)."""
-        stream = self._fs.create(self._path(p), overwrite)
+    def move(self, source: str, target: str) -> bool:
+        """Rename a file or folder; False, and nothing moved, if ``target`` exists. Atomic where the file system's rename is."""
+        options = self._jvm.org.apache.hadoop.fs
+        none = self._gateway.new_array(getattr(options, "Options$Rename"), 1)
+        none[0] = getattr(options, "Options$Rename").NONE
+        target = self._fs.makeQualified(self._path(target))
+        try:
+            options.FileContext.getFileContext(target.toUri(), self._conf).rename(
+                self._fs.makeQualified(self._path(source)), target, none)
+        except Py4JJavaError as error:
+            if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+                return False
+            raise
+        return True
+
+    def write_text(self, p: str, text: str) -> None:
+        """Create a small file. It appears whole or not at all; an existing one is an error."""
+        draft = f"{p}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode("utf-8")))
         finally:
             stream.close()
+        if not self.move(draft, p):
+            self.delete(draft)
+            raise FileExistsError(p)
 
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._path(p))
@@ -56,13 +78,3 @@ class Storage:
 
     def delete(self, p: str, recursive: bool = True) -> bool:
         return bool(self._fs.delete(self._path(p), recursive))
-
-    def count_files(self, p: str) -> int:
-        if not self.exists(p):
-            return 0
-        it = self._fs.listFiles(self._path(p), True)
-        n = 0
-        while it.hasNext():
-            it.next()
-            n += 1
-        return n

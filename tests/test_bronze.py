@@ -1,4 +1,6 @@
 import datetime as dt
+import glob
+import os
 
 import pytest
 
@@ -43,15 +45,30 @@ def test_vacuum_keeps_current_rows(spark, sf, tmp_path):
     src = read_input(spark, sf, "batch_source")
     B.full_load(src, table, dt.datetime(2024, 3, 1))  # versions 0 (empty, created) and 1
     B.full_load(src, table, dt.datetime(2024, 3, 10))  # version 2 replaces every file of version 1
-    B.incremental_load(src, table, dt.datetime(2024, 3, 31, 23))  # version 3 reuses untouched buckets of 2
+    B.incremental_load(src, table, dt.datetime(2024, 3, 31, 23))  # version 3
     before = spark_rows(table.read())
-    out = B.vacuum(table, dt.datetime(2024, 4, 1), 168)
-    assert [r["files_removed"] for r in out] == [False, True, False, False]
+    assert table.vacuum(dt.datetime(2024, 4, 1), 168) == {0: True, 1: True, 2: False, 3: False}
     assert spark_rows(table.read()) == before
 
 
 def test_version_history(spark, sf):
-    from tests.support import duck_rows
+    assert_same(B.bronze_version_history(spark, sf), sf, B.BRONZE_VERSION_HISTORY_SQL)
 
-    got = spark_rows(B.bronze_version_history(spark, sf).drop("data_folders"))
-    assert got == duck_rows(sf, B.BRONZE_VERSION_HISTORY_SQL)
+
+def test_dry_run_lists_what_a_vacuum_deletes(spark, sf, tmp_path):
+    from lakeforge.sources.lake import Lake
+
+    listed = B.vacuum_dry_run(spark, sf)
+    assert_same(listed.drop("files"), sf, B.VACUUM_DRY_RUN_SQL)
+    assert all(os.path.exists(path.removeprefix("file:")) for row in listed.collect() for path in row.files)
+    table = Lake(spark, str(tmp_path)).table("t")
+    for day in (1, 2, 20, 25):
+        table.overwrite(spark.range(day), committed_at=dt.datetime(2024, 1, day))
+    files = lambda: {path for path in glob.glob(f"{tmp_path}/t/*/*.parquet")}
+    due = {f.removeprefix("file:") for row in table.due_files(dt.datetime(2024, 1, 27)).collect() for f in row.files}
+    before = files()
+    table.vacuum(dt.datetime(2024, 1, 27))
+    assert due and before - files() == due
+    # A table object of a later run lists old versions and leaves them to the owner of the storage.
+    later = Lake(spark, str(tmp_path)).table("t")
+    assert later.vacuum(dt.datetime(2025, 1, 1)) == {1: False, 2: False, 3: False}

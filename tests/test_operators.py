@@ -67,7 +67,7 @@ MERGE_CASES = [
 @pytest.mark.parametrize("threshold", ["-1", "10MB"])
 def test_merge_cases(spark, tmp_path, target, source, expected, threshold):
     schema = "id bigint, col1 string"
-    table = Lake(spark, str(tmp_path)).table("t", key="id", buckets=4)
+    table = Lake(spark, str(tmp_path)).table("t", key="id")
     table.overwrite(spark.createDataFrame(target, schema))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
@@ -80,12 +80,12 @@ def test_merge_cases(spark, tmp_path, target, source, expected, threshold):
 
 def test_overlapping_merges_lose_no_commit(spark, tmp_path):
     schema = "id bigint, col1 string"
-    table = Lake(spark, str(tmp_path)).table("t", key="id", buckets=4)
+    table = Lake(spark, str(tmp_path)).table("t", key="id")
     table.overwrite(spark.createDataFrame([(1, "a")], schema))
     late = merge_rows(table.read(), spark.createDataFrame([(2, "late")], schema), ["id"])
     merge_into(table, spark.createDataFrame([(1, "first")], schema))
     with pytest.raises(ConflictError):
-        table.replace_buckets(late, range(4), base=0)
+        table.overwrite(late, base=0)
     assert [tuple(r) for r in table.read().collect()] == [(1, "first")]
 
 
@@ -93,14 +93,28 @@ def test_second_vacuum_reports_nothing(spark, tmp_path):
     table = Lake(spark, str(tmp_path)).table("t")
     for day in (1, 2):
         table.overwrite(spark.range(day), committed_at=dt.datetime(2024, 1, day))
-    removed = lambda: [v["files_removed"] for v in table.vacuum(dt.datetime(2024, 2, 1))]
-    assert removed() == [True, False]
-    assert removed() == [False, False]
+    assert table.vacuum(dt.datetime(2024, 2, 1)) == {0: True, 1: False}
+    assert table.vacuum(dt.datetime(2024, 2, 1)) == {1: False}
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
+    table = Lake(spark, str(tmp_path)).table("t", sql_name="t_now")
+    table.overwrite(spark.range(3), dt.datetime(2024, 1, 1))
+    broken = spark.range(5).select((F.lit(1) / (F.col("id") - 4)).alias("id"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.overwrite(broken)
+    assert table.version() == 0 and spark.table("t_now").count() == 3
+    # What a writer leaves that ends before its commit: due once it is old, and never read.
+    spark.range(7).write.parquet(f"{tmp_path}/t/draft-cut-off")
+    assert table.read().count() == 3
+    due = table.due_files(dt.datetime(2100, 1, 1)).where("size(files) > 0").collect()
+    assert {row.version for row in due} == {None} and all("draft-" in f for row in due for f in row.files)
+    assert table.due_files(dt.datetime(2024, 1, 2)).isEmpty()
 
 
 def test_ambiguous_merge_fails_and_keeps_target(spark, tmp_path):
     schema = "id bigint, col1 string"
-    table = Lake(spark, str(tmp_path)).table("t", key="id", buckets=4)
+    table = Lake(spark, str(tmp_path)).table("t", key="id")
     table.overwrite(spark.createDataFrame([(1, "a")], schema))
     with pytest.raises(AmbiguousMergeError):
         merge_into(table, spark.createDataFrame([(1, "x"), (1, "y")], schema))
@@ -109,7 +123,7 @@ def test_ambiguous_merge_fails_and_keeps_target(spark, tmp_path):
 
 
 def test_merge_with_new_column(spark, tmp_path):
-    table = Lake(spark, str(tmp_path)).table("t", key="id", buckets=4)
+    table = Lake(spark, str(tmp_path)).table("t", key="id")
     table.overwrite(spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, col1 string"))
     merge_into(table, spark.createDataFrame([(2, "x", "n")], "id bigint, col1 string, extra string"), evolve=True)
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, "a", None), (2, "x", "n")]
@@ -187,14 +201,3 @@ def test_latest_non_null_value_survives_tombstone(spark):
                                "key binary, value binary, topic string, partition int, offset bigint")
     (row,) = compact_latest(df).collect()
     assert bytes(row["value"]) == b"b" and row["offset"] == 2
-
-
-def test_bucket_count_grows_with_input(spark, sf):
-    from lakeforge.sources.files import read_input
-    from lakeforge.sources.lake import bucket_count_for
-
-    df = read_input(spark, sf, "batch_source")
-    assert bucket_count_for(df) == 16
-    assert bucket_count_for(df, bytes_per_bucket=1024) > 16
-    n = bucket_count_for(df, bytes_per_bucket=1024)
-    assert n & (n - 1) == 0
