@@ -9,7 +9,7 @@ expected, a bare number as ``op`` or ``DATA_REF``) decodes to null without affec
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,24 +91,28 @@ def _checked(value: Column, schema: T.StructType) -> Column:
     return F.struct(*[checked(field) for field in schema])
 
 
-def decode_envelope(value: Column | str = "value", columns: Sequence[str] = WIDENED_COLUMNS,
-                    parts: Sequence[str] = ENVELOPE_PARTS) -> Column:
-    """Message bytes to the typed envelope struct (null fields where the message does not decode)."""
-    v = F.col(value) if isinstance(value, str) else value
-    schema = envelope_schema(columns, parts)
-    parsed = F.from_json(decode_text(v), _parsed_schema(schema), STRICT_JSON)
-    # A lambda over one element keeps the parse from being repeated for every field.
-    return F.get(F.transform(F.array(parsed), lambda message: _checked(message, schema)), F.lit(0))
+def with_object(df: DataFrame, text: Column, schema: T.StructType, name: str,
+                finish: Callable[[Column], Column] = lambda message: message) -> DataFrame:
+    """Add the JSON object in ``text``, after ``finish``, as column ``name``; null for a text that isn't one whole object.
+
+    Spark's parser ignores what follows the first object. So the text is read as the only element of an array that
+    another field follows: text after the object breaks that document, and a second object makes the array longer.
+
+    Each text is parsed exactly once. A lambda over one element keeps the parse from being repeated for every field,
+    and a generator's output (a one-element ``explode``) cannot be inlined into the filters that follow.
+    """
+    document = T.StructType([T.StructField("message", T.ArrayType(schema)), T.StructField("complete", T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"message":['), text, F.lit('],"complete":1}')), document, STRICT_JSON)
+    whole = lambda found: F.when((found.complete == 1) & (F.size(found.message) == 1),
+                                 F.get(F.transform(found.message, lambda m: F.when(m.isNotNull(), finish(m))), F.lit(0)))
+    return df.select("*", F.explode(F.transform(F.array(parsed), whole)).alias(name))
 
 
 def with_envelope(df: DataFrame, columns: Sequence[str] = WIDENED_COLUMNS, name: str = "msg",
                   parts: Sequence[str] = CHANGE_PARTS) -> DataFrame:
-    """Add the decoded envelope (its ``parts``) as column ``name``, parsing each message exactly once.
-
-    The struct is produced by a one-element ``explode``: a generator output cannot be inlined into the
-    filters that follow, so the optimizer never repeats the JSON parse inside them.
-    """
-    return df.select("*", F.explode(F.array(decode_envelope("value", columns, parts))).alias(name))
+    """Add the decoded envelope (its ``parts``) as column ``name``; null where the value isn't one whole JSON object."""
+    schema = envelope_schema(columns, parts)
+    return with_object(df, decode_text("value"), _parsed_schema(schema), name, lambda message: _checked(message, schema))
 
 
 def message_id(msg: str = "msg") -> Column:
@@ -134,5 +138,7 @@ def after_image(msg: str = "msg", columns: Sequence[str] = BASE_COLUMNS) -> list
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is a JSON object (false for arrays, scalars, malformed text and null)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one whole JSON object (false for arrays, scalars, malformed text and text after the object)."""
+    parsed = F.from_json(F.concat(F.lit('{"message":['), text, F.lit('],"complete":1}')),
+                         "message array<struct<`` variant>>, complete int", STRICT_JSON)
+    return F.coalesce((parsed.complete == 1) & (F.size(parsed.message) == 1) & parsed.message[0].isNotNull(), F.lit(False))

@@ -26,16 +26,37 @@ def flatten_struct_type(schema: T.StructType, prefix: str = "") -> list[tuple[st
     return out
 
 
+#: Stands in for the fields of an empty object, which the reader would leave out of the schema.
+_EMPTY = "__empty"
+
+
+def _settled(kind: T.DataType) -> T.DataType:
+    """The inferred type without stand-ins, and with bigint for integers of any length."""
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _settled(f.dataType)) for f in kind if f.name not in (_EMPTY, "_corrupt_record")])
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_settled(kind.elementType))
+    return T.LongType() if isinstance(kind, T.DecimalType) else kind
+
+
 def infer_json_schema(df: DataFrame, column: str) -> T.StructType:
     """The union schema of all JSON objects in ``column``, at any depth. Other documents take no part.
 
-    Integers give bigint, fractions or a mix of both double; always-null fields and other mixes give string.
+    Names that differ only in case are different fields. Integers give bigint, fractions or a mix of both double;
+    always-null fields and other mixes give string; an object that is always empty gives a struct without fields.
     """
     spark = df.sparkSession
-    texts = df.select(F.col(column).cast("string")).where(is_json_object(F.col(column)))
+    # Valid JSON has no unquoted names, so the stand-in can't be mistaken; within a text it changes no type.
+    texts = df.where(is_json_object(F.col(column))).select(
+        F.regexp_replace(F.col(column).cast("string"), r"\{\s*\}", f"{{{_EMPTY}:null}}"))
     documents = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    schema = T.StructType.fromJson(json.loads(spark._jsparkSession.read().json(documents).schema().json()))
-    return T.StructType([f for f in schema.fields if f.name != "_corrupt_record"])
+    reader = spark._jsparkSession.read().option("allowUnquotedFieldNames", True)
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        return _settled(T.StructType.fromJson(json.loads(reader.json(documents).schema().json())))
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
 
 def read_json_records(df: DataFrame, column: str) -> DataFrame:

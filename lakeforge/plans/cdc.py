@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeforge import session
-from lakeforge.functions.cdc import (BASE_COLUMNS, STRICT_JSON, WIDENED_COLUMNS, after_data_ref, after_data_ref_millis,
-                                     after_image, message_id, with_envelope)
+from lakeforge.functions.cdc import (BASE_COLUMNS, WIDENED_COLUMNS, after_data_ref, after_data_ref_millis,
+                                     after_image, message_id, with_envelope,
+                                     with_object)
 from lakeforge.functions.columns import EPOCH_MILLIS_TEXT, decode_text, shift_from_utc, ts_lit
-from lakeforge.operators.filters import drop_null_values
+from lakeforge.operators.filters import drop_null_values, split_corrupt
 from lakeforge.operators.json_schema import flatten_struct_type, infer_json_schema
 from lakeforge.operators.keyed import (latest_per_key, previous_in_key, running_count_in_key, running_max_in_key,
                                        top_k_per_group)
+from lakeforge.sources.files import saved
 from lakeforge.sources.lake import Lake, LakeTable
 from lakeforge.sources.storage import Storage
 from lakeforge.sources.topic import TopicSource
@@ -196,10 +199,11 @@ def changed_columns(records: DataFrame, columns=(*WIDENED_COLUMNS, "DATA_REF"))
 
     The number 5 and the text "5" differ; null and absent are equal.
     """
-    image = ", ".join(f"{c} variant" for c in columns)
-    parsed = F.from_json(decode_text(F.col("value")),
-                         f"before struct<{image}>, after struct<ID bigint, {image}>, op variant", STRICT_JSON)
-    d = records.select("topic", "partition", "offset", F.explode(F.array(parsed)).alias("msg"))
+    image = [T.StructField(c, T.VariantType()) for c in columns]
+    schema = T.StructType([T.StructField("before", T.StructType(image)),
+                           T.StructField("after", T.StructType([T.StructField("ID", T.LongType()), *image])),
+                           T.StructField("op", T.VariantType())])
+    d = with_object(records, decode_text("value"), schema, "msg")
     value = lambda side, c: F.nullif(F.to_json(f"msg.{side}.{c}"), F.lit("null"))
     diffs = F.array(*[F.when(~value("before", c).eqNullSafe(value("after", c)), F.lit(c)) for c in columns])
     return (d.where((F.to_json("msg.op") == '"u"') & F.col("msg.before").isNotNull() & F.col("msg.after").isNotNull())
@@ -283,12 +287,11 @@ def cdc_current_state(spark: SparkSession, folder: str) -> DataFrame:
 def row_history(changes: DataFrame) -> DataFrame:
     """Versions per id with validity intervals.
 
-    A non-delete change opens a version unless its value bytes equal the id's previous change (a
+    A non-delete change opens a version unless the ``digest`` of its value equals that of the id's previous change (a
     redelivery); a version is valid from its broker time until the next change that opens a version or
     deletes the row.
     """
-    d = changes.withColumn("digest", F.sha2("value", 256))
-    d = previous_in_key(d, ["id"], "offset", ["digest"], prefix="prev_")
+    d = previous_in_key(changes, ["id"], "offset", ["digest"], prefix="prev_")
     opens = (F.col("op") != "d") & ~F.coalesce(F.col("digest") == F.col("prev_digest"), F.lit(False))
     bounds = d.where(opens | (F.col("op") == "d")).withColumn("opens", opens)
     bounds = bounds.withColumn("neg_offset", -F.col("offset"))
@@ -302,7 +305,8 @@ def row_history(changes: DataFrame) -> DataFrame:
 def cdc_row_history(spark: SparkSession, folder: str) -> DataFrame:
     """Version history of every STREAMTABLE row with validity intervals."""
     session.prepare(spark)
-    return row_history(eligible_changes(topic_of(folder).read_batch(spark, [STREAM_TOPIC])))
+    changes = eligible_changes(topic_of(folder).read_batch(spark, [STREAM_TOPIC]))
+    return row_history(saved(changes.withColumn("digest", F.sha2("value", 256)).drop("value")))
 
 
 def cdc_late_messages(spark: SparkSession, folder: str, threshold: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
@@ -325,28 +329,29 @@ def cdc_out_of_order_updates(spark: SparkSession, folder: str) -> DataFrame:
     d = (d.select("topic", "partition", "offset", message_id("msg").alias("id"),
                   after_data_ref_millis("msg").alias("data_ref_ms"))
          .where(F.col("id").isNotNull() & F.col("data_ref_ms").isNotNull()))
-    d = running_max_in_key(d, ["topic", "id"], "offset", "data_ref_ms", "max_prior_ms")
+    d = running_max_in_key(saved(d), ["topic", "id"], "offset", "data_ref_ms", "max_prior_ms")
     return (d.where(F.col("data_ref_ms") < F.col("max_prior_ms"))
             .select("topic", "partition", "offset", "id", "data_ref_ms", "max_prior_ms"))
 
 
-def classify_messages(records: DataFrame) -> DataFrame:
-    """Add ``reason``: why a message cannot be decoded into a change event, or null when it can.
+def message_reason(msg: str = "msg") -> Column:
+    """Why a message is no change event, or null if it is one; ``msg`` is its decoded envelope of ``with_envelope``.
 
-    First that applies: null_value; malformed (not a JSON object); unexpected_shape (no top-level
-    ``op``); bad_field (``after`` is an object but its ID is not a JSON integer or its DATA_REF is not
-    epoch-millisecond text).
+    The first that applies: null_value; malformed (not one JSON object); unexpected_shape (no top-level ``op``);
+    bad_field (``after`` is an object but its ID is not a JSON integer or its DATA_REF is not epoch-millisecond text).
     """
-    text = F.col("value").cast("string")
-    keys = F.json_object_keys(text)
-    d = with_envelope(records, ())
-    bad_field = F.col("msg.after").isNotNull() & (
-        F.col("msg.after.ID").isNull() | ~F.coalesce(F.col("msg.after.DATA_REF").rlike(EPOCH_MILLIS_TEXT), F.lit(False)))
-    reason = (F.when(F.col("value").isNull(), "null_value")
-              .when(keys.isNull(), "malformed")
-              .when(~F.array_contains(keys, "op"), "unexpected_shape")
-              .when(bad_field, "bad_field"))
-    return d.withColumn("reason", reason).drop("msg")
+    after = F.col(f"{msg}.after")
+    bad_field = after.isNotNull() & (
+        after.ID.isNull() | ~F.coalesce(after.DATA_REF.rlike(EPOCH_MILLIS_TEXT), F.lit(False)))
+    # An op that is no text decodes to null but is there; only then is the message looked at again.
+    has_op = F.col(f"{msg}.op").isNotNull() | F.array_contains(F.json_object_keys(F.col("value").cast("string")), "op")
+    return (F.when(F.col("value").isNull(), "null_value").when(F.col(msg).isNull(), "malformed")
+            .when(~has_op, "unexpected_shape").when(bad_field, "bad_field"))
+
+
+def classify_messages(records: DataFrame) -> DataFrame:
+    """Add ``reason``: why a message cannot be decoded into a change event, or null when it can."""
+    return with_envelope(records, ()).withColumn("reason", message_reason()).drop("msg")
 
 
 def quarantine(records: DataFrame, clean: LakeTable, bad: LakeTable, as_of: dt.datetime | None = None) -> DataFrame:
@@ -412,6 +417,74 @@ def discover_topic_schema(spark: SparkSession, folder: str) -> DataFrame:
     return discover_schema(spark, topic_of(folder), list(TOPICS), lake.path("schemas"), refresh=True)
 
 
+def without_empty_structs(schema: T.StructType) -> T.StructType:
+    """``schema`` without objects that never have a field, which Parquet can't hold."""
+    def settled(kind: T.DataType) -> T.DataType | None:
+        if isinstance(kind, T.StructType):
+            return without_empty_structs(kind) if len(without_empty_structs(kind)) else None
+        if isinstance(kind, T.ArrayType):
+            element = settled(kind.elementType)
+            return T.ArrayType(T.StringType() if element is None else element)
+        return kind
+
+    kinds = [(f.name, settled(f.dataType)) for f in schema]
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds if kind is not None])
+
+
+def load_documents(records: DataFrame, topics: list[str], lake: Lake, as_of: dt.datetime | None = None) -> DataFrame:
+    """Write each topic's JSON documents to a typed table ``documents/<topic>`` and all other values to ``documents/corrupt``.
+
+    The tables' columns are the message's place and ``document``, with every field that any document of the topic has.
+    Returns what the tables hold, one row per message: the fields every envelope has, and the corrupt value as text.
+    """
+    spark, place = records.sparkSession, ["topic", "partition", "offset"]
+    live = drop_null_values(records).select(*place, decode_text("value").alias("text"))
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        found, corrupt = [], []
+        for topic in topics:
+            texts = live.where(F.col("topic") == topic)
+            schema = without_empty_structs(infer_json_schema(texts, "text"))
+            parsed = saved(with_object(texts, F.col("text"), schema, "document").withColumn(
+                "corrupt_record", F.when(F.col("document").isNull(), F.col("text"))).drop("text"))
+            good, bad = split_corrupt(parsed, "corrupt_record")
+            table = lake.table(f"documents/{topic}")
+            table.overwrite(good, as_of)
+            corrupt.append(bad.drop("document"))
+            found.append(table.read().select(*place, *(
+                _field(schema, path, kind).alias(name) for name, path, kind in DOCUMENT_FIELDS)))
+        table = lake.table("documents/corrupt")
+        table.overwrite(reduce(DataFrame.union, corrupt), as_of)
+        empty = [F.lit(None).cast(kind).alias(name) for name, _, kind in DOCUMENT_FIELDS]
+        documents = reduce(DataFrame.union, found).withColumn("corrupt_record", F.lit(None).cast("string"))
+        return saved(documents.union(table.read().select(*place, *empty, "corrupt_record")))
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+#: Column, path in the document and type of the fields that are reported of every document.
+DOCUMENT_FIELDS = [("op", "op", "string"), ("ts_ms", "ts_ms", "bigint"), ("source_table", "source.table", "string"),
+                   ("source_ts_ms", "source.ts_ms", "bigint"), ("tx_id", "source.txId", "string"),
+                   ("commit_scn", "source.commit_scn", "string")]
+
+
+def _field(schema: T.StructType, path: str, kind: str) -> Column:
+    """The field at ``path`` of the document, null if no document of the topic has it."""
+    column, at = F.col("document"), schema
+    for name in path.split("."):
+        if not isinstance(at, T.StructType) or name not in at.fieldNames():
+            return F.lit(None).cast(kind)
+        column, at = column[name], at[name].dataType
+    return (F.to_json(column) if isinstance(at, (T.StructType, T.ArrayType)) else column).try_cast(kind)
+
+
+def load_topic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Both topics' JSON documents as typed tables whose columns come from the data, corrupt values apart."""
+    session.prepare(spark)
+    return load_documents(topic_of(folder).read_batch(spark), list(TOPICS), Lake.for_run(spark, "load_topic_documents"), AS_OF)
+
+
 # -- what the jobs return, stated in SQL over the input tables (used by the tests) -----------------------
 
 # Messages decoded the way the jobs decode them: JSON objects only, case-sensitive names, an id only when a
@@ -558,3 +631,11 @@ TOPIC_LATEST_PER_KEY_SQL = """
 SELECT topic, key, "offset", decode(value) AS value FROM cdc_topic WHERE value IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "partition" DESC) = 1
 """
+
+LOAD_TOPIC_DOCUMENTS_SQL = _DECODED + """
+SELECT topic, "partition", "offset", j->>'$.op' AS op, TRY_CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms,
+       j->>'$.source.table' AS source_table, TRY_CAST(j->>'$.source.ts_ms' AS BIGINT) AS source_ts_ms,
+       j->>'$.source.txId' AS tx_id, j->>'$.source.commit_scn' AS commit_scn,
+       CASE WHEN j IS NULL THEN decode(value) END AS corrupt_record
+FROM dec WHERE value IS NOT NULL
+"""

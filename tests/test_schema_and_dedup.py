@@ -67,3 +67,15 @@ def test_dedup_across_micro_batches(spark, tmp_path):
     assert got == [0, 1, 2, 4, 6, 7]
     again = sorted(r["offset"] for r in dedup_stream(spark, source, out, state, ckpt).collect())
     assert again == got
+
+
+def test_schema_keeps_case_long_integers_and_empty_objects(spark):
+    from lakeforge.operators.json_schema import flatten_struct_type, infer_json_schema
+
+    # Documents made up for the test; the last ones are no JSON objects or have text after them.
+    texts = ['{"ID":1,"id":"x","e":{},"n":12345678901234567890}', '{"e":{ },"a":[{}],"t":"{}","m":{"k":{}}}', '{"m":{"k":{"z":1}}}',
+             '{"junk":1} x', '{"junk":1}{"junk":2}', '[{"junk":1}]', None]
+    schema = infer_json_schema(spark.createDataFrame([(t,) for t in texts], "doc string"), "doc")
+    assert sorted(flatten_struct_type(schema)) == [
+        ("ID", "bigint"), ("a", "array"), ("e", "struct"), ("id", "string"), ("m", "struct"), ("m.k", "struct"),
+        ("m.k.z", "bigint"), ("n", "bigint"), ("t", "string")]

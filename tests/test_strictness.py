@@ -50,3 +50,13 @@ def test_changes_compare_json_values(spark):
                                "topic string, partition int, offset long, value binary")
     assert [(r.offset, r.id, r.changed) for r in changed_columns(df).orderBy("offset").collect()] == [
         (0, 1, ["COL1", "COL3"]), (1, None, ["COL1"]), (2, 3, [])]
+
+
+def test_a_message_is_one_whole_object(spark):
+    from lakeforge.functions.cdc import with_envelope
+
+    # Values made up for the test: only the first two are whole objects.
+    values = ['{"op":"c"}', ' {"op":"c"}\n', '{"op":"c"} junk', '{"op":"c"}{"op":"d"}', '{"op":"c"},{"op":"d"}', '{"op":"c"}]',
+              '{"op":"c"}}', '{"op":"c"}]}', '[{"op":"c"}]', '{"op":"c"', '"c"', "null", ""]
+    rows = with_envelope(spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, value string"), ())
+    assert sorted(row.k for row in rows.where("msg.op is not null").collect()) == [0, 1]
