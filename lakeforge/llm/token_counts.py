@@ -1,24 +1,32 @@
-"""Token counts without token ids: distinct pre-tokens are counted once and weighted by their frequency."""
+"""Token counts without token ids: each distinct pre-token of the corpus is counted once and weighted by its frequencies."""
 
 from __future__ import annotations
 
+import json
 import os
-from collections import Counter
+import re
+import uuid
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.llm.common import saved
 from lakeforge.sources import read_input
 
 TOKEN_LIMIT = 1024
-#: Pre-tokens whose counts a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Characters of text that form a block, whose frequencies stay together in one row.
+BLOCK_CHARS = 1 << 24
+#: Places where a byte-level splitter always cuts: before a single blank between two other characters.
+_CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
-class TokenCounter:
-    """Counts the tokens that a ``tokenizers`` tokenizer gives, as its own pre-tokenizer splits the text."""
+class PreTokens:
+    """Splits texts into the pre-tokens of a ``tokenizers`` tokenizer and counts the pieces of single ones."""
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
@@ -27,26 +35,50 @@ class TokenCounter:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces: dict[str, int] = {}
+        splitter = json.loads(definition).get("pre_tokenizer") or {}
+        self.by_blanks = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
 
-    def frequencies(self, text: str) -> Counter:
-        """How often each pre-token occurs."""
-        if self.tokenizer.normalizer:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        return Counter([piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)])
-
-    def count(self, text: str) -> int:
+    def whole(self, text: str) -> int | None:
+        """Tokens of a text that spells an added token, which the library finds before it splits; else None."""
         if any(content in text for content in self.added):
             return len(self.tokenizer.encode(text, add_special_tokens=False))
-        total, pieces = 0, self.pieces
-        for piece, times in self.frequencies(text).items():
-            size = pieces.get(piece)
-            if size is None:
-                if len(pieces) >= REMEMBERED:
-                    pieces.clear()
-                size = pieces[piece] = len(self.tokenizer.model.tokenize(piece))
-            total += times * size
-        return total
+        return None
+
+    def frequencies(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Distinct pre-tokens; for each pair of a text and one of them ``text * len(distinct) + pre-token``; frequencies.
+
+        Pairs ascend. Where the splitter allows, texts are cut at blanks first, and only distinct chunks are split any further.
+        """
+        if self.tokenizer.normalizer:
+            texts = [self.tokenizer.normalizer.normalize_str(text) for text in texts]
+        chunks = [_CUT.split(text) if self.by_blanks else [text] for text in texts]
+        known: dict[str, int] = defaultdict(count().__next__)
+        chunk = np.fromiter(map(known.__getitem__, chain.from_iterable(chunks)), np.int64)
+        text = np.repeat(np.arange(len(texts)), [len(c) for c in chunks])
+        names: dict[str, int] = defaultdict(count().__next__)
+        split = [[names[piece] for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(c)] for c in known]
+        sizes = np.array([len(pieces) for pieces in split], np.int64)
+        firsts = np.cumsum(sizes) - sizes
+        pieces = np.fromiter(chain.from_iterable(split), np.int64)
+        repeats = sizes[chunk]
+        ends = np.cumsum(repeats)
+        place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(firsts[chunk] - (ends - repeats), repeats)
+        return list(names), *np.unique(np.repeat(text, repeats) * len(names) + pieces[place], return_counts=True)
+
+    def count(self, pre_token: str) -> int:
+        return len(self.tokenizer.model.tokenize(pre_token))
+
+
+def packed(pairs: np.ndarray, times: np.ndarray) -> bytes:
+    """Both arrays in little space: ascending pairs as steps, and the bytes of equal weight side by side."""
+    values = np.concatenate([np.diff(pairs, prepend=0), times]).astype(np.int64)
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, count: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data, 16 * count, codec="zstd", asbytes=True), np.uint8).reshape(8, -1)
+    steps, times = np.ascontiguousarray(planes.T).view(np.int64).reshape(2, -1)
+    return np.cumsum(steps), times
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT, id_col: str = "doc_id",
@@ -57,25 +89,66 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT,
     No begin, end or other token is added, and nothing is cut or padded. A text that spells a special token
     gets that token, as the library does by default. Null texts are empty. One row per input row.
 
-    Each task splits its texts into pre-tokens, counts the pieces of each distinct one once, joins these counts
-    to the pre-token frequencies of each document and sums. Only counts leave a task.
+    Tasks write the frequencies of each block of texts to one row, with the block's distinct pre-tokens. The distinct
+    ones of the whole corpus are then counted once each; their counts are joined to the blocks, whose tasks multiply
+    and sum. Frequencies never leave their block, so a word in every text weighs no more than any other.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = PreTokens(definition.value)
+
+        def block() -> pa.RecordBatch:
+            whole = [splitter.whole(text) for text in texts]
+            names, pairs, times = splitter.frequencies(["" if n is not None else t for t, n in zip(texts, whole)])
+            return pa.RecordBatch.from_arrays(
+                [pa.array([uuid.uuid4().hex]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),
+                 pa.array([[n or 0 for n in whole]], pa.list_(pa.int64())), pa.array([names], pa.list_(pa.string())),
+                 pa.array([len(pairs)]), pa.array([packed(pairs, times)], pa.binary())],
+                ["block", "ids", "sizes", "whole", "names", "pairs", "frequencies"])
+
+        ids, sizes, texts, held = [], [], [], 0
+        for batch in batches:
+            for doc_id, size, text in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "n_bytes", "text"))):
+                ids.append(doc_id)
+                sizes.append(size)
+                texts.append(text)
+                held += len(text)
+                if held >= BLOCK_CHARS:
+                    yield block()
+                    ids, sizes, texts, held = [], [], [], 0
+        if ids:
+            yield block()
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(definition.value)
+        splitter = PreTokens(definition.value)
+        for batch in batches:
+            pieces = [splitter.count(name) for name in batch.column("name").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(pieces, pa.int64())], ["name", "pieces"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [counter.count(text.as_py() or "") for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_bytes"), pa.array(counts, pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens"])
+            for k in range(batch.num_rows):
+                ids, sizes, whole, counts = (batch.column(c)[k].values for c in ("ids", "sizes", "whole", "counts"))
+                tokens = whole.to_numpy().copy()
+                if counts is not None:
+                    pairs, times = unpacked(batch.column("frequencies")[k].as_py(), batch.column("pairs")[k].as_py())
+                    pieces = np.zeros(len(counts), np.int64)
+                    pieces[counts.field("place").to_numpy()] = counts.field("pieces").to_numpy()
+                    np.add.at(tokens, pairs // len(pieces), pieces[pairs % len(pieces)] * times)
+                yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(tokens)], ["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
                         text.alias("text"))
-    return texts.mapInArrow(counted, "doc_id long, n_bytes long, n_tokens long").withColumn(
-        "over_limit", F.col("n_tokens") > limit)
+    blocks = saved(texts.mapInArrow(split, "block string, ids array<long>, sizes array<long>, whole array<long>, "
+                                           "names array<string>, pairs long, frequencies binary"))
+    names = blocks.select("block", F.posexplode("names").alias("place", "name"))
+    pieces = names.select("name").distinct().mapInArrow(counted, "name string, pieces long")
+    counts = names.join(pieces, "name").groupBy("block").agg(F.collect_list(F.struct("place", "pieces")).alias("counts"))
+    return blocks.drop("names").join(counts, "block", "left").mapInArrow(
+        summed, "doc_id long, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
