@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +15,35 @@ from lakeforge.sources import read_input
 
 #: Leading tokens on the way to a leaf of the tree, after the token count.
 LEADING_TOKENS = 3
-#: Positions at which longer lines are compared, and the share of them, and of a line's characters, that may be variable.
-COMPARED, VARIABLE_SHARE = 16, 0.25
-#: Documents in which a template must recur.
-RECURRING = 2
+#: The share of a line's characters that may be numbers, and the tokens of a line that may have a variable field.
+NUMBER_SHARE, FIELD_TOKENS = 0.25, 8
+#: Different documents in which a field must take a new value each before it counts as variable.
+FIELD_DOCUMENTS = 10
 
 _NUMBER = re.compile(r"\d+")
 
 
-def parse_line(line: str) -> tuple[int, int, bytes] | None:
-    """``(leaf, line, tokens)`` hashes of a line, None for a blank one.
+def parse_line(line: str) -> tuple[int, int, list[int]] | None:
+    """``(leaf, line, fields)`` hashes of a line, None for a blank one.
 
     Numbers count as variable, the text around them does not. A line of which they make up more than
-    :data:`VARIABLE_SHARE` counts as one token, so only its exact copies match. The leaf is the token count with the
-    leading tokens; ``tokens`` holds four bytes for each compared position.
+    :data:`NUMBER_SHARE` counts as one token, so only its exact copies match. The leaf is the token count with the
+    leading tokens. ``fields`` has a hash for each stretch of up to a quarter of the tokens after them, of all tokens but
+    those: lines that differ in that stretch alone have the same one.
     """
     words = line.split()
     if not words:
         return None
     if numbers := _NUMBER.findall(line):
-        few = sum(map(len, numbers)) <= VARIABLE_SHARE * sum(map(len, words))
+        few = sum(map(len, numbers)) <= NUMBER_SHARE * sum(map(len, words))
         words = _NUMBER.sub("*", line).split() if few else [" ".join(words)]
-    count = len(words)
-    picked = words if count <= COMPARED else [words[k * (count - 1) // (COMPARED - 1)] for k in range(COMPARED)]
+    count, fields = len(words), []
     leaf = xxhash.xxh3_64_intdigest(f"{count} {' '.join(words[:LEADING_TOKENS])}")
-    return leaf - 2**63, xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63, b"".join(
-        [xxhash.xxh32_digest(word) for word in picked])
+    if count >= FIELD_TOKENS:
+        step = count // 8
+        parts = [xxhash.xxh3_64_digest(" ".join(words[k:k + step])) for k in range(LEADING_TOKENS, count, step)]
+        fields = [xxhash.xxh32_intdigest(b"".join(parts[:k] + parts[k + 2:])) - 2**31 for k in range(len(parts) - 1)]
+    return leaf - 2**63, xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63, fields
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,80 +58,44 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append(row)
                     found.append((number, parsed[1] not in seen, *parsed))
                     seen.add(parsed[1])
-        numbers, first, leaves, lines, tokens = zip(*found) if found else [[]] * 5
+        numbers, first, leaves, lines, fields = zip(*found) if found else [[]] * 5
         docs = [batch.column(name).take(pa.array(rows, pa.int64())) for name in ("doc_id", "digest")]
         yield pa.RecordBatch.from_arrays(
             [*docs, pa.array(numbers, pa.int32()), pa.array(first, pa.bool_()), pa.array(leaves, pa.int64()),
-             pa.array(lines, pa.int64()), pa.array(tokens, pa.binary())],
-            ["doc_id", "digest", "number", "first", "leaf", "line", "tokens"])
+             pa.array(lines, pa.int64()), pa.array(fields, pa.list_(pa.int32()))],
+            ["doc_id", "digest", "number", "first", "leaf", "line", "fields"])
 
 
-class Leaf:
-    """Templates of one leaf. A line joins the first template from which few enough compared tokens differ.
-
-    A line with at most v differences agrees with its template on at least one of v + 1 groups of positions,
-    so only templates that share a group are looked at.
-    """
-
-    def __init__(self, width: int) -> None:
-        self.most = int(width * VARIABLE_SHARE)
-        self.templates: list[tuple[int, np.ndarray]] = []
-        self.known: dict[tuple[int, bytes], list[int]] = {}
-
-    def template(self, line: int, tokens: bytes) -> int:
-        own = np.frombuffer(tokens, np.uint32)
-        groups = [(k, own[k::self.most + 1].tobytes()) for k in range(self.most + 1)]
-        for at in sorted({at for group in groups for at in self.known.get(group, ())}):
-            name, other = self.templates[at]
-            if np.count_nonzero(own != other) <= self.most:
-                return name
-        for group in groups:
-            self.known.setdefault(group, []).append(len(self.templates))
-        self.templates.append((line, own))
-        return line
-
-
-def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The template of each distinct line; the lines of a leaf follow each other."""
-    at, leaf = None, None
-    for batch in batches:
-        lines, tokens = batch.column("line").to_pylist(), batch.column("tokens").to_pylist()
-        names = []
-        for key, line, own in zip(batch.column("leaf").to_pylist(), lines, tokens):
-            if (key, len(own)) != at:
-                at, leaf = (key, len(own)), Leaf(len(own) // 4)
-            names.append(leaf.template(line, own))
-        yield pa.RecordBatch.from_arrays([batch.column("line"), pa.array(names, pa.int64())], ["line", "template"])
+def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Drop lines whose template recurs in other documents, but for its first occurrence.
 
-
-def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         recurring: int = RECURRING) -> DataFrame:
-    """Drop lines whose template recurs in at least ``recurring`` documents, but for its first occurrence.
-
-    A tree of fixed depth sorts the lines: by token count, then by the leading tokens, then into templates whose
-    lines differ in at most a quarter of the tokens. Numbers may differ too where they are at most a quarter of the
-    line; rows of a table, say, match only exact copies. The first occurrence is that in the document with the
-    smallest id (null last), so no passage is lost from the whole.
+    A tree of fixed depth sorts the lines: by token count, by the leading tokens, and by the tokens outside of one field.
+    A line recurs if another document has it too, numbers aside where they are at most a quarter of the line; rows of a
+    table, say, match only exact copies. Lines that differ in one field, up to a quarter of eight or more tokens, are one
+    template only if at least :data:`FIELD_DOCUMENTS` documents bring a new value: a footer with changing names, not two
+    sentences that say different things. The first occurrence is that in the document with the smallest id (null last).
 
     Returns the input with ``text_col`` shortened and two more columns, which replace any of their names:
-    ``n_lines`` (lines that aren't blank) and ``n_dropped``. Null texts stay null; repeated rows count as one document. Lines equal after their variable
-    fields are folded before they meet in a leaf, so a line that fills the corpus costs one row.
+    ``n_lines`` (lines that aren't blank) and ``n_dropped``. Null texts stay null; repeated rows count as one document.
+    Every step is an aggregation or a join, so no leaf of the tree ever meets in one task.
     """
     digest = F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), digest.alias("digest"),
                         F.col(text_col).alias("text"))
     lines = saved(texts.mapInArrow(_parsed, "doc_id long, digest binary, number int, first boolean, leaf long, line long, "
-                                            "tokens binary"))
-    distinct = lines.groupBy("leaf", "line").agg(F.any_value("tokens").alias("tokens"))
-    templates = saved(distinct.repartition("leaf").sortWithinPartitions("leaf", F.length("tokens"), "line")
-                      .mapInArrow(_matched, "line long, template long"))
-
+                                            "fields array<int>"))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")
-    counted = lines.where("first").groupBy("line").agg(F.count("*").alias("n"), F.min(order).alias("doc"))
-    common = (counted.join(templates, "line").groupBy("template").agg(F.sum("n").alias("n"), F.min("doc").alias("doc"))
-              .where(F.col("n") >= recurring))
-    common = saved(templates.join(common, "template").select("line", F.col("doc.doc_id").alias("kept_id"),
-                                                             F.col("doc.digest").alias("kept_digest")))
+    distinct = saved(lines.where("first").groupBy("leaf", "line").agg(
+        F.min(order).alias("doc"), F.max(order).alias("last"), F.any_value("fields").alias("fields")))
+    wide = distinct.where(F.size("fields") > 0).groupBy("leaf").count().where(F.col("count") >= FIELD_DOCUMENTS).select("leaf")
+    keys = ["leaf", "place", "field"]
+    varied = distinct.join(wide, "leaf", "left_semi").select("leaf", "line", "doc", F.posexplode("fields").alias("place", "field"))
+    varied = saved(varied)
+    templates = varied.groupBy(*keys, "doc").agg(F.lit(1).alias("one")).groupBy(*keys).agg(
+        F.count("*").alias("documents"), F.min("doc").alias("first")).where(F.col("documents") >= FIELD_DOCUMENTS)
+    common = (distinct.where("doc <> last").select("line", "doc")
+              .union(varied.join(templates, keys).select("line", "first")).groupBy("line").agg(F.min("doc").alias("doc")))
+    common = saved(common.select("line", F.col("doc.doc_id").alias("kept_id"), F.col("doc.digest").alias("kept_digest")))
     kept = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("kept_digest"))
     changes = (lines.select("doc_id", "digest", "line", "number").join(common, "line", "left")
                .groupBy("doc_id", "digest").agg(
