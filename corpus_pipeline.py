@@ -26,9 +26,11 @@ def remove_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that recur in other documents, and documents of which nothing else is left."""
-    shorter = drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
-    return shorter.select(*[F.length("text").cast(docs.schema[c].dataType).alias(c) if c == "n_chars" else c
-                            for c in docs.columns])
+    shorter = drop_recurring_lines(docs.select(F.struct("*").alias("document"), "doc_id", "text"))
+    row = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return shorter.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select(row.alias("document")).select("document.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,19 +39,20 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows are numbered first, so that repeated and missing ids don't matter. The numbers are written, as a second
     reading of ``docs`` could number its rows differently.
     """
-    numbered = saved(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    numbered = saved(docs.select(F.struct("*").alias("document"), "doc_id", "text",
+                                 F.monotonically_increasing_id().alias("row_number")))
     groups = near_duplicates(numbered, "row_number").select(F.col("doc_id").alias("row_number"), "component_id")
     rows = saved(groups.join(numbered.select("row_number", "doc_id"), "row_number"))
     first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_number")).alias("first"))
     copies = rows.join(first.select("first.row_number"), "row_number", "left_anti").select("row_number")
-    return rows_without(numbered, "row_number", saved(copies)).drop("row_number")
+    return rows_without(numbered, "row_number", saved(copies)).select("document.*")
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that repeat benchmark passages. The text alone decides, whatever the id."""
-    keyed = docs.withColumn("text_hash", F.xxhash64("text"))
+    keyed = docs.select(F.struct("*").alias("document"), "text", F.xxhash64("text").alias("text_hash"))
     found = find_contamination(keyed, read_input(spark, folder, "benchmark"), "text_hash").where("contaminated")
-    return rows_without(keyed, "text_hash", saved(found.select(F.col("doc_id").alias("text_hash")).distinct())).drop("text_hash")
+    return rows_without(keyed, "text_hash", saved(found.select(F.col("doc_id").alias("text_hash")).distinct())).select("document.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
