@@ -20,7 +20,7 @@ from lakeforge.sources import read_input
 
 TOKEN_LIMIT = 1024
 #: Characters of text that form a block, whose frequencies stay together in one row.
-BLOCK_CHARS = 1 << 24
+BLOCK_CHARS = 1 << 23
 #: Places where a byte-level splitter always cuts: before a single blank between two other characters.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
@@ -89,9 +89,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT,
     No begin, end or other token is added, and nothing is cut or padded. A text that spells a special token
     gets that token, as the library does by default. Null texts are empty. One row per input row.
 
-    Tasks write the frequencies of each block of texts to one row, with the block's distinct pre-tokens. The distinct
-    ones of the whole corpus are then counted once each; their counts are joined to the blocks, whose tasks multiply
-    and sum. Frequencies never leave their block, so a word in every text weighs no more than any other.
+    Tasks write the frequencies of each block of texts to one row, with the block's distinct pre-tokens. Equal ones of all
+    blocks then meet and are counted once; the counts are joined to the blocks, whose tasks multiply and sum. Frequencies
+    never leave their block, so a word in every text weighs no more than any other. A pre-token that a block holds only
+    once is counted there, which takes less than to send it.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -102,11 +103,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT,
         def block() -> pa.RecordBatch:
             whole = [splitter.whole(text) for text in texts]
             names, pairs, times = splitter.frequencies(["" if n is not None else t for t, n in zip(texts, whole)])
+            tokens = np.array([n or 0 for n in whole])
+            text, name = np.divmod(pairs, max(len(names), 1))
+            once = np.bincount(name, times, len(names)) == 1
+            here = once[name]
+            np.add.at(tokens, text[here], [splitter.count(names[k]) for k in name[here]])
+            names = [names[k] for k in np.flatnonzero(~once)]
+            pairs, times = (text * len(names) + (np.cumsum(~once) - 1)[name])[~here], times[~here]
             return pa.RecordBatch.from_arrays(
-                [pa.array([uuid.uuid4().hex]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),
-                 pa.array([[n or 0 for n in whole]], pa.list_(pa.int64())), pa.array([names], pa.list_(pa.string())),
+                [pa.array([uuid.uuid4().int >> 65]), pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())),
+                 pa.array([tokens], pa.list_(pa.int64())), pa.array([names], pa.list_(pa.string())),
                  pa.array([len(pairs)]), pa.array([packed(pairs, times)], pa.binary())],
-                ["block", "ids", "sizes", "whole", "names", "pairs", "frequencies"])
+                ["block", "ids", "sizes", "tokens", "names", "pairs", "frequencies"])
 
         ids, sizes, texts, held = [], [], [], 0
         for batch in batches:
@@ -122,16 +130,21 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT,
             yield block()
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = PreTokens(definition.value)
+        splitter, last, size = PreTokens(definition.value), None, 0
         for batch in batches:
-            pieces = [splitter.count(name) for name in batch.column("name").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(pieces, pa.int64())], ["name", "pieces"])
+            pieces = []
+            for name in batch.column("name").to_pylist():
+                if name != last:
+                    last, size = name, splitter.count(name)
+                pieces.append(size)
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("place"), pa.array(pieces, pa.int32())],
+                                             ["block", "place", "pieces"])
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                ids, sizes, whole, counts = (batch.column(c)[k].values for c in ("ids", "sizes", "whole", "counts"))
-                tokens = whole.to_numpy().copy()
+                ids, sizes, tokens, counts = (batch.column(c)[k].values for c in ("ids", "sizes", "tokens", "counts"))
+                tokens = tokens.to_numpy().copy()
                 if counts is not None:
                     pairs, times = unpacked(batch.column("frequencies")[k].as_py(), batch.column("pairs")[k].as_py())
                     pieces = np.zeros(len(counts), np.int64)
@@ -142,11 +155,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT,
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.octet_length(text).cast("long").alias("n_bytes"),
                         text.alias("text"))
-    blocks = saved(texts.mapInArrow(split, "block string, ids array<long>, sizes array<long>, whole array<long>, "
+    blocks = saved(texts.mapInArrow(split, "block long, ids array<long>, sizes array<long>, tokens array<long>, "
                                            "names array<string>, pairs long, frequencies binary"))
     names = blocks.select("block", F.posexplode("names").alias("place", "name"))
-    pieces = names.select("name").distinct().mapInArrow(counted, "name string, pieces long")
-    counts = names.join(pieces, "name").groupBy("block").agg(F.collect_list(F.struct("place", "pieces")).alias("counts"))
+    pieces = names.repartition("name").sortWithinPartitions("name").mapInArrow(counted, "block long, place int, pieces int")
+    counts = pieces.groupBy("block").agg(F.collect_list(F.struct("place", "pieces")).alias("counts"))
     return blocks.drop("names").join(counts, "block", "left").mapInArrow(
         summed, "doc_id long, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
 
