@@ -137,7 +137,7 @@ def write_snapshots(bronze: DataFrame, lake: Lake, months: Sequence[tuple[int, i
         wanted = reduce(Column.__or__, [month_predicate("data_ref", *month) for month in months], F.lit(False))
     dated = {"year": F.year("data_ref"), "month": F.month("data_ref")}
     rows = bronze.where(wanted).select(*SOURCE_COLUMNS).withColumns(dated)
-    rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").parquet(stage)
+    rows.hint("rebalance", "year", "month").write.partitionBy("year", "month").format(lake.format).save(stage)
     found = {}
     for folder in Storage(bronze.sparkSession, stage).matching(f"{stage}/year=*/month=*"):
         year, month = (int(part.split("=")[1]) for part in folder.rsplit("/", 2)[1:])
@@ -151,7 +151,7 @@ def write_snapshots(bronze: DataFrame, lake: Lake, months: Sequence[tuple[int, i
             version = table.overwrite(bronze.sparkSession.createDataFrame([], SILVER_SCHEMA), committed_at)
         folders.append(table.folder(version))
     spark = bronze.sparkSession
-    written = spark.read.schema(SILVER_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], SILVER_SCHEMA)
+    written = spark.read.schema(SILVER_SCHEMA).format(lake.format).load(folders) if folders else spark.createDataFrame([], SILVER_SCHEMA)
     return written.withColumns(dated).select("year", "month", *SOURCE_COLUMNS)
 
 

@@ -1,4 +1,4 @@
-"""Lake tables on plain Parquet: one folder of files per version of a table.
+"""Lake tables on plain files, Parquet by default: one folder per version of a table.
 
 A write goes to a draft folder, which is then renamed to the next version number. The rename is the commit: readers use
 the folder with the highest number, so a write that fails or is cut off leaves the table as it was, and of two writers
@@ -26,10 +26,14 @@ class ConflictError(RuntimeError):
 
 
 class LakeTable:
-    """A versioned Parquet table at ``path``; merges match rows by ``key``. ``sql_name``, if set, names it in SQL."""
+    """A versioned table at ``path``; merges match rows by ``key``. ``sql_name``, if set, names it in SQL.
 
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None, sql_name: str | None = None):
-        self.spark, self.path, self.key, self.sql_name = spark, path.rstrip("/"), key, sql_name
+    ``format`` is any file format that Spark reads and writes with its schema, such as ``parquet`` or ``orc``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None, sql_name: str | None = None,
+                 format: str = "parquet"):
+        self.spark, self.path, self.key, self.sql_name, self.format = spark, path.rstrip("/"), key, sql_name, format
         self.storage = Storage(spark, self.path)
         self._written: set[int] = set()
         self._name()
@@ -59,7 +63,7 @@ class LakeTable:
         version = self.version() if version is None else version
         if version < 0:
             raise FileNotFoundError(f"no table at {self.path}")
-        return self.spark.read.parquet(self.folder(version))
+        return self.spark.read.format(self.format).load(self.folder(version))
 
     # -- writes -------------------------------------------------------------------------------------
     def create_if_absent(self, schema: T.StructType, committed_at: dt.datetime | None = None) -> bool:
@@ -77,11 +81,11 @@ class LakeTable:
         """
         base = self.version() if base is None else base
         draft = f"{self.path}/{DRAFT}{uuid.uuid4().hex}"
-        df.write.parquet(draft)
+        df.write.format(self.format).save(draft)
         return self.publish(draft, committed_at, base)
 
     def publish(self, folder: str, committed_at: dt.datetime | None = None, base: int | None = None) -> int:
-        """Make an already written ``folder`` of Parquet files the next version; it moves into the table."""
+        """Make an already written ``folder`` of files the next version; it moves into the table."""
         version = (self.version() if base is None else base) + 1
         self.storage.write_text(f"{folder}/{_TIME}", utc(committed_at or dt.datetime.now(dt.timezone.utc)).isoformat())
         self.storage.mkdirs(self.path)
@@ -119,13 +123,13 @@ class LakeTable:
         if not folders:
             return self.spark.createDataFrame([], schema)
         folder = lambda path: F.element_at(F.split(path, "/"), -2)
-        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true")
+        files = (self.spark.read.format("binaryFile").option("pathGlobFilter", f"*.{self.format}").option("recursiveFileLookup", "true")
                  .load(folders).select("path", "modificationTime", folder(F.col("path")).alias("folder")))
         times = self.spark.createDataFrame([(f"{v:08d}", v, at) for v, at in due.items()],
                                            "folder string, version long, superseded_at timestamp")
         rows = times.limit(0).select("folder", F.lit(0).cast("long").alias("file_rows"))
         if due:
-            rows = (self.spark.read.parquet(*map(self.folder, due)).select(folder(F.col("_metadata.file_path")).alias("folder"))
+            rows = (self.spark.read.format(self.format).load([*map(self.folder, due)]).select(folder(F.col("_metadata.file_path")).alias("folder"))
                     .groupBy("folder").agg(F.count("*").alias("file_rows")))
         listed = files.groupBy("folder").agg(F.array_sort(F.collect_set("path")).alias("files"),
                                              F.max("modificationTime").alias("changed"))
@@ -148,22 +152,21 @@ class LakeTable:
 
 
 class Lake:
-    """A root folder that holds named lake tables."""
+    """A root folder that holds named lake tables, all in one ``format``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, format: str = "parquet"):
+        self.spark, self.root, self.format = spark, root.rstrip("/"), format
 
     def table(self, name: str, key: str | None = None, sql_name: str | None = None) -> LakeTable:
-        return LakeTable(self.spark, f"{self.root}/{name}", key, sql_name)
+        return LakeTable(self.spark, f"{self.root}/{name}", key, sql_name, self.format)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     @staticmethod
-    def for_run(spark: SparkSession, job: str) -> "Lake":
+    def for_run(spark: SparkSession, job: str, format: str = "parquet") -> "Lake":
         """A fresh lake under the session's checkpoint folder for one run of ``job``."""
         from lakeforge.session import checkpoint_root
 
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-        return Lake(spark, f"{checkpoint_root(spark).rstrip('/')}/lakeforge/{job}-{stamp}-{uuid.uuid4().hex[:8]}")
+        return Lake(spark, f"{checkpoint_root(spark).rstrip('/')}/lakeforge/{job}-{stamp}-{uuid.uuid4().hex[:8]}", format)
