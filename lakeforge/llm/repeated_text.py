@@ -150,7 +150,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                     ["doc_id", "version", "anchor", "digest", "start", "shape"])
 
     cuts = saved(texts.mapInArrow(cut, "doc_id long, version long, anchor long, digest long, start long, shape int"))
-    anchors = cuts.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that Spark joins two plain sides and can split an anchor that many pieces share.
+    anchors = saved(cuts.groupBy("anchor").count().where("count > 1").select("anchor"))
     cuts = saved(cuts.join(anchors, "anchor", "left_semi"))
     kinds = saved(cuts.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "shape")).alias("sample")))
