@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +68,13 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = [(start, end) for start, _, end in found]
+    # Where known spans start, in order, and how far they and all before them reach.
+    starts = sorted(start for start, _, _ in found)
+    reach = list(accumulate((end for _, _, end in sorted(found)), max))
     for m in _CANDIDATE.finditer(text):
         word = m.group()
-        if any(start < m.end() and m.start() < end for start, end in known) or ALLOWED.fullmatch(word):
+        before = bisect_left(starts, m.end())
+        if before and reach[before - 1] > m.start() or ALLOWED.fullmatch(word):
             continue
         threshold = next(bits for allowed, bits in CLASSES if allowed.fullmatch(word))
         found += [(m.start() + start, 3, m.start() + end) for start, end in random_spans(word, threshold)]
