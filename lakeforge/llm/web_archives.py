@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import json
 import re
 import struct
@@ -23,6 +24,8 @@ from lakeforge.sources import read_input
 
 #: Payloads of fewer bytes are always stored; a revisit record would save nothing.
 LEAST_REVISITED = 1000
+#: Payloads that a reading task holds before it passes them on.
+BATCH_BYTES = 1 << 25
 DATA_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.jsonl"
 _PAGE = "urn:x-page:"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -137,8 +140,14 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     page = lambda uri: int(uri[len(_PAGE) + 1:-1]) if uri and uri.startswith(f"<{_PAGE}") else None
+    types = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
+
+    def found(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [
+            "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
+
     for batch in batches:
-        at, file, rows = None, None, []
+        at, file, rows, held = None, None, [], 0
         for path, offset, length in zip(*(batch.column(c).to_pylist() for c in ("path", "offset", "length"))):
             if path != at:
                 if file:
@@ -148,17 +157,22 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file.seek(offset)
             headers, block = parse_record(gzip.decompress(file.read(length)))
             http, _, payload = block.partition(b"\r\n\r\n")
-            size = int(re.search(rb"(?i)content-length: (\d+)", http)[1])
-            digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
             kind = headers["WARC-Type"]
+            if kind == "response":
+                size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+            else:
+                size, payload = int(re.search(rb"(?i)content-length: (\d+)", http)[1]), None
+                digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
             rows.append((page(headers["WARC-Record-ID"]), headers.get("WARC-Target-URI"), size, digest, kind,
-                         page(headers.get("WARC-Refers-To")), payload if kind == "response" else None))
+                         page(headers.get("WARC-Refers-To")), payload))
+            held += len(payload or b"")
+            if held >= BATCH_BYTES:
+                yield found(rows)
+                rows, held = [], 0
         if file:
             file.close()
-        columns = zip(*rows) if rows else [[]] * 7
-        types = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [
-            "page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
+        if rows:
+            yield found(rows)
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
