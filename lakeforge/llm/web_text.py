@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cache
@@ -53,10 +54,16 @@ class _Builder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Node("html")]
+        self.tags: Counter[str] = Counter()
         self.head = False
         self.silent = ""
         self.depth = 0
 
+    def _end(self, at: int) -> None:
+        """End the open elements from ``at`` on."""
+        self.tags.subtract(node.tag for node in self.open[at:])
+        del self.open[at:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.head and tag == "body":
             self.silent = ""
@@ -73,17 +80,20 @@ class _Builder(HTMLParser):
         if self.head:
             return
         ended = _ENDED.get(tag, frozenset())
-        for at in range(len(self.open) - 1, 0, -1):
+        # Only open elements that the new one can end are worth a search through those inside of them.
+        sought = any(self.tags[name] for name in ended) or tag in BLOCKS and self.tags["p"]
+        for at in range(len(self.open) - 1, 0, -1) if sought else ():
             if self.open[at].tag in ended or self.open[at].tag == "p" and tag in BLOCKS:
-                del self.open[at:]
+                self._end(at)
                 break
             if self.open[at].tag in _SCOPES - ended:
                 break
         names = {name.lower() for key, value in attrs if key in ("class", "id", "role") and value for name in _NAME.findall(value)}
         node = Node(tag, frozenset(names))
         self.open[-1].pieces.append(node)
-        if tag not in VOID and len(self.open) < 400:
+        if tag not in VOID:
             self.open.append(node)
+            self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
@@ -96,9 +106,9 @@ class _Builder(HTMLParser):
         if tag == "head":
             self.head = False
             return
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if self.tags[tag] else ():
             if self.open[at].tag == tag:
-                del self.open[at:]
+                self._end(at)
                 return
             if self.open[at].tag in _SCOPES and tag not in _SCOPES:
                 return
