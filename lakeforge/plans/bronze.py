@@ -12,6 +12,7 @@ import datetime as dt
 import logging
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -142,14 +143,16 @@ def write_snapshots(bronze: DataFrame, lake: Lake, months: Sequence[tuple[int, i
     for folder in Storage(bronze.sparkSession, stage).matching(f"{stage}/year=*/month=*"):
         year, month = (int(part.split("=")[1]) for part in folder.rsplit("/", 2)[1:])
         found[year, month] = folder
-    folders = []
-    for year, month in sorted(found) if months is None else months:
-        table = lake.table(snapshot_name(base, year, month))
-        if (year, month) in found:
-            version = table.publish(found[year, month], committed_at)
-        else:
-            version = table.overwrite(bronze.sparkSession.createDataFrame([], SILVER_SCHEMA), committed_at)
-        folders.append(table.folder(version))
+
+    def replaced(month: tuple[int, int]) -> str:
+        table = lake.table(snapshot_name(base, *month))
+        if month in found:
+            return table.folder(table.publish(found[month], committed_at))
+        return table.folder(table.overwrite(bronze.sparkSession.createDataFrame([], SILVER_SCHEMA), committed_at))
+
+    # A few calls to the file system each; the months don't depend on each other.
+    with ThreadPoolExecutor(16) as pool:
+        folders = list(pool.map(replaced, sorted(found) if months is None else months))
     spark = bronze.sparkSession
     written = spark.read.schema(SILVER_SCHEMA).format(lake.format).load(folders) if folders else spark.createDataFrame([], SILVER_SCHEMA)
     return written.withColumns(dated).select("year", "month", *SOURCE_COLUMNS)
