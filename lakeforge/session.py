@@ -14,6 +14,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     the caller configured.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Tables with many folders are listed by one task per core, not by one task per folder.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(spark.sparkContext.defaultParallelism))
     checkpoint_root(spark)
     return spark
 

@@ -7,14 +7,52 @@ timestampType), e.g. a topic archive, read with a topic filter that Parquet push
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.cdc import TOPIC_SCHEMA
 
+PLACE = ["topic", "partition"]
+#: Offsets per key of the join that matches messages with ranges of offsets.
+_BLOCK = 4096
+
+
+def in_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Rows with a ``topic``, ``partition`` and ``offset`` inside one of ``ranges``, with the other columns of that range.
+
+    A range runs from ``from_offset`` up to, not including, ``until_offset``; a row comes once per range that holds it.
+    Both sides are cut into blocks of offsets, so a busy partition spreads over many tasks.
+    """
+    block = lambda offset: F.floor(offset / _BLOCK)
+    cut = ranges.where("from_offset < until_offset").withColumn(
+        "__block", F.explode(F.sequence(block(F.col("from_offset")), block(F.col("until_offset") - 1))))
+    inside = (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("until_offset"))
+    return (rows.withColumn("__block", block(F.col("offset"))).join(cut, [*PLACE, "__block"]).where(inside)
+            .select(*rows.columns, *[c for c in ranges.columns if c not in (*PLACE, "from_offset", "until_offset")]))
+
+
+def spans_of(ranges: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` spans per topic partition, numbered by ``slot``, that cover all ``ranges``; neighbours share a span."""
+    ends = ranges.groupBy(*PLACE).agg(F.min("from_offset").alias("first"), F.max("until_offset").alias("last"))
+    slot = F.floor((F.col("from_offset") - F.col("first")) * most / (F.col("last") - F.col("first")))
+    return (ranges.where("from_offset < until_offset").join(ends, PLACE).groupBy(*PLACE, slot.alias("slot"))
+            .agg(F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset")))
+
+
+def kafka_offsets(spans: Sequence[Row]) -> dict[str, str]:
+    """Options of a Kafka read that takes one span of each listed topic partition."""
+    listed: dict[str, dict[str, dict[str, int]]] = {"assign": {}, "startingOffsets": {}, "endingOffsets": {}}
+    for span in spans:
+        listed["assign"].setdefault(span.topic, []).append(span.partition)
+        listed["startingOffsets"].setdefault(span.topic, {})[str(span.partition)] = span.from_offset
+        listed["endingOffsets"].setdefault(span.topic, {})[str(span.partition)] = span.until_offset
+    return {option: json.dumps(value) for option, value in listed.items()}
+
 
 @dataclass(frozen=True)
 class TopicSource:
@@ -43,6 +81,37 @@ class TopicSource:
         df = spark.read.schema(TOPIC_SCHEMA).options(**self.options).parquet(f"{self.folder.rstrip('/')}/{self.pattern}")
         return df.where(F.col("topic").isin(list(topics))) if topics else df
 
+    def read_ranges(self, spark: SparkSession, ranges: DataFrame, most: int = 16) -> DataFrame:
+        """The records at the offsets of ``ranges`` (see :func:`in_ranges`); offsets that the topic has lost are skipped.
+
+        The source is asked only for spans of offsets around the ranges, at most ``most`` per topic partition: Kafka by
+        start and end offsets, files by a pushed filter. The list of spans is all that the driver sees.
+        """
+        spans = spans_of(ranges, most).collect()
+        if not spans:
+            return spark.createDataFrame([], TOPIC_SCHEMA)
+        if self.format == "kafka":
+            reads = [spark.read.format("kafka").options(**self.options).option("failOnDataLoss", "false")
+                     .options(**kafka_offsets([s for s in spans if s.slot == slot])).load() for slot in {s.slot for s in spans}]
+            return in_ranges(reduce(DataFrame.unionByName, reads), ranges)
+
+        def covered(some: Sequence[Row]) -> Column:
+            if len(some) > 1:  # Halves keep the condition shallow.
+                return covered(some[:len(some) // 2]) | covered(some[len(some) // 2:])
+            span = some[0]
+            return ((F.col("topic") == span.topic) & (F.col("partition") == span.partition)
+                    & (F.col("offset") >= span.from_offset) & (F.col("offset") < span.until_offset))
+
+        return in_ranges(self.read_batch(spark).where(covered(spans)), ranges)
+
+    def extents(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
+        """Per topic partition the first offset and the one after the last, as ``from_offset`` and ``until_offset``.
+
+        Only the records' places are read from files. Where a Kafka broker can list its offsets, take its list instead.
+        """
+        return self.read_batch(spark, topics).groupBy(*PLACE).agg(
+            F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"))
+
     def read_stream(self, spark: SparkSession, topics: Sequence[str] | None = None,
                     starting_offsets: str = "earliest", max_per_trigger: int | None = None) -> DataFrame:
         """An unbounded read; progress lives in the checkpoint of the query that consumes it."""
