@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,30 @@ def newest_source_rows(source: DataFrame, as_of: dt.datetime) -> DataFrame:
     return conform_rows(latest_per_key(source.select(*SOURCE_COLUMNS), ["id"], ["data_ref", "col1", "col2"]), as_of).select(*BRONZE_COLUMNS)
 
 
+def merge_increments(source: DataFrame, bronze: LakeTable, start: dt.datetime, end: dt.datetime, every: dt.timedelta) -> DataFrame:
+    """Merge all source changes after ``start`` into bronze by loads that leave no gap; returns bronze.
+
+    Each load takes what changed since the one before; the last, at ``end``, also takes rows dated later. For a source
+    without deletes and repeated ids, bronze then holds what a full load would give.
+    """
+    changes, before = saved(source.select(*SOURCE_COLUMNS).where(F.col("data_ref") > ts_lit(start))), start
+    while before < end:
+        now = min(before + every, end)
+        later = F.col("data_ref") > ts_lit(before)
+        window = changes.where(later if now == end else later & (F.col("data_ref") <= ts_lit(now)))
+        merge_into(bronze, newest_source_rows(window, now), committed_at=now)
+        before = now
+    return bronze.read()
+
+
+def rows_held(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every row (without its load time) that one of ``tables`` holds, and in column ``<name>_rows`` how often each does."""
+    tagged = [rows.select(*SOURCE_COLUMNS, *[F.lit(int(name == other)).alias(f"{other}_rows") for other in tables])
+              for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, tagged).groupBy(*SOURCE_COLUMNS).agg(
+        *[F.sum(f"{name}_rows").alias(f"{name}_rows") for name in tables])
+
+
 def replay_day(source: LakeTable, requests: DataFrame, bronze: LakeTable, lake: Lake, day: dt.datetime) -> DataFrame:
     """Run the schedule of ``day`` and return bronze after its last load.
 

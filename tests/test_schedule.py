@@ -4,7 +4,7 @@ import os
 import pytest
 
 from lakeforge.plans import schedule as S
-from lakeforge.plans.bronze import BRONZE_COLUMNS, UTC, load_bronze_batch
+from lakeforge.plans.bronze import BRONZE_COLUMNS, UTC, full_load, load_bronze_batch
 from lakeforge.sources.files import read_input
 from lakeforge.sources.lake import Lake
 from tests.support import assert_same, norm_rows, spark_rows
@@ -34,3 +34,17 @@ def test_bronze_equals_a_plain_replay_of_its_loads(spark, data_dir, tmp_path, fo
         known = {row[0] for row in rows}
         rows = [window.get(row[0], row) for row in rows] + [row for key, row in window.items() if key not in known]
     assert spark_rows(got) == norm_rows(rows)
+
+
+def test_increments_without_gaps_give_the_full_table(spark, tmp_path):
+    at = lambda hour: dt.datetime(2024, 3, 31, hour, tzinfo=UTC)
+    # Source rows made up for the test: unchanged, changed on the edge of a load, changed twice, new, and dated after the last load.
+    then = [(1, "a", None, at(0)), (2, "b", "x", at(0)), (3, "c", "y", None), (4, "d", "z", at(0))]
+    now = [(1, "a", None, at(0)), (2, "B", None, at(2)), (3, "C", "y", at(3)), (4, "D", "z", at(9)), (5, None, "n", at(1))]
+    rows = lambda values: spark.createDataFrame(values, "id long, col1 string, col2 string, data_ref timestamp")
+    bronze = Lake(spark, str(tmp_path)).table("bronze", key="id")
+    full_load(rows(then), bronze, at(0))
+    merged = S.merge_increments(rows(now), bronze, at(0), at(5), dt.timedelta(hours=2))
+    assert bronze.version() == 4  # An empty table, the full load and three merges.
+    held = S.rows_held({"full": rows(now), "merged": merged})
+    assert held.count() == 5 and held.where("full_rows <> 1 or merged_rows <> 1").isEmpty()
