@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.llm.common import connected_components, marked, saved
@@ -16,7 +16,7 @@ from lakeforge.sources import read_input
 SHINGLE_WORDS = 5
 #: Signature layout. At a similarity of 0.75 a pair shares no band with probability (1 - 0.75^5)^32 = 0.0002.
 BANDS, BAND_ROWS = 32, 5
-#: Shingles compared in one task. Larger groups are split into blocks, and every pair of blocks is a task.
+#: Shingles compared in one task. Larger cells are split into blocks.
 BLOCK_SHINGLES = 4_000_000
 
 _WORD_WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -80,18 +80,19 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "digest", "bands"])
 
 
-def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def linked_pairs(sets: list[np.ndarray], known: list[int] | None = None) -> list[tuple[int, int]]:
     """Links with 100 * intersection >= 75 * union that join the same groups as all such links do.
 
-    A set is compared with all others at once. As soon as the sets not yet used that way lie in one group, no
-    link between groups can be left.
+    Sets with equal ``known`` are in one group from the start. A set is compared with all others at once. As soon
+    as the sets not yet used that way lie in one group, no link between groups can be left.
     """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
     starts = np.concatenate([[0], np.cumsum(sizes)])
     _, ids = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     marked = np.zeros(int(ids.max()) + 1, np.int32)
-    group, waiting = np.arange(len(order)), np.ones(len(order), bool)
+    group = np.arange(len(order)) if known is None else np.unique([known[i] for i in order], return_inverse=True)[1]
+    waiting = np.ones(len(order), bool)
     found = []
     while len(open_groups := np.unique(group[waiting])) > 1:
         largest = open_groups[np.argmax(np.bincount(group[waiting], minlength=len(order))[open_groups])]
@@ -114,21 +115,78 @@ def linked_pairs(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links within each cell; the rows of a cell follow each other."""
     def links() -> pa.RecordBatch:
-        pairs = linked_pairs(sets) if len(sets) > 1 else []
+        pairs = linked_pairs(sets, known) if len(sets) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([ids[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    cell, ids, sets = None, [], []
+    cell, ids, known, sets = None, [], [], []
     for batch in batches:
-        for key, left, right, doc_id, text in zip(*(batch.column(i) for i in range(5))):
-            at = (key.as_py(), left.as_py(), right.as_py())
+        for anchor, left, right, doc_id, group, text in zip(*(batch.column(i) for i in range(6))):
+            at = (anchor.as_py(), left.as_py(), right.as_py())
             if at != cell:
                 yield links()
-                cell, ids, sets = at, [], []
-            ids.append(doc_id.as_py())
-            sets.append(shingles(text.as_py()))
+                cell, ids, known, sets = at, [], [], []
+            if len(found := shingles(text.as_py())):
+                ids.append(doc_id.as_py())
+                known.append(group.as_py())
+                sets.append(found)
     yield links()
 
 
+def candidate_cells(signed: DataFrame) -> DataFrame:
+    """``(anchor, doc_id, n_shingles)``: each document beside the smallest id of every band that it shares.
+
+    Whoever shares a band also shares a cell. A cell only holds documents that have a band in common with its
+    anchor, so cells don't grow into each other over chains of documents with a little text in common.
+    """
+    banded = signed.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("anchor"), F.max("doc_id").alias("last")).where("anchor < last")
+    return (banded.join(shared.select("band", "anchor"), "band").groupBy("anchor", "doc_id")
+            .agg(F.max("n_shingles").alias("n_shingles")))
+
+
+def _links(texts: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` within the cells (``anchor``, ``left``, ``right``) that ``placed`` puts documents into."""
+    keys = ["anchor", "left", "right"]
+    listed = marked(texts.where("text is not null"), "doc_id", placed.select("doc_id")).where("listed").select("row.*")
+    cells = listed.join(placed, "doc_id").select(*keys, "doc_id", "known", "text")
+    return cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compared, "a long, b long")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+
+
+def _every(blocks: str) -> Column:
+    return F.explode(F.expr(f"sequence(0, {blocks} - 1)"))
+
+
+def _groups(texts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Groups ``(node, component)`` over the links within ``cells``.
+
+    A cell too large for one task is cut into blocks, each with the anchor added. That already joins most members
+    of a large group of near copies. Only those still apart from their anchor then meet the other blocks.
+    """
+    size = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
+    placed = saved(cells.join(cells.groupBy("anchor").agg(size.alias("blocks")), "anchor").withColumn("own", _block("blocks")))
+    anchors = placed.where("doc_id = anchor").select("anchor", "doc_id", _every("blocks").alias("left"))
+    first = placed.select("anchor", "doc_id", F.col("own").alias("left")).union(anchors).distinct()
+    groups = connected_components(_links(texts, first.select("*", F.lit(0).alias("right"), F.col("doc_id").alias("known"))))
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return groups
+
+    known = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "known", F.coalesce("component", "doc_id")).drop("component")
+    joined = known.where("doc_id = anchor").select("anchor", F.col("known").alias("joined"))
+    known = saved(known.join(joined, "anchor"))
+    apart = known.where("known <> joined")
+    apart = apart.join(apart.groupBy("anchor").agg(size.alias("parts")), "anchor").withColumn("part", _block("parts"))
+    parts = apart.select("anchor", "parts").distinct()
+    second = known.join(parts, "anchor").select("anchor", _every("parts").alias("left"), F.col("own").alias("right"), "doc_id", "known")
+    second = second.union(apart.select("anchor", F.col("part").alias("left"), _every("blocks").alias("right"), "doc_id", "known"))
+    return connected_components(groups.toDF("a", "b").union(_links(texts, second.distinct())))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of at least 0.75.
 
@@ -136,8 +194,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links, its own included) and ``kept`` (whether it has that id).
 
     Equal shingle sets are first folded into one, so a group of copies costs as much as one document. The rest
-    is banded, documents that share a band form candidate groups, and the full texts of each candidate group
-    are compared. A group with too many shingles for one task is split into blocks that are compared pairwise.
+    is banded, documents that share a band meet in a cell, and the full texts of each cell are compared. Groups are
+    joined over confirmed links alone. A cell with too many shingles for one task is split into blocks.
 
     Null or blank texts have no shingles and link with nothing. A row with a null id joins the group of its
     exact copies and is otherwise alone. Repeated ids are one node: their rows share a component.
@@ -149,23 +207,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     folded = signed.select("doc_id", "n_shingles", "digest").join(copies, "digest", "left")
 
     single = signed.join(copies, "digest", "left").where("first_id is null or doc_id = first_id")
-    banded = single.where("doc_id is not null").select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    groups = connected_components(banded.join(shared.select("band", "a"), "band").select("a", F.col("doc_id").alias("b")))
-
-    members = saved(groups.join(signed.select(F.col("doc_id").alias("node"), "n_shingles"), "node"))
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = members.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks").distinct()
-    cells = marked(texts.where("text is not null"), "doc_id", placed.select("doc_id")).where("listed").select(
-        "row.*").join(placed, "doc_id")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    cells = cells.select("component", "doc_id", "text", own.alias("own"),
-                         F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-    cells = cells.select("component", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"),
-                         "doc_id", "text")
-    keys = ["component", "left", "right"]
-    links = cells.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compared, "a long, b long")
-    found = connected_components(links)
+    found = _groups(texts, candidate_cells(single))
 
     first = F.coalesce("first_id", "doc_id")
     return (folded.withColumn("node", first).join(found, "node", "left")
