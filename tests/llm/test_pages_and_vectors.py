@@ -86,3 +86,10 @@ def test_vectors_match_all_pairs(spark, monkeypatch, cell_rows):
             component[i] = min([component[i], *(component[j] for j in others)])
     got = near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>, label int")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (len(near.get(i, ())), component[i]) for i in range(len(rows))}
+
+
+def test_empty_tables(spark, tmp_path):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    assert extract_text(pages).collect() == []
+    assert read_archives(write_archives(pages, str(tmp_path / "archives"))).collect() == []
+    assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label string")).collect() == []
