@@ -218,8 +218,7 @@ def count_silver_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     session.prepare(spark)
     lake = Lake.for_run(spark, "count_silver_snapshot")
     refresh_silver(read_input(spark, folder, "bronze_batch"), lake, 2024, 3, committed_at=AS_OF)
-    snapshot = lake.table(snapshot_name(SILVER_BASE, 2024, 3)).read()
-    return snapshot.agg(F.count(F.lit(1)).alias("rows"))
+    return lake.table(snapshot_name(SILVER_BASE, 2024, 3)).count_rows()
 
 
 def refresh_medallion_job(spark: SparkSession, folder: str) -> DataFrame:

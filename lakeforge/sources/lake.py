@@ -65,6 +65,18 @@ class LakeTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.spark.read.format(self.format).load(self.folder(version))
 
+    def count_rows(self) -> DataFrame:
+        """Number of rows of the current version (column ``rows``), summed up from the file footers alone.
+
+        Spark does so only in its second file reader, which this count turns on in a session of its own.
+        """
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set(f"spark.sql.{self.format}.aggregatePushdown", "true")
+        rows = session.read.format(self.format).load(self.folder(self.version()))
+        # Footers of an empty table add up to null, which greatest() ignores.
+        return rows.agg(F.count(F.lit(1)).alias("rows")).select(F.greatest("rows", F.lit(0)).cast("long").alias("rows"))
+
     # -- writes -------------------------------------------------------------------------------------
     def create_if_absent(self, schema: T.StructType, committed_at: dt.datetime | None = None) -> bool:
         """Create an empty table with ``schema``; an existing table is left alone. Returns True if created."""

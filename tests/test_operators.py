@@ -201,3 +201,15 @@ def test_latest_non_null_value_survives_tombstone(spark):
                                "key binary, value binary, topic string, partition int, offset bigint")
     (row,) = compact_latest(df).collect()
     assert bytes(row["value"]) == b"b" and row["offset"] == 2
+
+
+@pytest.mark.parametrize("format", ["parquet", "orc"])
+def test_rows_are_counted_from_footers(spark, tmp_path, format):
+    table = Lake(spark, str(tmp_path), format).table("t")
+    table.overwrite(spark.range(0).selectExpr("id", "'x' AS name"))
+    assert table.count_rows().collect() == [(0,)]
+    table.overwrite(spark.range(1000).repartition(3).selectExpr("nullif(id, 5) AS id", "'x' AS name"))
+    counted = table.count_rows()
+    assert counted.collect() == [(1000,)]
+    assert "PushedAggregation: [COUNT(*)]" in counted._jdf.queryExecution().toString()
+    assert table.read().count() == 1000
