@@ -167,15 +167,16 @@ def _groups(texts: DataFrame, cells: DataFrame) -> DataFrame:
     of a large group of near copies. Only those still apart from their anchor then meet the other blocks.
     """
     size = F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int")
-    placed = saved(cells.join(cells.groupBy("anchor").agg(size.alias("blocks")), "anchor").withColumn("own", _block("blocks")))
+    cells = saved(cells)
+    sizes = saved(cells.groupBy("anchor").agg(size.alias("blocks")).where("blocks > 1"))
+    placed = cells.join(sizes, "anchor", "left").fillna(1, ["blocks"]).withColumn("own", _block("blocks"))
     anchors = placed.where("doc_id = anchor").select("anchor", "doc_id", _every("blocks").alias("left"))
     first = placed.select("anchor", "doc_id", F.col("own").alias("left")).union(anchors).distinct()
     groups = connected_components(_links(texts, first.select("*", F.lit(0).alias("right"), F.col("doc_id").alias("known"))))
-    large = placed.where("blocks > 1")
-    if large.isEmpty():
+    if sizes.isEmpty():
         return groups
 
-    known = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+    known = placed.where("blocks > 1").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "known", F.coalesce("component", "doc_id")).drop("component")
     joined = known.where("doc_id = anchor").select("anchor", F.col("known").alias("joined"))
     known = saved(known.join(joined, "anchor"))
