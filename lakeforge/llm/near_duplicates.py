@@ -203,8 +203,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     signed = saved(texts.mapInArrow(_signed, "doc_id long, n_shingles long, digest binary, bands array<long>"))
-    copies = signed.where("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = saved(signed.where("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     folded = signed.select("doc_id", "n_shingles", "digest").join(copies, "digest", "left")
 
     single = signed.join(copies, "digest", "left").where("first_id is null or doc_id = first_id")
