@@ -70,6 +70,18 @@ def test_known_letters(spark):
     assert row["s"] == "MJRGNQSGMJHSDBSMITSF"
 
 
+def test_letters_in_bulk_are_those_of_single_columns(spark):
+    from lakeforge.functions.columns import random_letters
+
+    got = CR.generate_table(spark, 1001, 11, 120, 7)
+    want = spark.range(1, 1002).select("id", *[random_letters("id", c, 120, 7).alias(f"col{c}") for c in range(1, 12)])
+    assert got.columns == want.columns and spark_rows(got) == spark_rows(want)
+
+
+def test_long_tables_are_dealt_to_many_tasks(spark):
+    assert CR.generate_table(spark, 1_000_000, 60, 600).rdd.getNumPartitions() >= 180
+
+
 def test_empty_batch_counts_zero(spark):
     from lakeforge.operators.changes import change_counts, classify_changes
 
