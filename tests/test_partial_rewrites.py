@@ -84,6 +84,16 @@ def test_repair_survives_a_stop_and_finds_nothing_afterwards(spark, small, tmp_p
     assert log.rows.read().count() == len(places)
 
 
+def test_journal_meets_messages_without_a_broadcast(spark):
+    journal = spark.createDataFrame([(k, "t", 0, 10 * k, 10 * k + 10, dt.datetime(2024, 1, 1)) for k in range(50)], JOURNAL_SCHEMA)
+    messages = spark.range(600).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    extents = spark.createDataFrame([("t", 0, 0, 600)], RANGES)
+    logged = in_ranges(messages, times_logged(journal, extents), many=True)
+    assert spark_rows(logged) == sorted([("t", 0, k, int(k < 500)) for k in range(600)], key=repr)
+    plan = logged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in plan and "BuildLeft" not in plan  # On the right are the extents.
+
+
 def test_spans_cover_all_ranges_and_stay_few(spark):
     ranges = [("t", 0, 10 * k, 10 * k + 3) for k in range(100)] + [("t", 1, 5, 6), ("t", 2, 4, 4)]
     spans = spans_of(spark.createDataFrame(ranges, RANGES), 4).collect()
