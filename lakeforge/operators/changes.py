@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeforge.sources.files import saved
+
 
 def distinct_requests(requests: DataFrame, key: str = "req_id") -> DataFrame:
     """Requests with retried copies counted once (a retry repeats the whole row)."""
@@ -57,7 +59,7 @@ def dense_sequence(df: DataFrame, order_by: Sequence[Column | str], out: str, st
     ordered = df.orderBy(*order_by).withColumn("__mid", F.monotonically_increasing_id())
     ordered = ordered.withColumns({"__part": F.shiftright("__mid", 33),
                                    "__pos": F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))})
-    ordered = ordered.checkpoint(eager=True)
+    ordered = saved(ordered)
     sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__before"))

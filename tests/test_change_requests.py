@@ -82,6 +82,19 @@ def test_long_tables_are_dealt_to_many_tasks(spark):
     assert CR.generate_table(spark, 1_000_000, 60, 600).rdd.getNumPartitions() >= 180
 
 
+def test_numbering_a_small_batch_leaves_few_tasks(spark):
+    from lakeforge.operators.changes import dense_sequence
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        numbered = dense_sequence(spark.range(0, 400, 1, 8), ["id"], "n", 11)
+        assert spark_rows(numbered) == spark_rows(spark.range(400).selectExpr("id", "id + 11 AS n"))
+        assert numbered.rdd.getNumPartitions() <= 16
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_empty_batch_counts_zero(spark):
     from lakeforge.operators.changes import change_counts, classify_changes
 
