@@ -139,8 +139,11 @@ def candidate_cells(signed: DataFrame) -> DataFrame:
     anchor, so cells don't grow into each other over chains of documents with a little text in common.
     """
     banded = signed.where("doc_id is not null").select("doc_id", "n_shingles", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("anchor"), F.max("doc_id").alias("last")).where("anchor < last")
-    return (banded.join(shared.select("band", "anchor"), "band").groupBy("anchor", "doc_id")
+    shared = saved(banded.groupBy("band").agg(F.min("doc_id").alias("anchor"), F.max("doc_id").alias("last"))
+                   .where("anchor < last").select("band", "anchor"))
+    # Few bands are shared. The others are dropped before the join has to shuffle them.
+    members = marked(banded, "band", shared.select("band")).where("listed").select("row.*")
+    return (members.join(shared, "band").groupBy("anchor", "doc_id")
             .agg(F.max("n_shingles").alias("n_shingles")))
 
 
@@ -188,6 +191,14 @@ def _groups(texts: DataFrame, cells: DataFrame) -> DataFrame:
     return connected_components(groups.toDF("a", "b").union(_links(texts, second.distinct())))
 
 
+def _one_of_each(signed: DataFrame, copies: DataFrame) -> DataFrame:
+    """``signed`` with only the first of equal shingle sets; sets that stand there once pass without a shuffle."""
+    short = F.xxhash64("digest").alias("short")
+    found = marked(signed.select("*", short), "short", copies.select(short))
+    repeated = found.where("listed").select("row.*").join(copies, "digest", "left").where("first_id is null or doc_id = first_id")
+    return found.where("not listed").select("row.*").union(repeated.select(*signed.columns, "short")).drop("short")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of five-word shingles have a Jaccard similarity of at least 0.75.
 
@@ -207,8 +218,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     folded = signed.select("doc_id", "n_shingles", "digest").join(copies, "digest", "left")
 
-    single = signed.join(copies, "digest", "left").where("first_id is null or doc_id = first_id")
-    found = _groups(texts, candidate_cells(single))
+    found = _groups(texts, candidate_cells(_one_of_each(signed, copies)))
 
     first = F.coalesce("first_id", "doc_id")
     return (folded.withColumn("node", first).join(found, "node", "left")
