@@ -58,12 +58,15 @@ def _result_columns(target: DataFrame, source: DataFrame, evolve: bool) -> list[
 
 
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update_cols: Sequence[str] | None = None,
-               insert_cols: Sequence[str] | None = None, evolve: bool = False) -> DataFrame:
+               insert_cols: Sequence[str] | None = None, evolve: bool = False, held: DataFrame | None = None) -> DataFrame:
     """All rows of ``target`` after merging ``source`` into it by ``keys``.
 
     ``update_cols`` (default: every source column) are set on matched rows, other columns keep their
     target values; ``insert_cols`` (default: every source column) are filled on inserted rows, the rest are
     null. With ``evolve``, source-only columns are appended to the result (null on untouched rows).
+
+    To find the inserts, the target's keys are read a second time. A caller that knows which keys the target has passes
+    them as ``held``; it may leave out keys that the source lacks.
     """
     keys = list(keys)
     update_cols = list(source.columns) if update_cols is None else list(update_cols)
@@ -93,7 +96,8 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update
     joined = t.join(s, cond_all, "left")
     matched = F.col(_S).isNotNull()
     updated = joined.select(*[pick(f, matched, F.lit(False)) for f in fields])
-    hit_keys = (t.join(s.select(*[f"s_{k}" for k in keys]), cond_all, "left_semi")
+    known = t if held is None else held.select(*[F.col(k).alias(f"t_{k}") for k in keys])
+    hit_keys = (known.join(s.select(*[f"s_{k}" for k in keys]), cond_all, "left_semi")
                 .select(*[F.col(f"t_{k}").alias(f"s_{k}") for k in keys]).distinct())
     inserts = s.join(hit_keys, [f"s_{k}" for k in keys], "left_anti")
     inserted = inserts.select(*[pick(f, F.lit(False), F.lit(True), False) for f in fields])
@@ -102,16 +106,17 @@ def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], update
 
 def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] | None = None,
                insert_cols: Sequence[str] | None = None, evolve: bool = False,
-               committed_at: dt.datetime | None = None) -> int:
+               committed_at: dt.datetime | None = None, held: DataFrame | None = None, base: int | None = None) -> int:
     """Merge ``source`` into a lake table by its key, as a new version whose number is returned.
 
     An ambiguous match fails with :class:`AmbiguousMergeError` before anything is written; the target is searched for
     one only if a source key repeats. If another writer commits to the table meanwhile, the merge fails rather than
-    undo that commit.
+    undo that commit. Keys passed as ``held`` (see :func:`merge_rows`) are those of version ``base``; the merge also fails
+    if that is no longer the current one.
     """
     if not table.key:
         raise ValueError("merge_into needs a table with a key")
-    base = table.version()
+    base = table.version() if base is None else base
     source, target = saved(source), table.read(base)
     if evolve:
         for f in source.schema.fields:
@@ -119,4 +124,4 @@ def merge_into(table: LakeTable, source: DataFrame, update_cols: Sequence[str] |
                 raise TypeError(f"column {f.name} changes type from {target.schema[f.name].dataType} to {f.dataType}")
     if not source.where(F.col(table.key).isNotNull()).groupBy(table.key).count().where("count > 1").isEmpty():
         check_unambiguous(target, source, [table.key])
-    return table.overwrite(merge_rows(target, source, [table.key], update_cols, insert_cols, evolve), committed_at, base)
+    return table.overwrite(merge_rows(target, source, [table.key], update_cols, insert_cols, evolve, held), committed_at, base)

@@ -18,6 +18,9 @@ from lakeforge.plans.change_requests import apply_requests
 from lakeforge.sources.files import read_input, saved
 from lakeforge.sources.lake import Lake, LakeTable
 
+#: New ids that one task lists.
+IDS_PER_TASK = 1_000_000
+
 
 def newest_source_rows(source: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Of each id the source row with the greatest change time and values (null is lowest), stamped ``as_of``."""
@@ -55,11 +58,16 @@ def replay_day(source: LakeTable, requests: DataFrame, bronze: LakeTable, lake:
     source changes of that hour; what changed in between stays missing. The month's silver snapshot follows the 01:00
     load, the vacuum that of 02:00. The tables may have any format that :class:`LakeTable` takes.
     """
-    requests, max_key = saved(requests), None
+    requests, version = saved(requests), source.version()
+    # Requests change no id and add only ids above the largest, so the ids they probe are looked up once for the day.
+    largest = max_key = source.read(version).agg(F.max("id")).first()[0] or 0
+    probed = saved(source.read(version).select("id").join(requests.select(F.col("probe_id").alias("id")), "id", "left_semi"))
     for hour in range(1, 25):
         now, before = day + dt.timedelta(hours=hour), day + dt.timedelta(hours=hour - 1)
         arrived = (F.col("requested_at") >= ts_lit(before)) & (F.col("requested_at") < ts_lit(now))
-        max_key = apply_requests(source, requests.where(arrived), committed_at=now, max_key=max_key)["max_key"]
+        added = source.spark.range(largest + 1, max_key + 1, numPartitions=1 + (max_key - largest) // IDS_PER_TASK)
+        applied = apply_requests(source, requests.where(arrived), now, max_key, probed.unionByName(added), version)
+        max_key, version = applied["max_key"], applied["version"]
         if hour == 1 or hour % 2 == 0:
             window = filter_window(source.read(), "data_ref", before, now)
             merge_into(bronze, newest_source_rows(window, now), committed_at=now)
