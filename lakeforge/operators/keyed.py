stream_dedup_messages: messages are hashed once and old ones leave before grouping

Symptom: Each micro-batch was kept in memory with all message texts, hashed anew for every step, and grouped in full twice just to renew the state.
Evidence: For 502,457 messages the kept batch took 326 MB and was read five times; finding the newest time and writing the state shuffled 86 MB each, though the state holds one hour.
Fix: The batch keeps digests instead of texts. The newest time comes from a plain maximum, and older messages are dropped before the state is grouped. The running maximum joins only keys that an earlier range of offsets has a value for.
Effect: at 1 GB of input CPU 403 -> 325 s, shuffle 3.92 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 17.43 -> 3.48 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 1753 -> 933 s, shuffle 23.65 -> 11.02 GB, spill 0.00 -> 0.00 GB, read 71.36 -> 21.06 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 450 -> 310 s, shuffle 3.92 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 17.43 -> 3.48 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -78,7 +78,8 @@ def running_max_in_key(df: DataFrame, keys: Sequence[str], order_col: str, colum
     d = d.withColumn("__in_seg", F.max(column).over(w))
     summary = d.groupBy(*keys, seg).agg(F.max(column).alias("__seg_max"))
     ws = Window.partitionBy(*keys).orderBy(seg).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, seg, F.max("__seg_max").over(ws).alias("__before"))
+    # Most keys lie in one segment and have nothing to hand on.
+    summary = summary.select(*keys, seg, F.max("__seg_max").over(ws).alias("__before")).where("__before is not null")
     d = _join_summary(d, summary, keys + [seg])
     return d.withColumn(out, F.greatest(F.col("__in_seg"), F.col("__before"))).drop(seg, "__in_seg", "__before")
 

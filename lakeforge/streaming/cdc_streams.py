@@ -202,8 +202,13 @@ PASSED_SCHEMA = T.StructType([
 ])
 
 
-def dedup_batch(records: DataFrame, state: DataFrame, horizon: dt.timedelta) -> tuple[DataFrame, DataFrame]:
-    """``(passed, new_state)`` for one micro-batch.
+def digested(records: DataFrame) -> DataFrame:
+    """Messages with the SHA-256 ``digest`` and the ``size`` of their value in its place, both null if it is null."""
+    return records.select(*PASSED_SCHEMA.fieldNames(), "key", F.sha2("value", 256).alias("digest"), F.length("value").alias("size"))
+
+
+def dedup_batch(messages: DataFrame, state: DataFrame, horizon: dt.timedelta) -> tuple[DataFrame, DataFrame]:
+    """``(passed, new_state)`` for the :func:`digested` messages of one micro-batch.
 
     A message with a value is a copy when an earlier message (an earlier batch, or a smaller offset in
     this batch) of the same topic has equal key and value bytes and a broker time at most ``horizon``
@@ -211,23 +216,22 @@ def dedup_batch(records: DataFrame, state: DataFrame, horizon: dt.timedelta) ->
     value), the latest broker time seen, and drops entries older than the horizon behind the newest time.
     """
     group = ["topic", "key", "digest", "size"]
-    r = records.withColumns({"digest": F.sha2("value", 256), "size": F.length("value")})
-    live = r.where(F.col("value").isNotNull())
+    valued = messages.where(F.col("size").isNotNull())
     # Latest broker time among earlier copies, computed per (copy group, offset segment) so that one group
     # of copies holding a large share of the batch is still spread over many tasks.
-    live = running_max_in_key(live, group, "offset", "timestamp", "__prev")
+    live = running_max_in_key(valued, group, "offset", "timestamp", "__prev")
     s = state.select(*[F.col(c) for c in group], F.col("last_ts").alias("__state"))
     live = live.join(s, [live[c].eqNullSafe(s[c]) for c in group], "left").drop(*[s[c] for c in group])
     prev = F.greatest("__prev", "__state")
     secs = int(horizon.total_seconds())
     copy = prev.isNotNull() & (F.col("timestamp") <= prev + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(secs)))
     passed = (live.where(~copy).select(*PASSED_SCHEMA.fieldNames())
-              .unionByName(r.where(F.col("value").isNull()).select(*PASSED_SCHEMA.fieldNames())))
-    seen = live.groupBy(*group).agg(F.max("timestamp").alias("last_ts"))
-    merged = state.unionByName(seen).groupBy(*group).agg(F.max("last_ts").alias("last_ts"))
-    newest = merged.agg(F.max("last_ts")).first()[0]
-    new_state = merged if newest is None else merged.where(F.col("last_ts") >= F.lit(newest) - horizon)
-    return passed, new_state
+              .unionByName(messages.where(F.col("size").isNull()).select(*PASSED_SCHEMA.fieldNames())))
+    seen = state.unionByName(valued.select(*group, F.col("timestamp").alias("last_ts")))
+    newest = seen.agg(F.max("last_ts")).first()[0]
+    if newest is not None:  # Before the grouping, so that only what the state keeps is shuffled.
+        seen = seen.where(F.col("last_ts") >= F.lit(newest) - horizon)
+    return passed, seen.groupBy(*group).agg(F.max("last_ts").alias("last_ts"))
 
 
 def dedup_stream(spark: SparkSession, topic: TopicSource, output: str, state: str, checkpoint: str,
@@ -237,7 +241,7 @@ def dedup_stream(spark: SparkSession, topic: TopicSource, output: str, state: st
     passed_on, seen = BatchTable(spark, output, PASSED_SCHEMA), BatchTable(spark, state, DEDUP_STATE_SCHEMA)
 
     def each(records: DataFrame, batch_id: int) -> None:
-        batch = records.persist()
+        batch = digested(records).persist()
         try:
             passed, new_state = dedup_batch(batch, seen.read(before=batch_id), horizon)
             passed_on.append(passed, batch_id)

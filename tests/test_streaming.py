@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.plans import cdc as C
 from lakeforge.streaming import jobs as S
-from lakeforge.streaming.cdc_streams import declare_log_schema, fold_log, ingest_cdc, log_rows, log_schema, windowed_op_counts
+from lakeforge.streaming.cdc_streams import declare_log_schema, dedup_batch, digested, fold_log, ingest_cdc, log_rows, log_schema, windowed_op_counts
 from lakeforge.sources.batches import BatchTable
 from lakeforge.sources.lake import Lake
 from lakeforge.sources.storage import Storage
@@ -173,3 +173,25 @@ def test_empty_images_can_be_left_out(spark):
     records = spark.createDataFrame([(t and t.encode(),) for t in texts], "value binary")
     assert log_rows(records).count() == 3
     assert [r.id for r in log_rows(records, drop_empty=True).collect()] == [1]
+
+
+def _messages(spark, rows):
+    """Messages made up for a test from (offset, minute, key, value)."""
+    at = lambda minute: dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    return spark.createDataFrame([(k and k.encode(), None if v is None else v.encode(), "t", 0, o, at(m)) for o, m, k, v in rows],
+                                 "key binary, value binary, topic string, partition int, offset long, timestamp timestamp")
+
+
+def test_deduplication_keeps_only_what_the_horizon_needs(spark):
+    hour, wide = dt.timedelta(hours=1), 1 << 17  # Offsets so far apart lie in different segments.
+    first = _messages(spark, [(0, 0, "a", "x"), (1, 60, "a", "x"), (2, 121, "a", "x"), (3, 5, "b", ""), (4, 130, None, "y"), (wide, 140, None, "y"),
+                              (wide + 1, 150, "a", None), (wide + 2, 150, "a", None)])
+    nothing = digested(first.limit(0)).selectExpr("topic", "key", "digest", "size", "timestamp AS last_ts")
+    passed, state = dedup_batch(digested(first), nothing, hour)
+    assert sorted(r.offset for r in passed.collect()) == [0, 2, 3, 4, wide + 1, wide + 2]
+    assert state._jdf.queryExecution().optimizedPlan().nodeName() == "Aggregate"  # Nothing is left to drop after the grouping.
+    assert sorted((r.key or b"-", r.last_ts.hour * 60 + r.last_ts.minute) for r in state.collect()) == [(b"-", 140), (b"a", 121)]
+    later = _messages(spark, [(wide + 3, 181, "a", "x"), (wide + 4, 201, None, "y"), (wide + 5, 10, "b", "")])
+    passed, state = dedup_batch(digested(later), state, hour)
+    assert sorted(r.offset for r in passed.collect()) == [wide + 4, wide + 5]
+    assert sorted((r.key or b"-", r.last_ts.hour * 60 + r.last_ts.minute) for r in state.collect()) == [(b"-", 201), (b"a", 181)]
