@@ -34,11 +34,15 @@ def merge_increments(source: DataFrame, bronze: LakeTable, start: dt.datetime, e
     without deletes and repeated ids, bronze then holds what a full load would give.
     """
     changes, before = saved(source.select(*SOURCE_COLUMNS).where(F.col("data_ref") > ts_lit(start))), start
+    # Of the changed ids bronze has those found in it now and, later on, those of the loads before.
+    version = bronze.version()
+    found = saved(bronze.read(version).select("id").join(changes.select("id"), "id", "left_semi"))
     while before < end:
         now = min(before + every, end)
         later = F.col("data_ref") > ts_lit(before)
         window = changes.where(later if now == end else later & (F.col("data_ref") <= ts_lit(now)))
-        merge_into(bronze, newest_source_rows(window, now), committed_at=now)
+        held = found.unionByName(changes.where(F.col("data_ref") <= ts_lit(before)).select("id"))
+        version = merge_into(bronze, newest_source_rows(window, now), committed_at=now, held=held, base=version)
         before = now
     return bronze.read()
 

@@ -80,7 +80,7 @@ def test_known_keys_hold_for_one_version(spark, tmp_path):
         merge_into(table, rows((2, "e")), held=held, base=base)
 
 
-def test_increments_without_gaps_give_the_full_table(spark, tmp_path):
+def test_increments_without_gaps_give_the_full_table(spark, tmp_path, scans):
     at = lambda hour: dt.datetime(2024, 3, 31, hour, tzinfo=UTC)
     # Source rows made up for the test: unchanged, changed on the edge of a load, changed twice, new, and dated after the last load.
     then = [(1, "a", None, at(0)), (2, "b", "x", at(0)), (3, "c", "y", None), (4, "d", "z", at(0))]
@@ -90,5 +90,17 @@ def test_increments_without_gaps_give_the_full_table(spark, tmp_path):
     full_load(rows(then), bronze, at(0))
     merged = S.merge_increments(rows(now), bronze, at(0), at(5), dt.timedelta(hours=2))
     assert bronze.version() == 4  # An empty table, the full load and three merges.
+    assert [times for _, times in scans] == [0, 0, 1, 1, 1]
     held = S.rows_held({"full": rows(now), "merged": merged})
     assert held.count() == 5 and held.where("full_rows <> 1 or merged_rows <> 1").isEmpty()
+
+
+def test_increments_keep_repeated_and_missing_ids(spark, tmp_path):
+    at = lambda hour: dt.datetime(2024, 3, 31, hour, tzinfo=UTC)
+    rows = lambda values: spark.createDataFrame(values, "id long, col1 string, col2 string, data_ref timestamp")
+    # Rows made up for the test: id 1 is held twice, id 2 arrives in two loads, and some rows have no id.
+    bronze = Lake(spark, str(tmp_path)).table("bronze", key="id")
+    full_load(rows([(1, "a", None, at(0)), (1, "b", "x", at(0)), (None, "n", None, at(0))]), bronze, at(0))
+    changes = [(1, "c", None, at(1)), (2, "d", None, at(2)), (2, "e", None, at(3)), (None, "m", None, at(1)), (None, "o", None, at(4))]
+    merged = S.merge_increments(rows(changes), bronze, at(0), at(4), dt.timedelta(hours=2))
+    assert spark_rows(merged.select("id", "col1")) == norm_rows([(1, "c"), (1, "c"), (2, "e"), (None, "n"), (None, "m"), (None, "o")])
